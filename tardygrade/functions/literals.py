@@ -1,32 +1,15 @@
-"""Nested constants inside a plan, and binary search over them."""
+"""Nested constants inside a plan."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 
 def literal(value: Any, data_type: DataType | str) -> Column:
     """Return lists and dicts as one constant, which Catalyst folds once per plan."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def count_at_most(ascending: Sequence[Any], item_type: DataType, value: Column) -> Column:
-    """Count the items of a sorted list that are at most ``value``, in logarithmic time."""
-    items = literal(list(ascending), ArrayType(item_type))
-    strides = [1 << power for power in reversed(range(len(ascending).bit_length()))]
-
-    def search(sought: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            ahead = found + stride
-            return F.when(F.try_element_at(items, ahead) <= sought, ahead).otherwise(found)
-
-        return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
-
-    # The one-element array binds the value, so that it is computed once and not at every step.
-    return F.transform(F.array(value), search)[0]

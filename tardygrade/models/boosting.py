@@ -110,7 +110,7 @@ class BoostedTrees:
 
     def staged_auc(self, matrix: DataFrame) -> list[float | None]:
         """The exact AUC after each round; ``None`` if the rows lack a class."""
-        per_round = roc_auc(self.staged_scores(matrix), ["round_no"])
+        per_round = roc_auc(self.staged_scores(matrix), "round_no")
         aucs = dict(per_round.select("round_no", "auc").collect())
         return [aucs.get(round_no) for round_no in range(1, self.rounds + 1)]
 

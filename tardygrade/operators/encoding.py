@@ -98,7 +98,7 @@ class FeatureSpace:
         prefix = F.concat("column_name", F.when(F.col("is_indicator"), "_").otherwise(""))
         with cached(merged):
             order = [prefix, "is_indicator", "feature_name"]
-            numbered = number_rows(merged, [], order, "feature_index", start=0)
+            numbered = number_rows(merged, None, order, "feature_index", start=0)
             indexed = numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
             return cls.from_table(stage(indexed, "features"))
 

@@ -53,7 +53,7 @@ def with_history(
         totals = {S.PRIOR_CHARGES: label.isNotNull().cast("int"), S.PRIOR_DEFAULTS: label}
     lookback = frame if means else int(bool(previous))
     scanned = scan_in_order(
-        rows, [S.CUSTOMER], panel_order(rows), totals=totals, recent=recent, lookback=lookback
+        rows, S.CUSTOMER, panel_order(rows), totals=totals, recent=recent, lookback=lookback
     )
 
     features = {name: F.col(name) for name in (*recent, *totals)}
@@ -85,7 +85,7 @@ def known_defaults(stacked: DataFrame) -> DataFrame:
     is_placed = F.isnotnull(S.CUSTOMER) & F.isnotnull("day")
     scanned = scan_in_order(
         events.where(is_placed | (is_payment == 0)),
-        [S.CUSTOMER],
+        S.CUSTOMER,
         ["day", is_payment, S.ROW_ID, S.ORIGIN],
         totals={"payments": is_payment, "defaults": is_payment * F.col(S.LABEL)},
     )

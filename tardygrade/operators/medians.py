@@ -63,7 +63,7 @@ def medians_within(
         .count()
     )
     with cached(counts):
-        ranked = scan_in_order(counts, ["index"], [value], totals={"below": F.col("count")})
+        ranked = scan_in_order(counts, "index", [value], totals={"below": F.col("count")})
         above = size - F.col("below") - F.col("count")
         middle = ranked.where(F.greatest("below", above) * 2 <= size)
         pairs = middle.groupBy(index).agg(F.min(value), F.max(value)).collect()

@@ -29,7 +29,7 @@ def scored_rows(labelled: DataFrame, score: Column | str, *groups: str) -> DataF
     return scored.where(finite(SCORE).isNotNull())
 
 
-def cumulative_counts(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def cumulative_counts(scored: DataFrame, group: str | None = None) -> DataFrame:
     """One row per group and distinct score, with the rows at it and the rows flagged by it.
 
     ``defaults`` and ``on_time`` count the rows with exactly that score; ``tp`` and ``fp`` those
@@ -37,10 +37,11 @@ def cumulative_counts(scored: DataFrame, groups: Sequence[str] = ()) -> DataFram
     over slices of the score range, so no task ranks a whole group.
     """
     classes = {"defaults": F.col(S.LABEL), "on_time": 1 - F.col(S.LABEL)}
-    slices = Slices.plan(scored, groups, [-F.col(SCORE)])
+    slices = Slices.plan(scored, group, [-F.col(SCORE)])
     higher = slices.totals_before(scored, classes)
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = scored.groupBy(*groups, SCORE).agg(*[total(v).alias(n) for n, v in classes.items()])
+    keys = [group, SCORE] if group else [SCORE]
+    counts = scored.groupBy(keys).agg(*[total(v).alias(n) for n, v in classes.items()])
     return slices.assign(counts).select(
         *counts.columns,
         (F.sum("defaults").over(so_far) + higher["defaults"]).alias("tp"),
@@ -48,7 +49,7 @@ def cumulative_counts(scored: DataFrame, groups: Sequence[str] = ()) -> DataFram
     )
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str | None = None) -> DataFrame:
     """Per group: ``n_defaults``, ``n_on_time``, ``n_thresholds`` and the exact ``auc``.
 
     The AUC is the share of (default, on time) pairs in which the default scores higher, ties
@@ -58,8 +59,8 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     pairs_won = F.sum(F.col("on_time") * (F.col("tp") - F.col("defaults") / 2))
     pairs = F.sum("defaults").cast("double") * F.sum("on_time")
     return (
-        cumulative_counts(scored, groups)
-        .groupBy(*groups)
+        cumulative_counts(scored, group)
+        .groupBy([group] if group else [])
         .agg(
             total("defaults").alias("n_defaults"),
             total("on_time").alias("n_on_time"),
@@ -71,7 +72,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def auc_with_mean(scored: DataFrame, group: str) -> DataFrame:
     """The AUC of each group, beside the unweighted ``mean_auc`` of the groups that have one."""
-    per_group = checkpoint(roc_auc(scored, [group]).drop("n_thresholds"))
+    per_group = checkpoint(roc_auc(scored, group).drop("n_thresholds"))
     mean = per_group.agg(F.avg("auc")).first()[0]
     return per_group.withColumn("mean_auc", F.lit(mean).cast("double"))
 
@@ -82,7 +83,7 @@ def leakage_screen(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = candidates.unpivot(S.LABEL, None, "column_name", "value")
     auc = F.col("auc")
     is_suspect = (auc <= _SUSPECT_BELOW) | (auc >= _SUSPECT_ABOVE)
-    rated = roc_auc(scored_rows(values, "value", "column_name"), ["column_name"])
+    rated = roc_auc(scored_rows(values, "value", "column_name"), "column_name")
     names = [{"column_name": name} for name in columns]
     return (
         small_table(labelled.sparkSession, names, "column_name string")

@@ -20,12 +20,13 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tardygrade.functions.literals import count_at_most, literal
+from tardygrade.functions.literals import literal
 from tardygrade.functions.numeric import column, total
 from tardygrade.runtime import cached
 
@@ -35,79 +36,83 @@ DEFAULT_MIN_SLICE_ROWS = 8192
 SLICE = "_slice"
 
 _LEAD_IN = "_lead_in"
-_MARKS_PASSED = "_marks_passed"
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
 
 
+def with_bucket(rows: DataFrame, name: str, value: Column, bounds: Sequence[Any]) -> DataFrame:
+    """Add the column ``name``: how many of the ascending ``bounds`` are at most ``value``.
+
+    The binary search is spelled out as one projection per halving, which keeps it in generated
+    code. Unlike MLlib's ``Bucketizer`` it takes values of any ordered type, structs included.
+    """
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    bounds_type = ArrayType(rows.schema["_sought"].dataType)
+    sought, found = F.col("_sought"), F.col(name)
+    for power in reversed(range(max(1, len(bounds).bit_length()))):
+        middles = literal(bounds[2**power - 1 :: 2 ** (power + 1)], bounds_type)
+        upper_half = F.when(F.get(middles, found) <= sought, 1).otherwise(0)
+        rows = rows.withColumn(name, F.shiftleft(found, 1) + upper_half)
+    return rows.drop("_sought")
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the oversized groups of one table are cut, for one ascending, nulls-last order.
 
-    Slice ``n`` (from 1) belongs to the group ``owners[n - 1]``. ``marks`` holds two sort keys for
-    it: where its lead-in begins and where its own rows begin. No mark falls inside any other
-    group, so all rows of such a group get the same slice number.
+    Slice ``n`` (from 1) belongs to the group ``owners[n - 1]``. Its own rows begin at the sort key
+    ``starts[n - 1]`` and its lead-in at ``lead_ins[n - 1]``. None of these keys falls inside any
+    other group, so all rows of such a group get the same slice number.
     """
 
-    window: WindowSpec
-    group: Column
+    group: str | None
     key: Column
-    group_type: StructType
-    key_type: StructType
-    marks: list[dict]
-    owners: list[dict]
+    window: WindowSpec
+    owners: list[Any]
+    lead_ins: list[dict]
+    starts: list[dict]
 
     @classmethod
     def plan(
-        cls,
-        rows: DataFrame,
-        groups: Sequence[str],
-        order: Sequence[Column | str],
-        lookback: int = 0,
+        cls, rows: DataFrame, group: str | None, order: Sequence[Column | str], lookback: int = 0
     ) -> Slices:
         """Choose the cuts, leaving a lead-in of at least ``lookback`` rows before each."""
-        order = [column(part) for part in order]
-        group_parts = [column(name) for name in groups] or [F.lit(0)]
-        order_parts = [each for part in order for each in (F.isnull(part), part)]
-        fields = [part.alias(f"k{n}") for n, part in enumerate(group_parts + order_parts)]
-        key = F.struct(*fields)
-        key_type = rows.select(key).schema[0].dataType
-        group_type = StructType(key_type.fields[: len(group_parts)])
+        groups = [group] if group else []
+        parts = {"group": column(name) for name in groups}
+        for number, part in enumerate(map(column, order)):
+            parts |= {f"null{number}": F.isnull(part), f"value{number}": part}
+        key = F.struct(*[part.alias(name) for name, part in parts.items()])
 
         min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         stride = max(lookback, min(_SAMPLES_PER_SLICE, min_rows))
         sample = _sorted_sample(rows, key, min(1.0, stride / min_rows), stride)
 
-        marks, owners = [], []
-        for group, members in groupby(sample, lambda k: {n: k.get(n) for n in group_type.names}):
+        owners, lead_ins, starts = [], [], []
+        for owner, members in groupby(sample, lambda sampled: sampled.get("group")):
             keys = list(members)
-            cuts = range(stride, len(keys) - stride + 1, stride)
-            if cuts:
+            if cuts := range(stride, len(keys) - stride + 1, stride):
                 # A key without its order fields sorts before every row of the group.
-                marks += [group, group]
+                beginning = {"group": owner}
+                owners += [owner] * (1 + len(cuts))
+                starts += [beginning, *(keys[cut] for cut in cuts)]
                 # Sampled keys are real rows, so going back in the sample goes back far enough.
-                marks += [keys[at] for cut in cuts for at in (cut - lookback, cut)]
-                owners += [group] * (len(cuts) + 1)
+                lead_ins += [beginning, *(keys[cut - lookback] for cut in cuts)]
 
         window = Window.partitionBy(*groups, SLICE).orderBy(*map(F.asc_nulls_last, order))
-        group = F.struct(*fields[: len(group_parts)])
-        return cls(window, group, key, group_type, key_type, marks, owners)
+        return cls(group, key, window, owners, lead_ins, starts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column that ``window`` partitions by."""
-        return rows.withColumn(SLICE, F.shiftright(self._marks_passed(), 1))
+        return with_bucket(rows, SLICE, self.key, self.starts)
 
     def assign_with_lead_ins(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, with a flagged copy of each lead-in row in the following slice."""
-        passed = F.col(_MARKS_PASSED)
-        own, following = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
-        return (
-            rows.withColumn(_MARKS_PASSED, self._marks_passed())
-            .withColumn(SLICE, F.explode(F.sequence(own, following)))
-            .withColumn(_LEAD_IN, F.col(SLICE) != own)
-            .drop(_MARKS_PASSED)
-        )
+        # With both kinds of keys as bounds, the odd buckets are the lead-ins.
+        bounds = [bound for pair in zip(self.lead_ins, self.starts) for bound in pair]
+        slices = F.expr("sequence(shiftright(_bucket, 1), shiftright(_bucket + 1, 1))")
+        bucketed = with_bucket(rows, "_bucket", self.key, bounds)
+        return bucketed.select("*", F.posexplode(slices).alias(_LEAD_IN, SLICE)).drop("_bucket")
 
     def totals_before(self, rows: DataFrame, counts: Mapping[str, Column]) -> dict[str, Column]:
         """For each integer column, its sum over the earlier slices of a row's group."""
@@ -129,19 +134,17 @@ class Slices:
         offset = F.get(literal(offsets, "array<array<bigint>>"), F.when(is_split, F.col(SLICE)))
         return {name: F.coalesce(offset[n], F.lit(0)) for n, name in enumerate(counts)}
 
-    def _marks_passed(self) -> Column:
-        return count_at_most(self.marks, self.key_type, self.key)
-
     def _is_split(self) -> Column:
-        """Tests the group columns alone, so that Catalyst can push it below joins."""
-        nearest = count_at_most(self.owners, self.group_type, self.group) - 1
-        owners = literal(self.owners, ArrayType(self.group_type))
-        return F.get(owners, nearest).eqNullSafe(self.group)
+        """Tests the group column alone, so that Catalyst pushes it below joins and into scans."""
+        if not self.group:
+            return F.lit(True)
+        is_listed = column(self.group).isin(sorted(set(self.owners) - {None}))
+        return is_listed | F.isnull(self.group) if None in self.owners else is_listed
 
 
 def scan_in_order(
     rows: DataFrame,
-    groups: Sequence[str],
+    group: str | None,
     order: Sequence[Column | str],
     *,
     totals: Mapping[str, Column] | None = None,
@@ -151,35 +154,36 @@ def scan_in_order(
     """Add columns that depend on the earlier rows of each row's group.
 
     Args:
-        groups: Grouping columns; none for one order over the whole table.
+        group: An integer or text column; ``None`` for one order over the whole table.
         order: Ascending sort keys, nulls last. They should identify a row within its group.
         totals: New column name to an integer column that is summed over all earlier rows.
         recent: New column name to a function that builds a window expression.
         lookback: The greatest number of earlier rows that any of ``recent`` reads.
     """
     totals, recent = totals or {}, recent or {}
-    slices = Slices.plan(rows, groups, order, lookback)
+    slices = Slices.plan(rows, group, order, lookback)
     carried = slices.totals_before(rows, totals)
     earlier = slices.window.rowsBetween(Window.unboundedPreceding, -1)
-    is_own = ~F.col(_LEAD_IN)
+    if lookback:
+        sliced, is_own = slices.assign_with_lead_ins(rows), F.col(_LEAD_IN) == 0
+    else:
+        sliced, is_own = slices.assign(rows), F.lit(True)
 
     added = {name: build(slices.window) for name, build in recent.items()}
     for name, value in totals.items():
         within_slice = F.sum(F.when(is_own, value)).over(earlier)
         added[name] = F.coalesce(within_slice, F.lit(0)) + carried[name]
-    return slices.assign_with_lead_ins(rows).withColumns(added).where(is_own).drop(SLICE, _LEAD_IN)
+    return sliced.withColumns(added).where(is_own).drop(SLICE, _LEAD_IN)
 
 
 def number_rows(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    start: int = 1,
+    rows: DataFrame, group: str | None, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Number the rows of each group in ``order``, without gaps, as the bigint column ``name``."""
-    counted = scan_in_order(rows, groups, order, totals={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + start)
+    slices = Slices.plan(rows, group, order)
+    before = slices.totals_before(rows, {name: F.lit(1)})[name].cast("bigint")
+    number = before + F.row_number().over(slices.window) + (start - 1)
+    return slices.assign(rows).withColumn(name, number).drop(SLICE)
 
 
 def _sorted_sample(rows: DataFrame, key: Column, fraction: float, stride: int) -> list[dict]:

@@ -33,7 +33,7 @@ def cohort_summary(labelled: DataFrame) -> DataFrame:
         F.count_if(F.isnull(S.PAID)).alias("n_unpaid"),
         F.avg(S.LABEL).alias("default_share"),
     )
-    numbered = number_rows(checkpoint(cohorts), [], [S.COHORT], "cohort_no")
+    numbered = number_rows(checkpoint(cohorts), None, [S.COHORT], "cohort_no")
     return numbered.select(S.COHORT, F.col("cohort_no").cast("int"), *cohorts.columns[1:])
 
 

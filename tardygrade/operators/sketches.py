@@ -8,12 +8,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tardygrade import schema as S
-from tardygrade.functions.literals import count_at_most
 from tardygrade.functions.numeric import column, finite
 from tardygrade.operators.metrics import SCORE
+from tardygrade.operators.ordered import with_bucket
 from tardygrade.runtime import small_table
 
 # Quantiles are off by at most one part in this many of the values, by rank.
@@ -91,8 +90,8 @@ def approx_precision_recall_curve(scored: DataFrame) -> DataFrame:
     late = F.when(F.col(S.LABEL) == 1, F.col(SCORE))
     thresholds = _sketch(scored, _quantiles(late, [1 - p / 100 for p in percents])).first()[0] or []
 
-    reached = count_at_most(thresholds[::-1], DoubleType(), F.col(SCORE))
-    bands = scored.groupBy((len(percents) + 1 - reached).alias("from_percent"))
+    banded = with_bucket(scored, "reached", F.col(SCORE), thresholds[::-1])
+    bands = banded.groupBy((len(percents) + 1 - F.col("reached")).alias("from_percent"))
     counted = {row[0]: row[1:] for row in bands.agg(F.count("*"), F.sum(S.LABEL)).collect()}
     flagged, caught = (
         list(accumulate(counted.get(percent, (0, 0))[n] for percent in percents)) for n in (0, 1)

@@ -55,7 +55,7 @@ def income_ratios(spark: SparkSession, folder: str) -> DataFrame:
 def sort_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every past charge's position in the order of customer, cohort and file."""
     charges = read_table(spark, folder, S.PAST_CHARGES).select(S.ROW_ID, S.CUSTOMER, S.COHORT)
-    return number_rows(charges, [], [S.CUSTOMER, S.COHORT, S.ROW_ID], "panel_position")
+    return number_rows(charges, None, [S.CUSTOMER, S.COHORT, S.ROW_ID], "panel_position")
 
 
 def union_history_scoring(spark: SparkSession, folder: str) -> DataFrame:

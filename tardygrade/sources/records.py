@@ -119,7 +119,7 @@ def bad_records(checked: DataFrame) -> DataFrame:
 
 def with_row_ids(records: DataFrame) -> DataFrame:
     """Number each dataset's records from 1, by file name and then line."""
-    return number_rows(records, [DATASET], [L.FILE, L.LINE_NO], S.ROW_ID)
+    return number_rows(records, DATASET, [L.FILE, L.LINE_NO], S.ROW_ID)
 
 
 def typed_field(header: str, data_type: str) -> Column:
