@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def column(value: Column | str) -> Column:
     """Return a column by its exact name, even if the name holds dots or spaces."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.expr(_quoted(value)) if isinstance(value, str) else value
 
 
 def finite(value: Column | str) -> Column:
@@ -19,6 +19,12 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def as_number(name: str) -> Column:
+    """Read a column of any type as a finite double, or null."""
+    number = f"try_cast({_quoted(name)} AS double)"
+    return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END")
+
+
 def offset_ratio(numerator: Column | str, denominator: Column | str, offset: float) -> Column:
     """Return ``numerator / (denominator + offset)``, or null if that is no finite number."""
     return finite(F.try_divide(column(numerator), column(denominator) + offset))
@@ -32,3 +38,7 @@ def share(part: Column | str, whole: Column | str, when_empty: float = 0.0) -> C
 def total(value: Column | str) -> Column:
     """Sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

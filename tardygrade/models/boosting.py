@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tardygrade import schema as S
 from tardygrade.errors import InputError
 from tardygrade.functions.literals import literal
+from tardygrade.operators.charges import id_columns
 from tardygrade.operators.encoding import FeatureSpace
 from tardygrade.operators.metrics import SCORE, roc_auc
 from tardygrade.operators.splits import SEED
@@ -129,9 +130,9 @@ class BoostedTrees:
     def _transform(self, matrix: DataFrame, wanted: str) -> DataFrame:
         """Add just one of the ensemble's vector outputs, as the array ``_output``."""
         outputs = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
-        names = {self.ensemble.getParam(o): "_output" if o == wanted else "" for o in outputs}
+        names = {self.ensemble.getParam(output): f"_{output}" for output in outputs}
         transformed = self.ensemble.transform(matrix, names)
-        return transformed.withColumn("_output", vector_to_array("_output"))
+        return transformed.withColumn("_output", vector_to_array(f"_{wanted}")).drop(*names.values())
 
     def _tree_outputs(self, matrix: DataFrame) -> DataFrame:
         """Add ``_output``: what each tree adds to the row's margin."""
@@ -166,14 +167,14 @@ def lay_out(matrix: DataFrame) -> DataFrame:
     Raises:
         InputError: If there are no rows.
     """
-    kept = [c for c in (*S.JOINED_KEY, S.COHORT, S.LABEL, S.FOLD, S.FEATURES) if c in matrix.columns]
-    ids = [name for name in S.JOINED_KEY if name in kept]
+    ids = id_columns(matrix)
+    kept = [name for name in (S.COHORT, S.LABEL, S.FOLD, S.FEATURES) if name in matrix.columns]
     n_rows = matrix.count()
     if n_rows == 0:
         raise InputError("There are no past charges to train on")
     cores = matrix.sparkSession.sparkContext.defaultParallelism
     tasks = max(n_rows / _MAX_ROWS_PER_TASK, min(cores, n_rows / _MIN_ROWS_PER_TASK))
-    spread = matrix.select(*kept).repartition(math.ceil(tasks), *ids)
+    spread = matrix.select(*ids, *kept).repartition(math.ceil(tasks), *ids)
     return checkpoint(spread.sortWithinPartitions(*ids))
 
 

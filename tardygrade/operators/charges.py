@@ -18,6 +18,11 @@ PLACEHOLDER_LABEL = -1
 _DECLARED = {S.ORIGIN, S.DAYS_LATE, S.LABEL}.union(*S.DECLARED_TYPES.values())
 
 
+def id_columns(rows: DataFrame) -> list[str]:
+    """The ids that tell the rows apart: the charge's own, and those of the joins made so far."""
+    return [name for name in S.JOINED_KEY if name in rows.columns]
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and the infinities with null in every floating-point column."""
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]

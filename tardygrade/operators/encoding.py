@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tardygrade import schema as S
-from tardygrade.functions.numeric import column
+from tardygrade.functions.numeric import as_number, column
 from tardygrade.operators.medians import fill_gaps, median_values
 from tardygrade.operators.ordered import number_rows
 from tardygrade.runtime import cached, run_together, small_table, stage
@@ -134,7 +134,7 @@ class FeatureSpace:
                 levels = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
                 slots[f"_level{number}"] = level.alias(f"_level{number}", metadata=levels)
             else:
-                value = column(name).try_cast("double") if name in present else F.lit(None)
+                value = as_number(name) if name in present else F.lit(None)
                 slots[f"_number{number}"] = F.coalesce(value, F.lit(0.0)).alias(f"_number{number}")
 
         encoded = rows.select("*", *slots.values())
@@ -144,7 +144,10 @@ class FeatureSpace:
             encoded = encoder.fit(encoded).transform(encoded)
         parts = [one_hot.get(slot, slot) for slot in slots]
         assembler = VectorAssembler(inputCols=parts, outputCol=S.FEATURES)
-        return assembler.transform(encoded).drop(*slots, *one_hot.values())
+        matrix = assembler.transform(encoded).drop(*slots, *one_hot.values())
+        # The assembler describes every feature in the schema, which then travels with each row
+        # that reaches Python. The size is all that MLlib needs.
+        return matrix.withMetadata(S.FEATURES, {"ml_attr": {"num_attrs": self.size}})
 
     def cells(self, matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Spell a projected table out as one row per non-zero cell, with the feature's name."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.functions.numeric import finite
+from tardygrade.operators.charges import id_columns
 from tardygrade.operators.ordered import scan_in_order
 
 TRAILING_CHARGES = 3
@@ -25,7 +26,7 @@ _CALENDAR_COHORT = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 def panel_order(rows: DataFrame) -> list[Column]:
     """The ascending, nulls-last sort keys of one customer's rows."""
     past_first = [F.col(S.ORIGIN) == S.NEW] if S.ORIGIN in rows.columns else []
-    return [F.col(S.COHORT), *past_first, *(F.col(c) for c in S.JOINED_KEY if c in rows.columns)]
+    return [F.col(S.COHORT), *past_first, *map(F.col, id_columns(rows))]
 
 
 def with_history(

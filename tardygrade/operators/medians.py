@@ -1,8 +1,9 @@
-"""Medians of many columns at once, and filling gaps with them.
+"""Exact medians of many columns at once, and filling gaps with them.
 
-Spark's own ``median`` gathers every distinct value of a column in one task. Here a quantile
-sketch first brackets each median. A second pass collapses all values outside the bracket into
-two counts, so only a fraction of a percent of the values is shuffled and ranked.
+Spark's own ``median`` gathers every distinct value of a column in one task. Here a sample first
+brackets each median. A pass over all rows then collapses the values outside the bracket into two
+counts, so that only a sliver of them is shuffled and ranked. The bracket affects the cost alone:
+if it misses the median, the counts show that, and the column is ranked in full.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade.functions.literals import literal
-from tardygrade.functions.numeric import column, finite
+from tardygrade.functions.numeric import as_number
 from tardygrade.operators.ordered import scan_in_order
 from tardygrade.operators.sketches import column_quantiles
 from tardygrade.runtime import cached
 
-_BRACKET = (0.499, 0.501)
+_SAMPLE_SHARE = 0.1
+_MARGINS = tuple(0.001 * 2**step for step in range(9))
+_UNBOUNDED = (-math.inf, math.inf)
 
 
 class Median(NamedTuple):
@@ -34,43 +37,37 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Return the exact median of each column. An even count averages the middle two values."""
     if not columns:
         return {}
-    sketched = column_quantiles(rows, columns, _BRACKET).collect()
-    sizes = {row.column_name: row.n_values for row in sketched}
-    brackets = {row.column_name: row.quantiles for row in sketched if row.n_values}
-    medians = medians_within(rows, sizes, brackets)
-    return {name: Median(sizes[name], medians.get(name)) for name in columns}
+    shares = [0.5 + side * margin for margin in _MARGINS for side in (-1, 1)]
+    sampled = column_quantiles(rows.sample(_SAMPLE_SHARE, seed=1), columns, shares).collect()
+    return medians_within(rows, {name: _bracket(n, quantiles) for name, n, quantiles in sampled})
 
 
-def medians_within(
-    rows: DataFrame, sizes: Mapping[str, int], brackets: Mapping[str, Sequence[float]]
-) -> dict[str, float]:
-    """Find exact medians from each column's number of values and a guess at their bounds.
-
-    A wrong guess costs one more pass, in which that column is ranked in full.
-    """
+def medians_within(rows: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, Median]:
+    """Find the exact median of each column, given a guess at a lower and an upper bound."""
     names = list(brackets)
-    if not names:
-        return {}
     index, value = F.col("index"), F.col("value")
-    bounds = literal([list(brackets[name]) for name in names], "array<array<double>>")[index]
-    size = literal([sizes[name] for name in names], "array<bigint>")[index]
+    bounds = literal(list(brackets.values()), "array<array<double>>")[index]
     collapsed = F.when(value < bounds[0], -math.inf).when(value > bounds[1], math.inf)
-    numbers = F.array(*[column(name).cast("double") for name in names])
     counts = (
-        rows.select(F.posexplode(numbers).alias("index", "value"))
-        .where(finite(value).isNotNull())
+        rows.select(F.posexplode(F.array(*map(as_number, names))).alias("index", "value"))
+        .dropna()
         .groupBy(index, collapsed.otherwise(value).alias("value"))
         .count()
     )
     with cached(counts):
+        sizes = dict(counts.groupBy(index).sum("count").collect())
+        size = literal([sizes.get(n) for n in range(len(names))], "array<bigint>")[index]
         ranked = scan_in_order(counts, "index", [value], totals={"below": F.col("count")})
         above = size - F.col("below") - F.col("count")
         middle = ranked.where(F.greatest("below", above) * 2 <= size)
         pairs = middle.groupBy(index).agg(F.min(value), F.max(value)).collect()
 
-    medians = {names[n]: low if low == high else low / 2 + high / 2 for n, low, high in pairs}
-    missed = {name: (-math.inf, math.inf) for name in names if not math.isfinite(medians[name])}
-    return medians | medians_within(rows, sizes, missed)
+    medians = dict.fromkeys(names, Median(0, None))
+    for n, low, high in pairs:
+        medians[names[n]] = Median(sizes[n], low if low == high else low / 2 + high / 2)
+    if missed := [names[n] for n in sizes if not math.isfinite(medians[names[n]].value)]:
+        medians |= medians_within(rows, dict.fromkeys(missed, _UNBOUNDED))
+    return medians
 
 
 def median_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -86,7 +83,7 @@ def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     present = set(rows.columns)
     return rows.withColumns(
         {
-            name: F.coalesce(finite(column(name).try_cast("double")), F.lit(value))
+            name: F.coalesce(as_number(name), F.lit(value))
             for name, value in values.items()
             if name in present
         }
@@ -96,3 +93,11 @@ def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
 def impute_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the gaps of each column with its own median. A column without values stays null."""
     return fill_gaps(rows, median_values(rows, columns))
+
+
+def _bracket(n_sampled: int, quantiles: Sequence[float]) -> Sequence[float]:
+    """The narrowest pair of sample quantiles that lies four standard errors from the median."""
+    for step, margin in enumerate(_MARGINS):
+        if margin * math.sqrt(n_sampled) >= 2:
+            return quantiles[2 * step : 2 * step + 2]
+    return _UNBOUNDED

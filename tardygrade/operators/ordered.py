@@ -98,6 +98,9 @@ class Slices:
                 starts += [beginning, *(keys[cut] for cut in cuts)]
                 # Sampled keys are real rows, so going back in the sample goes back far enough.
                 lead_ins += [beginning, *(keys[cut - lookback] for cut in cuts)]
+        if not (group or owners):
+            # A small table is one slice, so that it gets the same plan as a large one.
+            owners, lead_ins, starts = [None], [{}], [{}]
 
         window = Window.partitionBy(*groups, SLICE).orderBy(*map(F.asc_nulls_last, order))
         return cls(group, key, window, owners, lead_ins, starts)
@@ -116,7 +119,7 @@ class Slices:
 
     def totals_before(self, rows: DataFrame, counts: Mapping[str, Column]) -> dict[str, Column]:
         """For each integer column, its sum over the earlier slices of a row's group."""
-        if not (self.owners and counts):
+        if len(self.owners) < 2 or not counts:
             return {name: F.lit(0) for name in counts}
         is_split = self._is_split()
         per_slice = self.assign(rows.where(is_split)).groupBy(SLICE)

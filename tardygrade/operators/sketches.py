@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
-from tardygrade.functions.numeric import column, finite
+from tardygrade.functions.numeric import as_number, column
 from tardygrade.operators.metrics import SCORE
 from tardygrade.operators.ordered import with_bucket
 from tardygrade.runtime import small_table
@@ -27,11 +27,11 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
     """Per column: the exact ``n_values`` that are finite, and their estimated ``quantiles``."""
-    values = rows.select(*[column(name).cast("double") for name in columns])
-    summaries = []
-    for name in columns:
-        value = finite(name)
-        summaries.append(F.struct(F.lit(name), F.count(value), _quantiles(value, shares)))
+    values = rows.select(*map(as_number, columns)).toDF(*columns)
+    summaries = [
+        F.struct(F.lit(name), F.count(column(name)), _quantiles(column(name), shares))
+        for name in columns
+    ]
     return _sketch(values, F.array(*summaries).alias("summaries")).select(
         F.inline("summaries").alias("column_name", "n_values", "quantiles")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
+from tardygrade.operators.charges import id_columns
 from tardygrade.operators.ordered import number_rows
 
 FOLDS = 5
@@ -23,7 +24,7 @@ def with_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Dat
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    ids = [name for name in S.JOINED_KEY if name in labelled.columns]
+    ids = id_columns(labelled)
     dealt = number_rows(labelled, S.LABEL, [F.xxhash64(F.lit(seed), *ids), *ids], S.FOLD, start=0)
     return dealt.withColumn(S.FOLD, (F.pmod(S.FOLD, F.lit(folds)) + 1).cast("int"))
 

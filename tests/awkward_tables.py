@@ -87,13 +87,16 @@ def _with_row_ids(rng, rows):
 def _charge(rng):
     issued = date(2023, 1, 1) + timedelta(rng.randrange(90))
     due = issued + timedelta(rng.randrange(-4, 20))
+    amount = _number(rng, -50, 900)
+    # Large amounts tend to be paid late, which gives a model something to learn.
+    delay = rng.randrange(3, 12) if (amount or 0) > 600 else rng.randrange(-6, 6)
     return {
         "id_cliente": HEAVY_CUSTOMER if rng.random() < 1 / 3 else rng.choice(_CUSTOMERS),
         "safra_ref": _cohort(rng),
         "data_emissao_documento": _maybe(rng, issued),
         "data_vencimento": _maybe(rng, due),
-        "data_pagamento": _maybe(rng, due + timedelta(rng.randrange(-6, 10))),
-        "valor_a_pagar": _number(rng, -50, 900),
+        "data_pagamento": _maybe(rng, due + timedelta(delay)),
+        "valor_a_pagar": amount,
         "taxa": _number(rng, 1, 4, 0),
         "nota_bureau": _number(rng, 0, 1, rng.choice([1, 12])),
     }

@@ -2,47 +2,21 @@
 
 import pytest
 
-from tardygrade.queries import (
-    charges,
-    charges_sql,
-    files,
-    files_sql,
-    history,
-    history_sql,
-    matrices,
-    matrices_sql,
-    metrics,
-    metrics_sql,
-    profiles,
-    profiles_sql,
-    streams,
-    streams_sql,
-)
+from tardygrade.queries.catalog import all_queries, sql_for
 from tests.helpers import assert_matches_sql
 
-CASES = [
-    pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-    for queries, statements in [
-        (charges, charges_sql),
-        (files, files_sql),
-        (history, history_sql),
-        (matrices, matrices_sql),
-        (metrics, metrics_sql),
-        (profiles, profiles_sql),
-        (streams, streams_sql),
-    ]
-    for name, sql in vars(statements).items()
-    if name.isupper()
-    and not name.startswith("_")
-    and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
-]
-
-
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_the_sample_portfolio(spark, small_folder, query, sql):
-    assert_matches_sql(query(spark, small_folder), small_folder, sql)
-
-
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_awkward_rows_cut_into_tiny_slices(spark, awkward_folder, tiny_slices, query, sql):
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql)
+QUERIES = [query for query in all_queries().values() if sql_for(query)]
+
+
+def test_no_statement_has_lost_its_query():
+    assert len(QUERIES) == 50
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_the_sample_portfolio(spark, small_folder, query):
+    assert_matches_sql(query(spark, small_folder), small_folder, sql_for(query))
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_awkward_rows_cut_into_tiny_slices(spark, awkward_folder, tiny_slices, query):
+    assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql_for(query))
