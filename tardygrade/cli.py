@@ -160,7 +160,8 @@ def stream_ingest(spark: SparkSession, args: Args) -> None:
 def stream_cohorts(spark: SparkSession, args: Args) -> None:
     """Keep each cohort's default share current as past charges arrive."""
     charges = stream_table(spark, args.input, S.PAST_CHARGES, args.files_per_batch)
-    sinks.run(outcomes.track_cohort_rates(charges, args.job, args.score, args.threshold), args.every)
+    writer = outcomes.track_cohort_rates(charges, args.job, args.score, args.threshold)
+    sinks.run(writer, args.every)
 
 
 def stream_standings(spark: SparkSession, args: Args) -> None:

@@ -21,9 +21,9 @@ from tardygrade.errors import InputError
 from tardygrade.functions.literals import literal
 from tardygrade.operators.charges import id_columns
 from tardygrade.operators.encoding import FeatureSpace
-from tardygrade.operators.metrics import SCORE, roc_auc
+from tardygrade.operators.metrics import SCORE, roc_auc, score_counts
 from tardygrade.operators.splits import SEED
-from tardygrade.runtime import checkpoint, shared_folder, small_table
+from tardygrade.runtime import cached, checkpoint, shared_folder, small_table
 
 TOP_FEATURES = 30
 
@@ -31,6 +31,12 @@ _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _ROUNDS_PER_BLOCK = 32
 _GROWTH = 4
+_OUTPUTS = {
+    "predictionCol": "_prediction",
+    "rawPredictionCol": "_margins",
+    "probabilityCol": "_probabilities",
+    "leafCol": "_leaves",
+}
 _SPLIT = re.compile(r"If \(feature (\d+) ")
 _LEAF = re.compile(r"Predict: (\S+)")
 _TREE = re.compile(r"Tree \d+ \(weight [^)]+\):")
@@ -72,18 +78,18 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(settings.feature_share)),
             subsamplingRate=settings.row_share,
             seed=settings.seed,
+            **_OUTPUTS,
         )
         return cls(classifier.fit(matrix), settings.rounds)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add the probability of default to each row."""
         if self.rounds == self.ensemble.getNumTrees:
-            outputs = self._transform(matrix, "probabilityCol")
-            probability = F.col("_output")[1]
+            probability = vector_to_array(_OUTPUTS["probabilityCol"])[1]
         else:
-            outputs = self._tree_outputs(matrix)
-            probability = _probability(_add_up(F.slice("_output", 1, self.rounds), F.lit(0.0)))
-        return outputs.withColumn(S.PROBABILITY, probability).drop("_output")
+            probability = _probability(_add_up(self._tree_outputs(), F.lit(0.0)))
+        scored = self.ensemble.transform(matrix).withColumn(S.PROBABILITY, probability)
+        return scored.drop(*_OUTPUTS.values())
 
     def staged_scores(self, matrix: DataFrame) -> DataFrame:
         """One row per input row and ``round_no``: its label and its score after that round.
@@ -96,8 +102,8 @@ class BoostedTrees:
         in_block = F.sequence(start + 1, start + F.size("block"))
         margin = _add_up(F.slice("block", 1, round_no - start), F.col("before"))
         return (
-            self._tree_outputs(matrix)
-            .select(S.LABEL, F.slice("_output", 1, self.rounds).alias("trees"))
+            self.ensemble.transform(matrix)
+            .select(S.LABEL, self._tree_outputs().alias("trees"))
             .select(S.LABEL, "trees", F.explode(starts).alias("start"))
             .select(
                 S.LABEL,
@@ -111,8 +117,8 @@ class BoostedTrees:
 
     def staged_auc(self, matrix: DataFrame) -> list[float | None]:
         """The exact AUC after each round; ``None`` if the rows lack a class."""
-        per_round = roc_auc(self.staged_scores(matrix), "round_no")
-        aucs = dict(per_round.select("round_no", "auc").collect())
+        with cached(score_counts(self.staged_scores(matrix), "round_no")) as counts:
+            aucs = dict(roc_auc(counts, "round_no").select("round_no", "auc").collect())
         return [aucs.get(round_no) for round_no in range(1, self.rounds + 1)]
 
     def staged_log_loss(self, matrix: DataFrame) -> list[float]:
@@ -127,22 +133,15 @@ class BoostedTrees:
         """Each tree as text, its nodes in preorder: PySpark's only public view of them."""
         return _TREE.split(self.ensemble.toDebugString)[1 : self.rounds + 1]
 
-    def _transform(self, matrix: DataFrame, wanted: str) -> DataFrame:
-        """Add just one of the ensemble's vector outputs, as the array ``_output``."""
-        outputs = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
-        names = {self.ensemble.getParam(output): f"_{output}" for output in outputs}
-        transformed = self.ensemble.transform(matrix, names)
-        return transformed.withColumn("_output", vector_to_array(f"_{wanted}")).drop(*names.values())
-
-    def _tree_outputs(self, matrix: DataFrame) -> DataFrame:
-        """Add ``_output``: what each tree adds to the row's margin."""
+    def _tree_outputs(self) -> Column:
+        """What each of the first ``rounds`` trees adds to the margin of a transformed row."""
         weighted = [
             [weight * float(value) for value in _LEAF.findall(tree)]
             for tree, weight in zip(self._printed(), self.ensemble.treeWeights)
         ]
-        leaves = literal(weighted, "array<array<double>>")
-        reached = F.transform("_output", lambda leaf, tree: F.get(leaves, tree)[leaf.cast("int")])
-        return self._transform(matrix, "leafCol").withColumn("_output", reached)
+        values = literal(weighted, "array<array<double>>")
+        leaves = F.slice(vector_to_array(_OUTPUTS["leafCol"]), 1, self.rounds)
+        return F.transform(leaves, lambda leaf, tree: values[tree][leaf.cast("int")])
 
 
 @dataclass(frozen=True)

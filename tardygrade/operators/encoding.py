@@ -1,8 +1,8 @@
 """From feature tables to numeric vectors: one-hot indicators, alignment and stored medians.
 
 The list of features is a table, not a Python list, so a text column may have any number of values
-and none is dropped. Rows find their indicators by a join, which Spark broadcasts while the table
-is small.
+and none is dropped. Rows find their indicators in a constant list while that is short, and by a
+join with the table beyond that.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tardygrade import schema as S
+from tardygrade.functions.literals import literal
 from tardygrade.functions.numeric import as_number, column
 from tardygrade.operators.medians import fill_gaps, median_values
 from tardygrade.operators.ordered import number_rows
@@ -27,6 +28,7 @@ from tardygrade.runtime import cached, run_together, small_table, stage
 # The value under which missing text is encoded.
 MISSING_LEVEL = "nan"
 
+_MAX_INLINED_NAMES = 256
 _NEVER_FEATURES = (S.ORIGIN, *S.JOINED_KEY, S.CUSTOMER, S.COHORT, S.LABEL)
 
 
@@ -42,7 +44,8 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def indicator_name(name: str) -> Column:
     """The name of the indicator that a row's value sets, such as ``praca_K1``."""
-    return F.concat(F.lit(f"{name}_"), F.coalesce(column(name).cast("string"), F.lit(MISSING_LEVEL)))
+    level = F.coalesce(column(name).cast("string"), F.lit(MISSING_LEVEL))
+    return F.concat(F.lit(f"{name}_"), level)
 
 
 def list_features(rows: DataFrame, numbers: Sequence[str] | None = None) -> DataFrame:
@@ -67,12 +70,13 @@ def list_features(rows: DataFrame, numbers: Sequence[str] | None = None) -> Data
 
 
 class Block(NamedTuple):
-    """The consecutive features that one column gives."""
+    """The consecutive features that one column gives. ``names`` may hold only the first few."""
 
     column_name: str
     is_indicator: bool
     first_index: int
     width: int
+    names: list[str]
 
 
 @dataclass(frozen=True)
@@ -105,8 +109,9 @@ class FeatureSpace:
     @classmethod
     def from_table(cls, features: DataFrame) -> FeatureSpace:
         """Rebuild a space from its ``features`` table."""
+        inlined = F.when(F.col("feature_index") < _MAX_INLINED_NAMES, F.col("feature_name"))
         per_column = features.groupBy("column_name", "is_indicator").agg(
-            F.min("feature_index"), F.count("*")
+            F.min("feature_index"), F.count("*"), F.sort_array(F.collect_list(inlined))
         )
         blocks = [Block(*row) for row in per_column.collect()]
         return cls(features, tuple(sorted(blocks, key=lambda block: block.first_index)))
@@ -127,8 +132,8 @@ class FeatureSpace:
         for number, block in enumerate(self.blocks):
             name = block.column_name
             if block.is_indicator:
-                sought = indicator_name(name) if name in present else F.lit(None)
-                rows = self._look_up(rows, name, sought)
+                sought = indicator_name(name) if name in present else F.lit(None).cast("string")
+                rows = self._look_up(rows, block, sought)
                 # One level more than the block has: the encoder drops it, leaving all zeros.
                 level = F.coalesce(column(f"{name}_index") - block.first_index, F.lit(block.width))
                 levels = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
@@ -149,6 +154,11 @@ class FeatureSpace:
         # that reaches Python. The size is all that MLlib needs.
         return matrix.withMetadata(S.FEATURES, {"ml_attr": {"num_attrs": self.size}})
 
+    def number(self, name: str) -> Column:
+        """Read one numeric feature back out of a projected table's vector."""
+        [index] = [b.first_index for b in self.blocks if b[:2] == (name, False)]
+        return vector_to_array(S.FEATURES)[index].alias(name)
+
     def cells(self, matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Spell a projected table out as one row per non-zero cell, with the feature's name."""
         cell = F.posexplode(vector_to_array(S.FEATURES)).alias("feature_index", "feature_value")
@@ -159,12 +169,15 @@ class FeatureSpace:
             .select(*keys, "feature_index", "feature_name", "feature_value")
         )
 
-    def _look_up(self, rows: DataFrame, name: str, sought: Column) -> DataFrame:
-        levels = self.features.where(F.col("is_indicator") & (F.col("column_name") == name)).select(
-            F.col("feature_name").alias(f"{name}_indicator"),
-            F.col("feature_index").alias(f"{name}_index"),
-        )
-        return rows.join(levels, sought == column(f"{name}_indicator"), "left")
+    def _look_up(self, rows: DataFrame, block: Block, sought: Column) -> DataFrame:
+        indicator, index = f"{block.column_name}_indicator", f"{block.column_name}_index"
+        if len(block.names) == block.width:
+            position = F.array_position(literal(block.names, "array<string>"), sought).cast("int")
+            found = {indicator: sought, index: position + (block.first_index - 1)}
+            return rows.withColumns({name: F.when(position > 0, v) for name, v in found.items()})
+        in_block = F.col("is_indicator") & (F.col("column_name") == block.column_name)
+        levels = self.features.where(in_block).select("feature_name", "feature_index")
+        return rows.join(levels.toDF(indicator, index), sought == column(indicator), "left")
 
 
 @dataclass(frozen=True)

@@ -120,13 +120,14 @@ def calendar_means(charges: DataFrame, months: int = TRAILING_MONTHS) -> DataFra
             *[F.count(name).alias(f"n_{name}") for name in (S.AMOUNT, S.RATE)],
         )
     )
-    month_no = F.substring(S.COHORT, 1, 4).cast("int") * 12 + F.substring(S.COHORT, 6, 2).cast("int")
+    year, month = F.substring(S.COHORT, 1, 4).cast("int"), F.substring(S.COHORT, 6, 2).cast("int")
     frame = Window.partitionBy(S.CUSTOMER).orderBy("month_no").rangeBetween(-months, -1)
 
     def mean(name: str) -> Column:
-        return finite(F.try_divide(F.sum(f"sum_{name}").over(frame), F.sum(f"n_{name}").over(frame)))
+        summed, counted = F.sum(f"sum_{name}").over(frame), F.sum(f"n_{name}").over(frame)
+        return finite(F.try_divide(summed, counted))
 
-    return monthly.withColumn("month_no", month_no).select(
+    return monthly.withColumn("month_no", year * 12 + month).select(
         S.CUSTOMER,
         S.COHORT,
         F.coalesce(F.sum("n_charges").over(frame), F.lit(0)).alias(f"n_charges_{months}m"),

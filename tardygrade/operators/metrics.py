@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tardygrade import schema as S
 from tardygrade.functions.billing import POLICIES, STANDARD_THRESHOLD
 from tardygrade.functions.numeric import column, finite, share, total
-from tardygrade.operators.ordered import Slices
+from tardygrade.operators.ordered import SLICE, Slices
 from tardygrade.runtime import checkpoint, small_table
 
 SCORE = "score"
 
+# The count of each class at one score, and the name of its running sum.
+_CLASSES = {"defaults": "tp", "on_time": "fp"}
 # An AUC this close to 0 or 1 is too good for an honest feature.
 _SUSPECT_BELOW, _SUSPECT_ABOVE = 0.01, 0.99
 
@@ -29,24 +31,24 @@ def scored_rows(labelled: DataFrame, score: Column | str, *groups: str) -> DataF
     return scored.where(finite(SCORE).isNotNull())
 
 
+def score_counts(scored: DataFrame, group: str | None = None) -> DataFrame:
+    """One row per group and distinct score, with its number of ``defaults`` and ``on_time``."""
+    return _merge_ties(_tallies(scored), group)
+
+
 def cumulative_counts(scored: DataFrame, group: str | None = None) -> DataFrame:
-    """One row per group and distinct score, with the rows at it and the rows flagged by it.
+    """``score_counts`` with ``tp`` and ``fp``: the same counts from this score upwards.
 
-    ``defaults`` and ``on_time`` count the rows with exactly that score; ``tp`` and ``fp`` those
-    with at least that score. Ties collapse before the shuffle, and the running sums are taken
-    over slices of the score range, so no task ranks a whole group.
+    Ties collapse before the shuffle, and the running sums are taken over slices of the score
+    range, so no task ranks a whole group. The input is read three times; if it is costly to
+    compute, pass its cached ``score_counts`` in its place.
     """
-    classes = {"defaults": F.col(S.LABEL), "on_time": 1 - F.col(S.LABEL)}
-    slices = Slices.plan(scored, group, [-F.col(SCORE)])
-    higher = slices.totals_before(scored, classes)
+    tallies = _tallies(scored)
+    slices = Slices.plan(tallies, group, [-F.col(SCORE)])
+    higher = slices.totals_before(tallies, {name: F.col(name) for name in _CLASSES})
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keys = [group, SCORE] if group else [SCORE]
-    counts = scored.groupBy(keys).agg(*[total(v).alias(n) for n, v in classes.items()])
-    return slices.assign(counts).select(
-        *counts.columns,
-        (F.sum("defaults").over(so_far) + higher["defaults"]).alias("tp"),
-        (F.sum("on_time").over(so_far) + higher["on_time"]).alias("fp"),
-    )
+    running = {to: F.sum(name).over(so_far) + higher[name] for name, to in _CLASSES.items()}
+    return slices.assign(_merge_ties(tallies, group)).withColumns(running).drop(SLICE)
 
 
 def roc_auc(scored: DataFrame, group: str | None = None) -> DataFrame:
@@ -55,18 +57,19 @@ def roc_auc(scored: DataFrame, group: str | None = None) -> DataFrame:
     The AUC is the share of (default, on time) pairs in which the default scores higher, ties
     counting half. It is null for a group that lacks a class.
     """
+    return auc_from_counts(cumulative_counts(scored, group), group)
+
+
+def auc_from_counts(counts: DataFrame, group: str | None = None) -> DataFrame:
+    """``roc_auc``, given the ``cumulative_counts``."""
     # Pair counts outgrow 64 bits on large tables, so they are doubles.
     pairs_won = F.sum(F.col("on_time") * (F.col("tp") - F.col("defaults") / 2))
     pairs = F.sum("defaults").cast("double") * F.sum("on_time")
-    return (
-        cumulative_counts(scored, group)
-        .groupBy([group] if group else [])
-        .agg(
-            total("defaults").alias("n_defaults"),
-            total("on_time").alias("n_on_time"),
-            F.count("*").alias("n_thresholds"),
-            F.try_divide(pairs_won, pairs).alias("auc"),
-        )
+    return counts.groupBy([group] if group else []).agg(
+        total("defaults").alias("n_defaults"),
+        total("on_time").alias("n_on_time"),
+        F.count("*").alias("n_thresholds"),
+        F.try_divide(pairs_won, pairs).alias("auc"),
     )
 
 
@@ -97,21 +100,16 @@ def leakage_screen(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def operating_points(scored: DataFrame) -> DataFrame:
-    """``tp``, ``fp`` and ``fn`` at every distinct score, and at a null that flags nothing."""
-    defaults = scored.agg(total(S.LABEL)).first()[0]
-    nothing = small_table(
-        scored.sparkSession, [{"tp": 0, "fp": 0}], "threshold double, tp bigint, fp bigint"
-    )
-    points = cumulative_counts(scored).select(F.col(SCORE).alias("threshold"), "tp", "fp")
-    return points.unionByName(nothing).withColumn("fn", defaults - F.col("tp"))
-
-
 def precision_recall_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall at every distinct score, ending in precision 1 at recall 0."""
+    return curve_from_counts(cumulative_counts(scored), _count_defaults(scored))
+
+
+def curve_from_counts(counts: DataFrame, n_defaults: int) -> DataFrame:
+    """``precision_recall_curve``, given the ``cumulative_counts``."""
     flagged = F.col("tp") + F.col("fp")
     recall = share("tp", F.col("tp") + F.col("fn"), when_empty=1.0)
-    return operating_points(scored).select(
+    return _operating_points(counts, n_defaults).select(
         "threshold",
         flagged.alias("n_flagged"),
         share("tp", flagged, when_empty=1.0).alias("precision_value"),
@@ -137,7 +135,8 @@ def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[int]) -> DataFra
             )
         )
 
-    best = operating_points(scored).agg(F.array(*map(cheapest, miss_costs)).alias("best"))
+    points = _operating_points(cumulative_counts(scored), _count_defaults(scored))
+    best = points.agg(F.array(*map(cheapest, miss_costs)).alias("best"))
     return best.select(F.inline("best")).select(
         "miss_cost", "threshold", "n_missed", "n_false_alarms", "total_cost"
     )
@@ -216,6 +215,30 @@ def threshold_sweep(scored: DataFrame, policies: Mapping[str, float] = POLICIES)
     )
 
 
+def _tallies(scored: DataFrame) -> DataFrame:
+    if S.LABEL not in scored.columns:
+        return scored
+    return scored.withColumns({"defaults": F.col(S.LABEL), "on_time": 1 - F.col(S.LABEL)})
+
+
+def _merge_ties(tallies: DataFrame, group: str | None) -> DataFrame:
+    keys = [group, SCORE] if group else [SCORE]
+    return tallies.groupBy(keys).agg(*[F.sum(name).alias(name) for name in _CLASSES])
+
+
+def _count_defaults(scored: DataFrame) -> int:
+    return scored.agg(total(S.LABEL)).first()[0]
+
+
+def _operating_points(counts: DataFrame, n_defaults: int) -> DataFrame:
+    """``tp``, ``fp`` and ``fn`` at every distinct score, and at a null that flags nothing."""
+    nothing = small_table(
+        counts.sparkSession, [{"tp": 0, "fp": 0}], "threshold double, tp bigint, fp bigint"
+    )
+    points = counts.select(F.col(SCORE).alias("threshold"), "tp", "fp")
+    return points.unionByName(nothing).withColumn("fn", n_defaults - F.col("tp"))
+
+
 def _outcomes(threshold: float) -> list[Column]:
     flagged, late = F.col(SCORE) >= threshold, F.col(S.LABEL) == 1
     return [

@@ -31,7 +31,7 @@ from tardygrade.functions.numeric import column, total
 from tardygrade.runtime import cached
 
 MIN_SLICE_SETTING = "spark.tardygrade.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 8192
+DEFAULT_MIN_SLICE_ROWS = 16_384
 
 SLICE = "_slice"
 

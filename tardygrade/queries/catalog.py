@@ -28,4 +28,6 @@ def all_queries() -> dict[str, Query]:
 def sql_for(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, if there is any."""
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.functions.billing import POLICIES, decision, email_class

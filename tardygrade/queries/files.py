@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.plans.ingest import load_delivery
@@ -22,7 +21,7 @@ def load_input_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_charge_files(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of the raw charge files as typed rows, numbered in file order."""
-    lines = read_table(spark, folder, S.INPUT_LINES).where(F.col(R.DATASET).isin(*R.CHARGE_DATASETS))
+    lines = R.charge_lines(read_table(spark, folder, S.INPUT_LINES))
     checked = R.check_records(lines, L.staged_headers(lines, R.INPUT_DIALECT), S.CHARGE_NUMBERS)
     numbered = R.with_row_ids(stage(R.typed_charges(checked), "charges"))
     return numbered.select(L.FILE, L.LINE_NO, R.DATASET, S.ROW_ID, *S.CHARGE_TYPES)

@@ -79,6 +79,9 @@ main_set AS (
         lag(inadimplente) OVER panel AS inadimplente_mes_ant,
         avg(inadimplente) OVER earlier AS taxa_inadimplencia_cliente
     FROM joined WHERE origin = 'past' {_windows("row_id, master_row, profile_row")}),
+new_alone AS (
+    SELECT *, {_MEANS}, {_TREND} AS valor_pagar_vs_media_3m
+    FROM joined WHERE origin = 'new' {_windows("row_id, master_row, profile_row")}),
 extended_set AS (
     SELECT *, lag(valor_a_pagar) OVER panel AS valor_pagar_mes_ant,
         lag(taxa) OVER panel AS taxa_mes_ant, lag(dias_atraso) OVER panel AS dias_atraso_mes_ant,

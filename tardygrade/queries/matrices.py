@@ -77,6 +77,13 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.select(*S.JOINED_KEY, S.LABEL, *MAIN_NUMBERS, *MAIN_LABEL_HISTORY, *_INDICATORS)
 
 
+def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The new charges as the main job scores them: featured and imputed without the past ones."""
+    matrices = main_matrices(Portfolio.open(spark, folder))
+    numbers = [matrices.space.number(name) for name in MAIN_NUMBERS + MAIN_LABEL_HISTORY]
+    return matrices.scoring.select(*S.JOINED_KEY, *numbers, *_INDICATORS)
+
+
 def model_matrix_extended(spark: SparkSession, folder: str) -> DataFrame:
     """The aligned training and scoring matrices of the extended feature set."""
     matrices = extended_matrices(Portfolio.open(spark, folder))

@@ -61,6 +61,12 @@ SELECT row_id, master_row, profile_row, inadimplente, {_each(_IMPUTED, _MAIN)},
 FROM main_set
 """
 
+SCORING_MATRIX = f"""{WITH_FEATURES}
+SELECT row_id, master_row, profile_row, {_each(_IMPUTED, _MAIN)},
+    {_each("0::DOUBLE AS {0}", _LABEL_HISTORY)}, {_each(_NAMED_INDICATOR, _TEXTS)}
+FROM new_alone
+"""
+
 MODEL_MATRIX_EXTENDED = f"""{WITH_FEATURES}
 SELECT origin, row_id, master_row, profile_row, nullif(inadimplente, -1) AS inadimplente,
     {_each(_IMPUTED, _EXTENDED)}, {_each(_NAMED_INDICATOR, _TEXTS)}

@@ -19,6 +19,7 @@ from tardygrade.models.boosting import (
     top_features,
 )
 from tardygrade.models.store import ScoringModel
+from tardygrade.operators.metrics import scored_rows, threshold_sweep
 from tardygrade.operators.splits import split_in_time, with_folds
 from tardygrade.plans import monthly, scoring
 from tardygrade.plans.matrices import extended_matrices, main_feature_table, training_matrix
@@ -28,7 +29,9 @@ from tardygrade.runtime import run_together, scratch_path, small_table
 from tardygrade.sources.tables import read_table
 
 
-def score_cross_validated(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def score_cross_validated(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+) -> DataFrame:
     """The main job: cross-validate, evaluate, refit, and score every new charge."""
     portfolio, output = Portfolio.open(spark, folder), scratch_path(spark, "scoring")
     return scoring.score_cross_validated(portfolio, output, _settings(rounds), refit_rounds=rounds)
@@ -43,7 +46,9 @@ def score_temporal_holdout(
     return scoring.score_temporal_holdout(portfolio, output, settings)
 
 
-def score_delivered_files(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def score_delivered_files(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+) -> DataFrame:
     """Go from raw files to a written score file, and return the verdicts on that file."""
     lines = read_table(spark, folder, S.INPUT_LINES)
     return scoring.score_delivery(lines, scratch_path(spark, "scoring"), _settings(rounds))
@@ -94,6 +99,14 @@ def fold_auc(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> Da
     return _cross_validate(spark, folder, rounds).fold_report()
 
 
+def out_of_fold_policies(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+) -> DataFrame:
+    """The precision and recall that each collection policy can expect from the model."""
+    scores = _cross_validate(spark, folder, rounds).scores()
+    return threshold_sweep(scored_rows(scores, S.PROBABILITY))
+
+
 def refit_final_model(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
     """Fit on all past charges, store the model, and score those charges with the stored copy."""
     store = scratch_path(spark, "model")
@@ -138,7 +151,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, rounds: int = QUICK_R
         "extended": lambda: extended_matrices(portfolio).training,
     }
 
-    def judge(name: str, build: Callable[[], DataFrame]) -> dict:
+    def rate(name: str, build: Callable[[], DataFrame]) -> dict:
         train, valid = split_in_time(lay_out(build()))
         n_valid, n_valid_defaults = valid.agg(F.count("*"), F.sum(S.LABEL)).first()
         return {
@@ -151,7 +164,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, rounds: int = QUICK_R
 
     return small_table(
         spark,
-        run_together(spark, [partial(judge, *entry) for entry in builders.items()]),
+        run_together(spark, [partial(rate, *entry) for entry in builders.items()]),
         "feature_set string, n_train bigint, n_valid bigint, n_valid_defaults bigint, "
         "valid_auc double",
     )

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     such a folder would be invisible to other machines and would vanish with its executor.
     """
     context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if named and f"{urlsplit(named).path.rstrip('/')}/" not in (current or ""):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tardygrade-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tardygrade-"))
         return context.getCheckpointDir()
 
 

@@ -77,6 +77,11 @@ def read_input_lines(
     return L.number_lines(scan_datasets(spark.read, folder, datasets))
 
 
+def charge_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the files of past and new charges."""
+    return lines.where(F.col(DATASET).isin(*CHARGE_DATASETS))
+
+
 def check_records(
     lines: DataFrame, headers: DataFrame, numbers: Sequence[str] = S.INPUT_NUMBERS
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tardygrade import schema as S
@@ -17,8 +16,7 @@ from tardygrade.streaming.sinks import AppendTable, checkpointed
 
 def ingest_charge_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Load a stream of numbered lines. They may come in any order, even before their header."""
-    charge_lines = lines.where(F.col(R.DATASET).isin(*R.CHARGE_DATASETS))
-    return checkpointed(charge_lines, folder).foreachBatch(partial(_load_lines, folder))
+    return checkpointed(R.charge_lines(lines), folder).foreachBatch(partial(_load_lines, folder))
 
 
 def ingest_charge_files(

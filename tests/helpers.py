@@ -40,7 +40,8 @@ def run_sql(folder, sql):
 def write_raw_files(folder, target, datasets=("cadastral", "info", "dev", "teste")):
     """Turn a folder's ``input_lines`` table back into the CSV files that it lists."""
     target.mkdir(exist_ok=True)
-    sql = "SELECT dataset, file_name, list(line_text ORDER BY line_no) FROM input_lines GROUP BY ALL"
+    sql = """SELECT dataset, file_name, list(line_text ORDER BY line_no)
+        FROM input_lines GROUP BY ALL"""
     for dataset, name, lines in run_sql(folder, sql)[1]:
         if dataset in datasets:
             (target / name).write_text("\n".join(lines) + "\n", encoding="utf-8")

@@ -37,8 +37,8 @@ def featured(spark):
         cohort = [None, *"abcde"][rng.integers(6)]
         rows.append((row_id, cohort, label, signal, None if noise > 1 else noise, kind, None))
     columns = "signal double, noise double, kind string, blank double"
-    table = spark.createDataFrame(rows, f"row_id long, safra_ref string, inadimplente int, {columns}")
-    return stage(table, "featured")
+    schema = f"row_id bigint, safra_ref string, inadimplente int, {columns}"
+    return stage(spark.createDataFrame(rows, schema), "featured")
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +110,8 @@ def test_no_row_is_scored_by_a_model_that_saw_it(matrix):
     for row in report:
         held_out = f"fold = {row.fold}"
         others = BoostedTrees.fit(matrix.where(f"NOT {held_out}"), SHALLOW)
-        expected = probabilities(replace(others, rounds=row.best_round).score(matrix.where(held_out)))
+        best = replace(others, rounds=row.best_round)
+        expected = probabilities(best.score(matrix.where(held_out)))
         assert probabilities(scores.where(held_out)) == pytest.approx(expected)
         assert row.auc == pytest.approx(pairwise_auc(labels_of(matrix.where(held_out)), expected))
         assert row.mean_auc == pytest.approx(np.mean([each.auc for each in report]))

@@ -69,7 +69,8 @@ def test_history_counts_charges_and_not_months(past):
 )
 def test_a_placeholder_label_enters_the_history_of_later_charges(past, new, placeholder, second):
     stacked = stack_charges(past, new, placeholder)
-    _, scoring = split_by_origin(with_history(stacked, previous={"p": S.LABEL}, count_defaults=True))
+    history = with_history(stacked, previous={"p": S.LABEL}, count_defaults=True)
+    _, scoring = split_by_origin(history)
     found = scoring.select(S.ROW_ID, "p", features.prior_default_rate(smoothing=1))
     assert_same_rows(found.collect(), [(1, 1, 2 / 6), second])
 
@@ -143,4 +144,5 @@ def test_a_standing_gives_the_features_that_a_window_gives(spark, portfolio):
     _, windowed = split_by_origin(features.main_features(stack_charges(past, following)))
     from_standings = features.main_features_from_standings(following, customer_standings(past))
     columns = (*S.JOINED_KEY, *features.MAIN_NUMBERS, *features.MAIN_LABEL_HISTORY)
-    assert set(from_standings.select(*columns).collect()) == set(windowed.select(*columns).collect())
+    found, expected = (set(rows.select(*columns).collect()) for rows in (from_standings, windowed))
+    assert found == expected

@@ -1,7 +1,6 @@
 """The whole jobs, run through the command line and judged by what they write."""
 
 import pyarrow.compute as pc
-import pytest
 
 from tardygrade import schema as S
 from tardygrade.cli import build_parser, main
@@ -59,7 +58,8 @@ def test_the_holdout_job_tells_risky_customers_from_safe_ones(spark, medium_fold
         SELECT count(*) FILTER (origin = 'past' AND safra_ref < '2024-10'),
             count(*) FILTER (origin = 'past' AND safra_ref >= '2024-10'),
             count(*) FILTER (origin = 'new') FROM joined"""
-    assert [(summary.n_train, summary.n_valid, summary.n_scored)] == run_sql(medium_folder, sizes)[1]
+    _, [expected] = run_sql(medium_folder, sizes)
+    assert (summary.n_train, summary.n_valid, summary.n_scored) == expected
     assert 0.75 < summary.holdout_auc < 0.99
     shares = read_table(spark, output, "class_distribution")
     assert_matches_sql(shares, medium_folder, CLASS_DISTRIBUTION)

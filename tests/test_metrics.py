@@ -113,7 +113,8 @@ def test_estimates_for_the_bureau_grade(spark, folder):
     graded = metrics.scored_rows(labelled_past(spark, folder), S.BUREAU_GRADE).collect()
     labels, scores = map(np.array, zip(*graded))
     curve = sorted(metric_queries.approx_precision_recall_curve(spark, folder).collect())
-    assert_estimates_hold(labels, scores, metric_queries.approx_roc_auc(spark, folder).first(), curve)
+    auc = metric_queries.approx_roc_auc(spark, folder).first()
+    assert_estimates_hold(labels, scores, auc, curve)
 
 
 def test_estimated_medians_are_close_in_rank(spark, folder):
@@ -130,7 +131,8 @@ def test_estimated_distinct_counts_are_close(spark, folder):
     estimates = profiles.approx_distinct_values(spark, folder).collect()
     assert len(estimates) == 10
     for table, name, n_values, estimate in estimates:
-        _, [(n, distinct)] = run_sql(folder, f"SELECT count({name}), count(DISTINCT {name}) FROM {table}")
+        counts = f"SELECT count({name}), count(DISTINCT {name}) FROM {table}"
+        _, [(n, distinct)] = run_sql(folder, counts)
         assert n_values == n
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 

@@ -44,7 +44,8 @@ def test_history_features_share_one_shuffle_and_read_only_their_columns(spark, s
 def test_both_joins_split_a_heavy_customer(spark):
     customer = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id")).alias(S.CUSTOMER)
     ids = F.col("id").alias(S.ROW_ID), customer
-    billed = spark.range(0, 300_000, 1, 24).select(*ids, F.sign("id").cast("string").alias(S.COHORT))
+    cohort = F.sign("id").cast("string").alias(S.COHORT)
+    billed = spark.range(0, 300_000, 1, 24).select(*ids, cohort)
     profiles = billed.where("row_id >= 99999")
     small_partitions = {
         "spark.sql.shuffle.partitions": 64,

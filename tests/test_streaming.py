@@ -83,7 +83,7 @@ def deliver_with_a_crash(arrivals, monkeypatch, run_job, last_table):
     ],
     ids=["cohorts", "standings", "labels"],
 )
-def test_a_kept_table_survives_a_crash(spark, tmp_path, monkeypatch, command, source, table_in, sql):
+def test_a_table_survives_a_crash(spark, tmp_path, monkeypatch, command, source, table_in, sql):
     arrivals = Arrivals(tmp_path, source)
     table = table_in(arrivals.job)
     deliver_with_a_crash(arrivals, monkeypatch, lambda: arrivals.run(command), table.path)

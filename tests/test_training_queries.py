@@ -56,7 +56,7 @@ def test_every_joined_new_charge_gets_a_probability(spark, awkward_folder, query
     assert_scores_every_row(scores, awkward_folder, columns, "origin = 'new'")
 
 
-def test_out_of_fold_scores_and_fold_aucs_agree(spark, awkward_folder):
+def test_out_of_fold_scores_and_their_reports_agree(spark, awkward_folder):
     scores = training.out_of_fold_scores(spark, awkward_folder, ROUNDS)
     rows = assert_scores_every_row(scores, awkward_folder, f"{IDS}, {S.LABEL}", "origin = 'past'")
     assert auc_of(rows) > GOOD_AUC
@@ -65,6 +65,9 @@ def test_out_of_fold_scores_and_fold_aucs_agree(spark, awkward_folder):
         assert report.n_defaults == per_fold[report.fold, 1]
         assert report.n_on_time == per_fold[report.fold, 0]
         assert report.auc == pytest.approx(auc_of([r for r in rows if r.fold == report.fold]))
+    for policy in training.out_of_fold_policies(spark, awkward_folder, ROUNDS).collect():
+        flagged = [row[S.LABEL] for row in rows if row[S.PROBABILITY] >= policy.threshold]
+        assert (policy.n_flagged, policy.n_caught) == (len(flagged), sum(flagged))
 
 
 def test_the_stored_final_model_fits_its_rows(spark, awkward_folder):
@@ -97,7 +100,8 @@ def test_early_stopping_marks_the_best_round(spark, awkward_folder, sizes):
 def test_trials_and_feature_sets_share_one_split(spark, awkward_folder, sizes):
     trials = training.tune_parameters(spark, awkward_folder, ROUNDS, trials=3).collect()
     sets = training.compare_feature_sets(spark, awkward_folder, ROUNDS).collect()
-    assert {(row.n_train, row.n_valid) for row in trials + sets} == {(sizes["train"], sizes["valid"])}
+    for row in trials + sets:
+        assert (row.n_train, row.n_valid) == (sizes["train"], sizes["valid"])
     assert [row.n_valid_defaults for row in sets] == [sizes["valid_defaults"]] * 2
     assert sets[0].valid_auc == pytest.approx(trials[0].valid_auc)
     assert min(row.valid_auc for row in sets) > GOOD_AUC
