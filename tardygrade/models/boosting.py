@@ -78,8 +78,9 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(settings.feature_share)),
             subsamplingRate=settings.row_share,
             seed=settings.seed,
-            **_OUTPUTS,
         )
+        for output, name in _OUTPUTS.items():
+            classifier.set(classifier.getParam(output), name)
         return cls(classifier.fit(matrix), settings.rounds)
 
     def score(self, matrix: DataFrame) -> DataFrame:
