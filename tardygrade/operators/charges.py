@@ -60,6 +60,11 @@ def join_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
     return _attach(charges, customers, [S.CUSTOMER], S.MASTER_ROW, S.CUSTOMER_MASTER)
 
 
+def billed_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer data that ``join_customers`` would attach, once per customer and not charge."""
+    return join_customers(charges.select(S.CUSTOMER).distinct(), customers)
+
+
 def join_profiles(charges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach each profile of the charge's customer and cohort, identified by ``profile_row``."""
     return _attach(charges, profiles, [S.CUSTOMER, S.COHORT], S.PROFILE_ROW, S.MONTHLY_PROFILES)

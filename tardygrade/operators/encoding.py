@@ -161,7 +161,10 @@ class FeatureSpace:
 
     def cells(self, matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Spell a projected table out as one row per non-zero cell, with the feature's name."""
-        cell = F.posexplode(vector_to_array(S.FEATURES)).alias("feature_index", "feature_value")
+        vector = F.unwrap_udt(S.FEATURES)
+        indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(self.size - 1)))
+        stored = F.arrays_zip(indices, vector["values"])
+        cell = F.inline(stored).alias("feature_index", "feature_value")
         return (
             matrix.select(*keys, cell)
             .where(F.col("feature_value") != 0)

@@ -47,7 +47,7 @@ def split_name(cutoff: str) -> Column:
     return F.when(F.col(S.COHORT) < cutoff, TRAIN).when(F.col(S.COHORT) >= cutoff, VALID)
 
 
-def split_in_time(rows: DataFrame, count: int = HOLDOUT_COHORTS) -> tuple[DataFrame, DataFrame]:
-    """Return the rows before the last ``count`` cohorts, and the rows of those cohorts."""
-    side = split_name(holdout_cohorts(rows, count)[0])
+def split_in_time(rows: DataFrame, cutoff: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return the rows before a cohort and those from it on, by default the last three cohorts."""
+    side = split_name(holdout_cohorts(rows)[0] if cutoff is None else cutoff)
     return rows.where(side == TRAIN), rows.where(side == VALID)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +16,6 @@ from tardygrade.runtime import run_together
 from tardygrade.sources.records import DATASET_TABLES, read_input_lines
 from tardygrade.sources.tables import exists, read_table, table_path
 
-_OPTIONAL_COLUMNS = {S.BUREAU_GRADE}
-
 
 @dataclass(frozen=True)
 class Portfolio:
@@ -35,14 +33,19 @@ class Portfolio:
             InputError: If an input is missing or lacks a needed column or, when ``strict``, if a
                 CSV record is bad. Otherwise bad records are left out.
         """
-        wanted = {d: t for d, t in DATASET_TABLES.items() if with_new or t != S.NEW_CHARGES}
-        names = list(wanted.values())
+        names = [name for name in S.DECLARED_TYPES if with_new or name != S.NEW_CHARGES]
         if any(exists(spark, table_path(folder, name)) for name in names):
             reads = [partial(read_table, spark, folder, name) for name in names]
-            return cls(dict(zip(names, run_together(spark, reads))))
-        lines = read_input_lines(spark, folder, list(wanted))
-        delivery = Delivery.parse(lines, list(wanted), strict)
-        _require_columns(delivery)
+            tables = dict(zip(names, run_together(spark, reads)))
+            for name, table in tables.items():
+                _require(name, [S.ROW_ID, *_needed_columns(name)], table.columns)
+            return cls(tables)
+
+        datasets = [dataset for dataset, name in DATASET_TABLES.items() if name in names]
+        delivery = Delivery.parse(read_input_lines(spark, folder, datasets), datasets, strict)
+        for dataset, found in delivery.header_names.items():
+            needed = [name.upper() for name in _needed_columns(DATASET_TABLES[dataset])]
+            _require(dataset, needed, found, "; are the fields separated by semicolons?")
         return cls(delivery.staged_tables())
 
     def labelled_past(self) -> DataFrame:
@@ -68,12 +71,11 @@ class Portfolio:
         return enrich(charges, self.tables[S.CUSTOMER_MASTER], self.tables[S.MONTHLY_PROFILES])
 
 
-def _require_columns(delivery: Delivery) -> None:
-    for dataset, found in delivery.header_names.items():
-        needed = set(S.DECLARED_TYPES[DATASET_TABLES[dataset]]) - _OPTIONAL_COLUMNS
-        absent = sorted({name.upper() for name in needed} - set(found))
-        if absent:
-            raise InputError(
-                f"Unreadable input {dataset}: no column {', '.join(absent)}; "
-                "are the fields separated by semicolons?"
-            )
+def _needed_columns(table: str) -> list[str]:
+    """The declared columns, but for the bureau's grade, from which no feature is derived."""
+    return [name for name in S.DECLARED_TYPES[table] if name != S.BUREAU_GRADE]
+
+
+def _require(source: str, needed: Sequence[str], found: Sequence[str], hint: str = "") -> None:
+    if absent := [name for name in needed if name not in found]:
+        raise InputError(f"Unreadable input {source}: no column {', '.join(absent)}{hint}")

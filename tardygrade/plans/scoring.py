@@ -23,7 +23,7 @@ from tardygrade.models.validation import PATIENCE, CrossValidation
 from tardygrade.operators.charges import PLACEHOLDER_LABEL
 from tardygrade.operators.metrics import scored_rows
 from tardygrade.operators.profiling import class_distribution
-from tardygrade.operators.splits import FOLDS, split_in_time, with_folds
+from tardygrade.operators.splits import FOLDS, holdout_cohorts, split_in_time, with_folds
 from tardygrade.plans.evaluation import write_evaluation
 from tardygrade.plans.ingest import Delivery
 from tardygrade.plans.matrices import extended_matrices, main_matrices
@@ -100,10 +100,11 @@ def score_temporal_holdout(
     Raises:
         InputError: If the past charges have fewer than four cohorts.
     """
+    cutoff = holdout_cohorts(portfolio.labelled_past())[0]
     matrices = extended_matrices(portfolio, placeholder)
     spark = matrices.training.sparkSession
     training = lay_out(matrices.training)
-    train, valid = split_in_time(training)
+    train, valid = split_in_time(training, cutoff)
     held_out, trees, n_train, n_valid = run_together(
         spark,
         [

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tardygrade import schema as S
 from tardygrade.functions.billing import email_class
 from tardygrade.models.store import load_encoding, save_encoding
-from tardygrade.operators.charges import join_customers, join_profiles, stack_charges
+from tardygrade.operators.charges import (
+    billed_customers,
+    join_customers,
+    join_profiles,
+    stack_charges,
+)
 from tardygrade.operators.encoding import Encoding, FeatureSpace, list_features
 from tardygrade.operators.features import EXTENDED_NUMBERS, MAIN_LABEL_HISTORY, MAIN_NUMBERS
 from tardygrade.operators.medians import impute_medians
@@ -43,10 +48,10 @@ def impute_median(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The name and number of the indicators that each past charge's area and segment set."""
     charges = read_table(spark, folder, S.PAST_CHARGES)
-    joined = join_customers(charges, read_table(spark, folder, S.CUSTOMER_MASTER))
-    texts = joined.select(S.ROW_ID, S.MASTER_ROW, *_TEXTS)
-    space = FeatureSpace.of({S.PAST: list_features(texts)})
-    return space.project(texts).select(
+    customers = read_table(spark, folder, S.CUSTOMER_MASTER)
+    listed = list_features(billed_customers(charges, customers).select(*_TEXTS))
+    space = FeatureSpace.of({S.PAST: listed})
+    return space.project(join_customers(charges, customers)).select(
         S.ROW_ID,
         S.MASTER_ROW,
         F.lit(space.size).alias("n_indicators"),
@@ -59,9 +64,9 @@ def align_features(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_table(spark, folder, S.CUSTOMER_MASTER)
 
     def listed(table: str, numbers: tuple[str, ...]) -> DataFrame:
-        billed = read_table(spark, folder, table).select(S.CUSTOMER).distinct()
+        billed = billed_customers(read_table(spark, folder, table), customers)
         email = email_class(S.EMAIL_DOMAIN).alias(S.EMAIL_CLASS)
-        return list_features(join_customers(billed, customers).select(*_TEXTS, email), numbers)
+        return list_features(billed.select(*_TEXTS, email), numbers)
 
     sides = {
         S.PAST: listed(S.PAST_CHARGES, MAIN_NUMBERS + MAIN_LABEL_HISTORY),
@@ -78,7 +83,10 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The new charges as the main job scores them: featured and imputed without the past ones."""
+    """The new charges as the main job scores them: featured and imputed without the past ones.
+
+    The numbers are read from the vector that the model gets, where a feature without values is 0.
+    """
     matrices = main_matrices(Portfolio.open(spark, folder))
     numbers = [matrices.space.number(name) for name in MAIN_NUMBERS + MAIN_LABEL_HISTORY]
     return matrices.scoring.select(*S.JOINED_KEY, *numbers, *_INDICATORS)

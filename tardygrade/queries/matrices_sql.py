@@ -15,6 +15,7 @@ _TEXTS = "segmento praca tipo_dominio_email"
 _INDICATOR = "'{0}_' || coalesce({0}, 'nan')"
 _NAMED_INDICATOR = _INDICATOR + " AS {0}_indicator"
 _IMPUTED = "coalesce({0}::DOUBLE, median({0}::DOUBLE) OVER (PARTITION BY origin)) AS {0}"
+_IMPUTED_OR_ZERO = "coalesce({0}::DOUBLE, median({0}::DOUBLE) OVER (), 0) AS {0}"
 _IMPUTED_FROM_TRAINING = "coalesce({0}, (SELECT median({0}) FROM training), 0) AS {0}"
 _KNOWN_INDICATOR = (
     "CASE WHEN coalesce({0}, 'nan') = 'nan' OR {0} IN (SELECT {0} FROM training) "
@@ -62,7 +63,7 @@ FROM main_set
 """
 
 SCORING_MATRIX = f"""{WITH_FEATURES}
-SELECT row_id, master_row, profile_row, {_each(_IMPUTED, _MAIN)},
+SELECT row_id, master_row, profile_row, {_each(_IMPUTED_OR_ZERO, _MAIN)},
     {_each("0::DOUBLE AS {0}", _LABEL_HISTORY)}, {_each(_NAMED_INDICATOR, _TEXTS)}
 FROM new_alone
 """

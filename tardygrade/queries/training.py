@@ -67,10 +67,7 @@ def train_boosted_trees(spark: SparkSession, folder: str, rounds: int = QUICK_RO
 
 
 def train_early_stopping(
-    spark: SparkSession,
-    folder: str,
-    rounds: int = QUICK_ROUNDS,
-    patience: int = validation.PATIENCE,
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = 5
 ) -> DataFrame:
     """The AUC on the latest three cohorts after each boosting round, until it stops improving."""
     train, valid = split_in_time(lay_out(_matrix(spark, folder)))

@@ -87,5 +87,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     """
     workers = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        # Each thread takes over the caller's job group and tags. After a failure, ``map`` starts
+        # none of the actions that are still waiting.
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        return list(pool.map(lambda action: action(), inheriting))

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tardygrade.errors import InputError
@@ -39,12 +41,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with NaN and the infinities as null.
 
     Raises:
-        InputError: If the table is not there.
+        InputError: If the table is not there, or is not Parquet.
     """
     path = table_path(folder, name)
     if not exists(spark, path):
         raise InputError(f"Missing input {name}: nothing at {path}")
-    return null_non_finite(spark.read.parquet(path))
+    try:
+        table = spark.read.parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"Unreadable input {name}: no Parquet schema at {path}") from error
+    return null_non_finite(table)
 
 
 def stream_table(

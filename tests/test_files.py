@@ -17,6 +17,7 @@ from tardygrade.plans.score_checks import validate_score_file
 from tardygrade.sources.records import column_names, read_input_lines
 from tardygrade.sources.score_files import SCORE_HEADER, read_score_file, write_score_file
 from tardygrade.sources.tables import read_table
+from tests import awkward_tables
 from tests.helpers import settings
 
 CHARGE = "ID_CLIENTE;SAFRA_REF;DATA_EMISSAO_DOCUMENTO;DATA_VENCIMENTO;VALOR_A_PAGAR;TAXA"
@@ -92,6 +93,16 @@ def test_a_missing_input_is_named(spark, tmp_path, awkward_folder):
         Delivery.parse(read_table(spark, awkward_folder, S.INPUT_LINES).where("dataset <> 'teste'"))
 
 
+def test_an_unreadable_table_is_named(spark, tmp_path):
+    tables = awkward_tables.build()
+    tables[S.PAST_CHARGES] = tables[S.PAST_CHARGES].drop_columns(S.ROW_ID)
+    with pytest.raises(InputError, match="Unreadable input past_charges: no column row_id"):
+        Portfolio.open(spark, awkward_tables.write(tmp_path, tables))
+    (tmp_path / "new_charges.parquet").write_text("this is not Parquet")
+    with pytest.raises(InputError, match="Unreadable input new_charges"):
+        Portfolio.open(spark, str(tmp_path))
+
+
 def test_header_names_never_collide():
     headers = ["TAXA", "taxa", "CANAL", "Canal", "ROW_ID", "N.F.", ""]
     names = column_names(headers)
