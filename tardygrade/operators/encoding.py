@@ -56,12 +56,16 @@ def list_features(rows: DataFrame, numbers: Sequence[str] | None = None) -> Data
     """
     texts = text_columns(rows)
     numbers = number_columns(rows) if numbers is None else numbers
-    always = [(name, False, name) for name in numbers]
-    always += [(name, True, f"{name}_{MISSING_LEVEL}") for name in texts]
+    always = [
+        {
+            "column_name": name,
+            "is_indicator": name in texts,
+            "feature_name": f"{name}_{MISSING_LEVEL}" if name in texts else name,
+        }
+        for name in (*numbers, *texts)
+    ]
     listed = small_table(
-        rows.sparkSession,
-        [dict(zip(("column_name", "is_indicator", "feature_name"), row)) for row in always],
-        "column_name string, is_indicator boolean, feature_name string",
+        rows.sparkSession, always, "column_name string, is_indicator boolean, feature_name string"
     )
     if not texts:
         return listed
@@ -127,37 +131,34 @@ class FeatureSpace:
         A null number, a column that ``rows`` lacks and a value that the space does not list all
         give zeros. The name and index are then null.
         """
+        slots = {f"_slot{number}": block for number, block in enumerate(self.blocks)}
+        texts = {slot: block for slot, block in slots.items() if block.is_indicator}
         present = set(rows.columns)
-        slots = {}
-        for number, block in enumerate(self.blocks):
-            name = block.column_name
-            if block.is_indicator:
-                sought = indicator_name(name) if name in present else F.lit(None).cast("string")
-                rows = self._look_up(rows, block, sought)
-                # One level more than the block has: the encoder drops it, leaving all zeros.
-                level = F.coalesce(column(f"{name}_index") - block.first_index, F.lit(block.width))
-                levels = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
-                slots[f"_level{number}"] = level.alias(f"_level{number}", metadata=levels)
-            else:
-                value = as_number(name) if name in present else F.lit(None)
-                slots[f"_number{number}"] = F.coalesce(value, F.lit(0.0)).alias(f"_number{number}")
-
-        encoded = rows.select("*", *slots.values())
-        one_hot = {slot: f"{slot}_vector" for slot in slots if slot.startswith("_level")}
-        if one_hot:
-            encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()))
-            encoded = encoder.fit(encoded).transform(encoded)
-        parts = [one_hot.get(slot, slot) for slot in slots]
-        assembler = VectorAssembler(inputCols=parts, outputCol=S.FEATURES)
-        matrix = assembler.transform(encoded).drop(*slots, *one_hot.values())
+        matrix = rows.withColumns({slot: _input(block, present) for slot, block in slots.items()})
+        for slot, block in texts.items():
+            matrix = self._with_level(matrix, slot, block)
+
+        levels, vectors = ([f"{slot}_{part}" for slot in texts] for part in ("level", "vector"))
+        if texts:
+            encoder = OneHotEncoder(inputCols=levels, outputCols=vectors)
+            matrix = encoder.fit(matrix).transform(matrix)
+        parts = [f"{slot}_vector" if slot in texts else slot for slot in slots]
+        matrix = VectorAssembler(inputCols=parts, outputCol=S.FEATURES).transform(matrix)
+
+        named = {}
+        for slot, block in texts.items():
+            level = F.nullif(F.col(f"{slot}_level"), F.lit(block.width))
+            named[f"{block.column_name}_indicator"] = F.when(level.isNotNull(), F.col(slot))
+            named[f"{block.column_name}_index"] = level + block.first_index
         # The assembler describes every feature in the schema, which then travels with each row
         # that reaches Python. The size is all that MLlib needs.
-        return matrix.withMetadata(S.FEATURES, {"ml_attr": {"num_attrs": self.size}})
+        sized = matrix.withMetadata(S.FEATURES, {"ml_attr": {"num_attrs": self.size}})
+        return sized.withColumns(named).drop(*slots, *levels, *vectors)
 
     def number(self, name: str) -> Column:
         """Read one numeric feature back out of a projected table's vector."""
-        [index] = [b.first_index for b in self.blocks if b[:2] == (name, False)]
-        return vector_to_array(S.FEATURES)[index].alias(name)
+        indices = {b.column_name: b.first_index for b in self.blocks if not b.is_indicator}
+        return vector_to_array(S.FEATURES)[indices[name]].alias(name)
 
     def cells(self, matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Spell a projected table out as one row per non-zero cell, with the feature's name."""
@@ -172,15 +173,23 @@ class FeatureSpace:
             .select(*keys, "feature_index", "feature_name", "feature_value")
         )
 
-    def _look_up(self, rows: DataFrame, block: Block, sought: Column) -> DataFrame:
-        indicator, index = f"{block.column_name}_indicator", f"{block.column_name}_index"
+    def _with_level(self, rows: DataFrame, slot: str, block: Block) -> DataFrame:
+        """Add ``<slot>_level``: the place in its block of the indicator that ``slot`` names.
+
+        An unknown indicator gets one level more than the block has. The encoder drops that last
+        level, which leaves all zeros.
+        """
         if len(block.names) == block.width:
-            position = F.array_position(literal(block.names, "array<string>"), sought).cast("int")
-            found = {indicator: sought, index: position + (block.first_index - 1)}
-            return rows.withColumns({name: F.when(position > 0, v) for name, v in found.items()})
-        in_block = F.col("is_indicator") & (F.col("column_name") == block.column_name)
-        levels = self.features.where(in_block).select("feature_name", "feature_index")
-        return rows.join(levels.toDF(indicator, index), sought == column(indicator), "left")
+            position = F.array_position(literal(block.names, "array<string>"), F.col(slot))
+            level = F.when(position > 0, position.cast("int") - 1)
+        else:
+            level = F.col("_index") - block.first_index
+            known = self.features.selectExpr("feature_name AS _name", "feature_index AS _index")
+            in_block = known.where(level.between(0, block.width - 1))
+            rows = rows.join(in_block, F.col(slot) == F.col("_name"), "left")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
+        complete = F.coalesce(level, F.lit(block.width)).alias(f"{slot}_level", metadata=nominal)
+        return rows.select("*", complete).drop("_name", "_index")
 
 
 @dataclass(frozen=True)
@@ -207,6 +216,14 @@ class Encoding:
         return self.space.project(fill_gaps(rows, self.medians))
 
 
+def _input(block: Block, present: set[str]) -> Column:
+    """A row's number for a numeric block, or the name of its indicator for a text block."""
+    name = block.column_name
+    if block.is_indicator:
+        return indicator_name(name) if name in present else F.lit(None).cast("string")
+    return F.coalesce(as_number(name), F.lit(0.0)) if name in present else F.lit(0.0)
+
+
 def _columns_of(rows: DataFrame, types: tuple[type, ...]) -> list[str]:
     return [
         field.name

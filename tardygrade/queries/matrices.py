@@ -32,7 +32,8 @@ from tardygrade.runtime import run_together, scratch_path, stage
 from tardygrade.sources.tables import read_table
 
 _TEXTS = (S.SEGMENT, S.AREA)
-_INDICATORS = tuple(f"{name}_indicator" for name in (*_TEXTS, S.EMAIL_CLASS))
+_TEXT_INDICATORS = tuple(f"{name}_indicator" for name in _TEXTS)
+_INDICATORS = (*_TEXT_INDICATORS, f"{S.EMAIL_CLASS}_indicator")
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ def apply_training_encoding(spark: SparkSession, folder: str) -> DataFrame:
     save_encoding(Encoding.learn(stage(portfolio.joined_past().select(*attributes), "past")), store)
     new = portfolio.joined_new().select(*S.JOINED_KEY, *attributes)
     prepared = load_encoding(spark, store).apply(new).fillna(0.0, S.INPUT_NUMBERS)
-    return prepared.select(*S.JOINED_KEY, *S.INPUT_NUMBERS, *_INDICATORS[: len(_TEXTS)])
+    return prepared.select(*S.JOINED_KEY, *S.INPUT_NUMBERS, *_TEXT_INDICATORS)
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

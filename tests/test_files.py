@@ -153,7 +153,7 @@ def test_a_score_file_on_disk_gets_all_four_verdicts(spark, scores, inbox, tmp_p
     assert verdicts[1:] == (2, 2, 0, 0.1 + 0.2, 1.0, True, True, True, True)
 
     bad = tmp_path / "bad.csv"
-    bad.write_text("SAFRA_REF,ID_CLIENTE,PROBABILIDADE_INADIMPLENCIA\nNA,1,1.01\n")
+    bad.write_text("SAFRA_REF,ID_CLIENTE,PROBABILIDADE_INADIMPLENCIA\r\nNA,1,1.01\r\n")
     verdicts = validate_score_file(spark, str(bad), charges).first()
     assert verdicts[1:] == (1, 2, 1, 1.01, 1.01, False, False, False, False)
 

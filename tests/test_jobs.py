@@ -92,6 +92,18 @@ def test_scoring_a_cohort_again_leaves_the_other_cohorts_alone(spark, awkward_fo
     assert {row.row_id for row in second - untouched} == set(tables[S.NEW_CHARGES][0].to_pylist())
 
 
+def test_the_reporting_commands_write_their_tables(spark, awkward_folder, tmp_path):
+    output = str(tmp_path)
+    assert main(["query", "class_distribution", awkward_folder, output]) == 0
+    shares = read_table(spark, output, "class_distribution")
+    assert_matches_sql(shares, awkward_folder, CLASS_DISTRIBUTION)
+
+    assert main(["merge-revisions", awkward_folder, awkward_folder, output]) == 0
+    assert main(["evaluate", output, output, "--score", S.DAYS_LATE, "--threshold", "5"]) == 0
+    summary = read_table(spark, output, "evaluation_summary").first()
+    assert (summary.auc, summary.accuracy) == (1, 1)
+
+
 def test_a_delivery_with_faults_is_scored_and_the_faults_are_reported(spark, awkward_folder):
     verdicts = score_delivered_files(spark, awkward_folder, rounds=2).first()
     assert verdicts.columns_ok and verdicts.range_ok
