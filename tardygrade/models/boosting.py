@@ -8,8 +8,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,6 @@ TOP_FEATURES = 30
 
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
-_ROUNDS_PER_BLOCK = 32
 _GROWTH = 4
 _OUTPUTS = {
     "predictionCol": "_prediction",
@@ -88,39 +88,38 @@ class BoostedTrees:
         if self.rounds == self.ensemble.getNumTrees:
             probability = vector_to_array(_OUTPUTS["probabilityCol"])[1]
         else:
-            probability = _probability(_add_up(self._tree_outputs(), F.lit(0.0)))
+            probability = _probability(_add_up(self._tree_outputs(self.rounds), F.lit(0.0)))
         scored = self.ensemble.transform(matrix).withColumn(S.PROBABILITY, probability)
         return scored.drop(*_OUTPUTS.values())
 
-    def staged_scores(self, matrix: DataFrame) -> DataFrame:
-        """One row per input row and ``round_no``: its label and its score after that round.
-
-        Each row walks the trees once. Their outputs are summed in blocks, which keeps the cost
-        per round small for long ensembles.
-        """
-        start, round_no = F.col("start"), F.col("round_no")
-        starts = F.sequence(F.lit(0), F.lit(self.rounds - 1), F.lit(_ROUNDS_PER_BLOCK))
-        in_block = F.sequence(start + 1, start + F.size("block"))
-        margin = _add_up(F.slice("block", 1, round_no - start), F.col("before"))
+    def staged_scores(self, matrix: DataFrame, first: int, last: int) -> DataFrame:
+        """Each row's label and score after every ``round_no`` from ``first`` to ``last``."""
+        round_no = F.col("round_no")
+        margin = _add_up(F.slice("block", 1, round_no - (first - 1)), F.col("before"))
         return (
             self.ensemble.transform(matrix)
-            .select(S.LABEL, self._tree_outputs().alias("trees"))
-            .select(S.LABEL, "trees", F.explode(starts).alias("start"))
+            .select(S.LABEL, self._tree_outputs(last).alias("trees"))
             .select(
                 S.LABEL,
-                start,
-                _add_up(F.slice("trees", 1, start), F.lit(0.0)).alias("before"),
-                F.slice("trees", start + 1, _ROUNDS_PER_BLOCK).alias("block"),
+                _add_up(F.slice("trees", 1, first - 1), F.lit(0.0)).alias("before"),
+                F.slice("trees", first, last - first + 1).alias("block"),
             )
-            .select("*", F.explode(in_block).alias("round_no"))
+            .withColumn("round_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
             .select(round_no, S.LABEL, _probability(margin).alias(SCORE))
         )
 
-    def staged_auc(self, matrix: DataFrame) -> list[float | None]:
-        """The exact AUC after each round; ``None`` if the rows lack a class."""
-        with cached(score_counts(self.staged_scores(matrix), "round_no")) as counts:
-            aucs = dict(roc_auc(counts, "round_no").select("round_no", "auc").collect())
-        return [aucs.get(round_no) for round_no in range(1, self.rounds + 1)]
+    def staged_auc(self, matrix: DataFrame, block: int = 64) -> Iterator[float | None]:
+        """Yield the exact AUC after each round; ``None`` if the rows lack a class.
+
+        Rounds are ranked ``block`` at a time, and only when they are asked for. That bounds the
+        shuffle, which holds a score for every row and round.
+        """
+        for first in range(1, self.rounds + 1, block):
+            last = min(first + block - 1, self.rounds)
+            scores = self.staged_scores(matrix, first, last)
+            with cached(score_counts(scores, "round_no")) as counts:
+                aucs = dict(roc_auc(counts, "round_no").select("round_no", "auc").collect())
+            yield from map(aucs.get, range(first, last + 1))
 
     def staged_log_loss(self, matrix: DataFrame) -> list[float]:
         """The mean log loss after each round. MLlib's own loss is twice the usual one."""
@@ -128,20 +127,21 @@ class BoostedTrees:
 
     def split_counts(self) -> Counter[int]:
         """How many tree nodes split on each feature index."""
-        return Counter(int(index) for tree in self._printed() for index in _SPLIT.findall(tree))
+        return Counter(int(index) for tree in self._printed for index in _SPLIT.findall(tree))
 
+    @cached_property
     def _printed(self) -> list[str]:
         """Each tree as text, its nodes in preorder: PySpark's only public view of them."""
         return _TREE.split(self.ensemble.toDebugString)[1 : self.rounds + 1]
 
-    def _tree_outputs(self) -> Column:
-        """What each of the first ``rounds`` trees adds to the margin of a transformed row."""
+    def _tree_outputs(self, count: int) -> Column:
+        """What each of the first ``count`` trees adds to the margin of a transformed row."""
         weighted = [
             [weight * float(value) for value in _LEAF.findall(tree)]
-            for tree, weight in zip(self._printed(), self.ensemble.treeWeights)
+            for tree, weight in zip(self._printed[:count], self.ensemble.treeWeights)
         ]
         values = literal(weighted, "array<array<double>>")
-        leaves = F.slice(vector_to_array(_OUTPUTS["leafCol"]), 1, self.rounds)
+        leaves = F.slice(vector_to_array(_OUTPUTS["leafCol"]), 1, count)
         return F.transform(leaves, lambda leaf, tree: values[tree][leaf.cast("int")])
 
 
@@ -193,22 +193,25 @@ def fit_early_stopping(
         lengths.insert(0, lengths[0] // _GROWTH)
     for length in lengths:
         trees = BoostedTrees.fit(train, replace(settings, rounds=length))
-        aucs = trees.staged_auc(valid)
-        best = best_round(aucs, patience)
-        if best + patience <= length:
+        aucs = until_stop(trees.staged_auc(valid), patience)
+        if len(aucs) - best_round(aucs) >= patience:
             break
-    return EarlyStopped(replace(trees, rounds=best), aucs[: best + patience])
+    return EarlyStopped(replace(trees, rounds=best_round(aucs)), aucs)
 
 
-def best_round(aucs: Sequence[float | None], patience: int) -> int:
-    """The earliest round, from 1, with the highest AUC seen before patience runs out."""
-    best = 1
-    for round_no, auc in enumerate(aucs, 1):
-        if round_no - best > patience:
+def until_stop(aucs: Iterable[float | None], patience: int) -> list[float | None]:
+    """Take AUCs until ``patience`` in a row have not been above the best."""
+    seen = []
+    for auc in aucs:
+        seen.append(auc)
+        if len(seen) - best_round(seen) >= patience:
             break
-        if auc is not None and auc > aucs[best - 1]:
-            best = round_no
-    return best
+    return seen
+
+
+def best_round(aucs: Sequence[float | None]) -> int:
+    """The earliest round, from 1, with the highest AUC."""
+    return 1 + max(range(len(aucs)), key=lambda position: aucs[position] or 0.0)
 
 
 def top_features(trees: BoostedTrees, space: FeatureSpace, limit: int = TOP_FEATURES) -> DataFrame:

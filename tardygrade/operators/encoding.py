@@ -23,7 +23,7 @@ from tardygrade.functions.literals import literal
 from tardygrade.functions.numeric import as_number, column
 from tardygrade.operators.medians import fill_gaps, median_values
 from tardygrade.operators.ordered import number_rows
-from tardygrade.runtime import cached, run_together, small_table, stage
+from tardygrade.runtime import checkpoint, run_together, small_table, stage
 
 # The value under which missing text is encoded.
 MISSING_LEVEL = "nan"
@@ -104,11 +104,10 @@ class FeatureSpace:
             .agg(*[F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in sides])
         )
         prefix = F.concat("column_name", F.when(F.col("is_indicator"), "_").otherwise(""))
-        with cached(merged):
-            order = [prefix, "is_indicator", "feature_name"]
-            numbered = number_rows(merged, None, order, "feature_index", start=0)
-            indexed = numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
-            return cls.from_table(stage(indexed, "features"))
+        order = [prefix, "is_indicator", "feature_name"]
+        numbered = number_rows(checkpoint(merged), None, order, "feature_index", start=0)
+        indexed = numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
+        return cls.from_table(stage(indexed, "features"))
 
     @classmethod
     def from_table(cls, features: DataFrame) -> FeatureSpace:

@@ -19,7 +19,7 @@ from tardygrade.functions.literals import literal
 from tardygrade.functions.numeric import as_number
 from tardygrade.operators.ordered import scan_in_order
 from tardygrade.operators.sketches import column_quantiles
-from tardygrade.runtime import cached
+from tardygrade.runtime import checkpoint
 
 _SAMPLE_SHARE = 0.1
 _MARGINS = tuple(0.001 * 2**step for step in range(9))
@@ -48,19 +48,20 @@ def medians_within(rows: DataFrame, brackets: Mapping[str, Sequence[float]]) ->
     index, value = F.col("index"), F.col("value")
     bounds = literal(list(brackets.values()), "array<array<double>>")[index]
     collapsed = F.when(value < bounds[0], -math.inf).when(value > bounds[1], math.inf)
-    counts = (
+    counts = checkpoint(
         rows.select(F.posexplode(F.array(*map(as_number, names))).alias("index", "value"))
         .dropna()
         .groupBy(index, collapsed.otherwise(value).alias("value"))
         .count()
     )
-    with cached(counts):
-        sizes = dict(counts.groupBy(index).sum("count").collect())
-        size = literal([sizes.get(n) for n in range(len(names))], "array<bigint>")[index]
-        ranked = scan_in_order(counts, "index", [value], totals={"below": F.col("count")})
-        above = size - F.col("below") - F.col("count")
-        middle = ranked.where(F.greatest("below", above) * 2 <= size)
-        pairs = middle.groupBy(index).agg(F.min(value), F.max(value)).collect()
+
+    sizes = dict(counts.groupBy(index).sum("count").collect())
+    size = literal([sizes.get(n) for n in range(len(names))], "array<bigint>")[index]
+    ranked = scan_in_order(counts, "index", [value], totals={"below": F.col("count")})
+    above = size - F.col("below") - F.col("count")
+    # At most half of the values lie on either side of a middle value.
+    middle = ranked.where(F.greatest("below", above) * 2 <= size)
+    pairs = middle.groupBy(index).agg(F.min(value), F.max(value)).collect()
 
     medians = dict.fromkeys(names, Median(0, None))
     for n, low, high in pairs:

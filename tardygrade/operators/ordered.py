@@ -47,8 +47,9 @@ def with_bucket(rows: DataFrame, name: str, value: Column, bounds: Sequence[Any]
     The binary search is spelled out as one projection per halving, which keeps it in generated
     code. Unlike MLlib's ``Bucketizer`` it takes values of any ordered type, structs included.
     """
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    bounds_type = ArrayType(rows.schema["_sought"].dataType)
+    # With exactly the type of the bounds, the value is not converted again at every comparison.
+    bounds_type = ArrayType(rows.select(value).schema[0].dataType).toNullable()
+    rows = rows.withColumns({"_sought": value.cast(bounds_type.elementType), name: F.lit(0)})
     sought, found = F.col("_sought"), F.col(name)
     for power in reversed(range(max(1, len(bounds).bit_length()))):
         middles = literal(bounds[2**power - 1 :: 2 ** (power + 1)], bounds_type)

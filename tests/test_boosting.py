@@ -16,6 +16,7 @@ from tardygrade.models.boosting import (
     fit_early_stopping,
     lay_out,
     top_features,
+    until_stop,
 )
 from tardygrade.models.store import ScoringModel
 from tardygrade.models.validation import CrossValidation, backtest, draw_settings, tune
@@ -70,7 +71,7 @@ def test_cutting_an_ensemble_back_equals_a_shorter_fit(matrix, long_fit):
 
 
 def test_staged_measures_match_the_model_after_each_round(matrix, long_fit):
-    aucs, losses = long_fit.staged_auc(matrix), long_fit.staged_log_loss(matrix)
+    aucs, losses = list(long_fit.staged_auc(matrix, block=32)), long_fit.staged_log_loss(matrix)
     assert len(aucs) == len(losses) == 35
     labels = labels_of(matrix)
     for rounds in (1, 2, 32, 33, 35):
@@ -90,7 +91,9 @@ def test_staged_measures_match_the_model_after_each_round(matrix, long_fit):
     ],
 )
 def test_the_best_round_is_the_earliest_before_patience_runs_out(aucs, patience, best):
-    assert best_round(aucs, patience) == best
+    seen = until_stop(aucs, patience)
+    assert best_round(seen) == best
+    assert seen == aucs[: best + patience]
 
 
 def test_early_stopping_does_not_fit_up_to_a_distant_limit(matrix):
