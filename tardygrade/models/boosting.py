@@ -162,7 +162,7 @@ def lay_out(matrix: DataFrame) -> DataFrame:
     """Checkpoint a matrix in even partitions, ready for the many passes of boosting.
 
     Each pass waits for its slowest task, hence the even sizes. Rows are placed and sorted by
-    their ids, so a seed gives the same trees however the input was stored.
+    their ids, so on a given cluster a seed gives the same trees however the input was stored.
 
     Raises:
         InputError: If there are no rows.
