@@ -97,16 +97,14 @@ class Delivery:
 
     def _column_types(self) -> dict[str, str]:
         """One type per header name, so that past and new charges agree on a shared column."""
-        inferred: dict[str, list[str]] = {}
+        types = {h: R.declared_type(h) for names in self.header_names.values() for h in names}
+        undeclared = [header for header, kind in types.items() if kind is None]
         described = R.infer_types(R.good_records(self.records), self.headers)
-        for row in described.where(F.col("n_values") > 0).collect():
-            inferred.setdefault(row.column_name, []).append(row.inferred_type)
-        return {
-            header: R.declared_type(header)
-            or max(inferred.get(header, ["double"]), key=_WIDENING.index)
-            for names in self.header_names.values()
-            for header in names
-        }
+        found = described.where(F.col(R.COLUMN_NAME).isin(undeclared)).collect()
+        for header in undeclared:
+            kinds = [r.inferred_type for r in found if r.column_name == header and r.n_values]
+            types[header] = max(kinds, key=_WIDENING.index, default="double")
+        return types
 
 
 def load_delivery(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

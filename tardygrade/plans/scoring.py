@@ -76,9 +76,11 @@ def score_cross_validated(
         reports = {"fold_auc": validation.fold_report(), "feature_importance": importance}
         write_tables(spark, output, reports)
 
-    refit = partial(BoostedTrees.fit, folded, replace(settings, rounds=refit_rounds))
-    _, trees = run_together(spark, [validate, refit])
-    scores = _score(trees, matrices.scoring)
+    def refit_and_score() -> DataFrame:
+        trees = BoostedTrees.fit(folded, replace(settings, rounds=refit_rounds))
+        return _score(trees, matrices.scoring)
+
+    _, scores = run_together(spark, [validate, refit_and_score])
     write_score_file(scores, output, score_parts)
     return scores.select(*SCORE_COLUMNS)
 
