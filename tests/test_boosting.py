@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
@@ -172,6 +173,12 @@ def test_a_stored_model_scores_as_before(spark, featured, matrix, encoding, long
         ScoringModel.load(spark, folder)
 
 
+def test_equal_features_give_equal_probabilities(matrix, long_fit):
+    copies = matrix.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).repartition(4)
+    scores = long_fit.score(copies).select(S.ROW_ID, S.PROBABILITY)
+    assert scores.distinct().count() == matrix.count()
+
+
 def test_a_single_class_gives_probabilities_but_no_auc(matrix):
     on_time = matrix.where("inadimplente = 0")
     fit = fit_early_stopping(on_time, on_time, SHALLOW, patience=2)

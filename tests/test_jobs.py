@@ -109,3 +109,22 @@ def test_a_delivery_with_faults_is_scored_and_the_faults_are_reported(spark, awk
     assert verdicts.columns_ok and verdicts.range_ok
     assert verdicts.n_rows > verdicts.expected_rows and not verdicts.rows_ok
     assert verdicts.missing_cells > 0 and not verdicts.nulls_ok
+
+
+def test_a_delivered_score_file_can_be_checked_on_its_own(spark, small_folder, tmp_path, capsys):
+    raw, output = write_raw_files(small_folder, tmp_path / "raw"), tmp_path / "out"
+    assert main(["score-delivery", raw, str(output), "--rounds", "1", "--score-parts", "1"]) == 0
+    [part] = output.glob("scores.csv/part-*")
+    n_records = len(part.read_text().splitlines()) - 1
+    assert f"|{n_records} " in capsys.readouterr().out
+    assert main(["validate", str(part), f"{raw}/teste_*.csv"]) == 0
+    assert f"|{n_records} " in capsys.readouterr().out
+
+
+def test_tuning_and_backtesting_report_their_results(spark, awkward_folder, tmp_path, capsys):
+    assert main(["tune", awkward_folder, "--rounds", "1", "--trials", "2"]) == 0
+    assert capsys.readouterr().out.count('"learning_rate"') == 2
+    output = str(tmp_path)
+    assert main(["backtest", awkward_folder, output, "--rounds", "1"]) == 0
+    summary = read_table(spark, output, "evaluation_summary").first()
+    assert summary.n_rows == read_table(spark, output, "backtest").count() > 0

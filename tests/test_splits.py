@@ -16,8 +16,11 @@ def dealt(spark, small_folder):
     return sorted(stratified_folds(spark, small_folder).collect())
 
 
-def test_each_label_is_spread_evenly(spark, small_folder, dealt):
-    labels = labelled_past(spark, small_folder).select(S.ROW_ID, S.LABEL)
+@pytest.mark.parametrize("tables", ["small_folder", "awkward_folder"])
+def test_each_label_is_spread_evenly(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    dealt = sorted(stratified_folds(spark, folder).collect())
+    labels = labelled_past(spark, folder).select(S.ROW_ID, S.LABEL)
     assert [row[:2] for row in dealt] == sorted(labels.collect())
     for label in (0, 1):
         sizes = Counter(row.fold for row in dealt if row.inadimplente == label)
