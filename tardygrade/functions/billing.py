@@ -26,16 +26,18 @@ PUBLIC_PROVIDERS = (
 POLICIES = {"aggressive": 0.3, "standard": 0.5, "conservative": 0.8}
 STANDARD_THRESHOLD = POLICIES["standard"]
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``. Between timestamps, an unfinished day is left out."""
     start, end = column(start), column(end)
-    elapsed = F.timestamp_diff("MICROSECOND", start, end)
+    # Clock times are subtracted as they stand, so the session's time zone cannot move one.
+    interval = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    elapsed = interval.cast("interval second").cast("decimal(20, 6)")
     # The types are known at planning time, so only one branch is left in the plan.
     both_dates = F.concat(F.typeof(start), F.typeof(end)) == "datedate"
-    whole_days = F.floor(elapsed / _MICROSECONDS_PER_DAY).cast("int")
+    whole_days = F.floor(elapsed / _SECONDS_PER_DAY).cast("int")
     return F.when(both_dates, F.datediff(end, start)).otherwise(whole_days)
 
 

@@ -27,10 +27,19 @@ _SHAPES = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """A one-character separator, and whether fields may stand in double quotes."""
+    """A one-character separator, and whether fields may stand in double quotes.
+
+    Attributes:
+        lenient: Whether a record with broken quoting is split at every separator.
+        date_format: The datetime pattern of dates, if they are not plain ``yyyy-MM-dd``.
+        also_missing: Tokens for a missing value besides ``MISSING_TOKENS``.
+    """
 
     separator: str
     quoting: bool
+    lenient: bool = False
+    date_format: str | None = None
+    also_missing: tuple[str, ...] = ()
 
     def split(self, line: Column) -> Column:
         """Return the unquoted fields of a line, or null if its quoting is broken."""
@@ -51,7 +60,25 @@ class Dialect:
 
     def values(self, record: Column) -> Column:
         """Like ``split``, with null for every field that stands for a missing value."""
-        return F.transform(self.split(record), lambda f: F.when(~f.isin(*MISSING_TOKENS), f))
+        fields = self.names(record) if self.lenient else self.split(record)
+        missing = (*MISSING_TOKENS, *self.also_missing)
+        return F.transform(fields, lambda field: F.when(~field.isin(*missing), field))
+
+    def date(self, field: Column) -> Column:
+        """Read a date; null if it is none. With a time of day it is a timestamp without zone."""
+        if self.date_format is None:
+            return parse(field, "date")
+        # Read as UTC, so that the session's daylight saving neither moves nor refuses an hour.
+        instant = F.try_to_timestamp(F.concat(field, F.lit("|Z")), F.lit(f"{self.date_format}|X"))
+        since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+        moment = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+        has_hours = re.search("[HhKk]", re.sub("'[^']*'", "", self.date_format))
+        return moment if has_hours else moment.cast("date")
+
+    def typed(self, field: Column, data_type: str) -> Column:
+        """Convert a field that is known to be of ``data_type``."""
+        is_formatted = data_type == "date" and self.date_format
+        return self.date(field) if is_formatted else field.try_cast(data_type)
 
     def _split_everywhere(self, line: Column) -> Column:
         return F.split(line, re.escape(self.separator), -1)

@@ -6,29 +6,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
-from tardygrade.operators.charges import null_non_finite
+from tardygrade.functions.delimited import Dialect, field_named
+from tardygrade.operators.charges import null_non_finite, with_label
+from tardygrade.rules import Rules
 from tardygrade.runtime import run_together, stage
 from tardygrade.sources import lines as L
 from tardygrade.sources import records as R
-from tardygrade.sources.tables import write_tables
+from tardygrade.sources.tables import read_table, write_tables
 
-MAX_COLUMNS = 10_000
+# The distinct header names become a schema, which has to fit into one process. Files without
+# headers would make a name of every value in their first lines.
+MAX_COLUMNS_SETTING = "spark.tardygrade.maxColumns"
+DEFAULT_MAX_COLUMNS = 10_000
 
-_WIDENING = ("bigint", "double", "string")
+_NULL_CELLS = "n_null_cells"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The checked records of a set of raw files, parsed once and staged."""
+    """The checked records of a set of raw files, parsed once and staged.
+
+    ``records`` has one text column for each header name, and ``slots`` says which.
+    """
 
     headers: DataFrame
     records: DataFrame
     header_names: dict[str, list[str]]
+    slots: dict[str, str]
+    dialect: Dialect
 
     @classmethod
     def parse(
@@ -36,27 +46,30 @@ class Delivery:
         lines: DataFrame,
         datasets: Sequence[str] = tuple(R.DATASET_TABLES),
         strict: bool = False,
+        dialect: Dialect = R.INPUT_DIALECT,
     ) -> Delivery:
         """Check every record of ``lines``, which must hold a file for each of ``datasets``.
 
         Raises:
-            InputError: If a dataset has no file or, when ``strict``, if any record is bad.
+            InputError: If a dataset has no file, if the headers name more columns than
+                ``MAX_COLUMNS_SETTING`` allows or, when ``strict``, if any record is bad.
         """
-        headers = L.staged_headers(lines, R.INPUT_DIALECT)
-        named = headers.select(R.DATASET, F.explode(L.NAMES)).distinct().take(MAX_COLUMNS + 1)
-        if len(named) > MAX_COLUMNS:
-            raise InputError(f"The files name over {MAX_COLUMNS} columns; do they lack headers?")
-        header_names = {each: sorted(n for d, n in named if d == each) for each in datasets}
-        for dataset, names in header_names.items():
-            if not names:
-                raise InputError(f"Missing input {dataset}: it has no file with a header")
-
-        checked = R.check_records(lines, headers)
-        text_if_bad = F.when(F.isnotnull(R.REASON), F.col(L.TEXT))
-        records = stage(checked.withColumn(L.TEXT, text_if_bad), "records")
+        headers = L.staged_headers(lines, dialect)
+        header_names = _header_names(headers, datasets)
+        every_name = sorted(set().union(*header_names.values()))
+        slots = {header: f"field_{number}" for number, header in enumerate(every_name)}
+
+        checked = R.check_records(lines, headers, dialect=dialect).withColumns(
+            {
+                L.TEXT: F.when(F.isnotnull(R.REASON), F.col(L.TEXT)),
+                _NULL_CELLS: F.size(L.NAMES) - F.size(F.array_compact(L.FIELDS)),
+                **{slot: field_named(L.NAMES, L.FIELDS, header) for header, slot in slots.items()},
+            }
+        )
+        records = stage(checked.drop(L.NAMES, L.FIELDS), "records")
         if strict:
             _stop_on_bad_record(records)
-        return cls(headers, records, header_names)
+        return cls(headers, records, header_names, slots, dialect)
 
     def tables(self) -> dict[str, DataFrame]:
         """The good records as one typed table per dataset, with ``row_id`` in file order.
@@ -68,12 +81,17 @@ class Delivery:
             [partial(R.with_row_ids, R.good_records(self.records)), self._column_types],
         )
         names = R.column_names(types)
+
+        def typed(header: str, kind: str) -> Column:
+            field = F.col(self.slots[header]) if header in self.slots else F.lit(None)
+            return self.dialect.typed(field, kind).alias(names[header])
+
         tables = {}
         for dataset, found in self.header_names.items():
             table = R.DATASET_TABLES[dataset]
             wanted = {name.upper(): kind for name, kind in S.DECLARED_TYPES[table].items()}
             wanted |= {header: types[header] for header in found}
-            columns = [R.typed_field(h, kind).alias(names[h]) for h, kind in wanted.items()]
+            columns = [typed(header, kind) for header, kind in wanted.items()]
             tables[table] = numbered.where(F.col(R.DATASET) == dataset).select(S.ROW_ID, *columns)
         return tables
 
@@ -86,33 +104,60 @@ class Delivery:
     def file_report(self) -> DataFrame:
         """Per file: its number of columns, of loaded and rejected records, and of null cells."""
         is_good = F.isnull(R.REASON)
-        null_cells = F.size(L.NAMES) - F.size(F.array_compact(L.FIELDS))
         counts = self.records.groupBy(L.FILE).agg(
             F.count_if(is_good).alias("n_loaded"),
             F.count(R.REASON).alias("n_rejected"),
-            F.sum(F.when(is_good, null_cells)).alias("n_null_cells"),
+            F.sum(F.when(is_good, F.col(_NULL_CELLS))).alias(_NULL_CELLS),
         )
         files = self.headers.select(L.FILE, R.DATASET, F.size(L.NAMES).alias("n_columns"))
         return files.join(counts, L.FILE, "left").fillna(0)
 
     def _column_types(self) -> dict[str, str]:
         """One type per header name, so that past and new charges agree on a shared column."""
-        types = {h: R.declared_type(h) for names in self.header_names.values() for h in names}
-        undeclared = [header for header, kind in types.items() if kind is None]
-        described = R.infer_types(R.good_records(self.records), self.headers)
-        found = described.where(F.col(R.COLUMN_NAME).isin(undeclared)).collect()
-        for header in undeclared:
-            kinds = [r.inferred_type for r in found if r.column_name == header and r.n_values]
-            types[header] = max(kinds, key=_WIDENING.index, default="double")
+        types = {header: R.declared_type(header) for header in self.slots}
+        if undeclared := [header for header, kind in types.items() if kind is None]:
+            narrowest = [R.narrowest_type(F.col(self.slots[header])) for header in undeclared]
+            types |= zip(undeclared, R.good_records(self.records).agg(*narrowest).first())
         return types
 
 
-def load_delivery(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Write or replace the four typed tables and ``rejected_records``; return the file report."""
-    delivery = Delivery.parse(lines, strict=strict)
-    rejected = {"rejected_records": R.bad_records(delivery.records)}
-    write_tables(lines.sparkSession, output, delivery.tables() | rejected)
-    return delivery.file_report()
+def load_delivery(
+    lines: DataFrame, output: str, strict: bool = False, rules: Rules = Rules()
+) -> DataFrame:
+    """Write or replace the four typed tables, ``rejected_records`` and ``file_report``.
+
+    Returns the file report.
+    """
+    delivery = Delivery.parse(lines, strict=strict, dialect=rules.dialect)
+    reports = {
+        "rejected_records": R.bad_records(delivery.records),
+        "file_report": delivery.file_report(),
+    }
+    write_tables(lines.sparkSession, output, delivery.tables() | reports)
+    return read_table(lines.sparkSession, output, "file_report")
+
+
+def label_charge_files(
+    spark: SparkSession, folder: str, rules: Rules = Rules(), strict: bool = True
+) -> DataFrame:
+    """Load the raw files of past charges in ``folder``, with each charge's days late and label."""
+    lines = R.read_input_lines(spark, folder, ["dev"])
+    tables = Delivery.parse(lines, ["dev"], strict, rules.dialect).tables()
+    return with_label(null_non_finite(tables[S.PAST_CHARGES]), rules.days_to_default)
+
+
+def _header_names(headers: DataFrame, datasets: Sequence[str]) -> dict[str, list[str]]:
+    most = int(headers.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
+    named = headers.select(R.DATASET, F.explode(L.NAMES)).distinct().take(most + 1)
+    if len(named) > most:
+        raise InputError(
+            f"The files name over {most} columns. If they have headers, raise {MAX_COLUMNS_SETTING}"
+        )
+    header_names = {each: sorted(n for d, n in named if d == each) for each in datasets}
+    for dataset, names in header_names.items():
+        if not names:
+            raise InputError(f"Missing input {dataset}: it has no file with a header")
+    return header_names
 
 
 def _stop_on_bad_record(records: DataFrame) -> None:

@@ -14,7 +14,7 @@ from tardygrade.sources.score_files import SCORE_HEADER, SUBMISSION, read_score_
 from tardygrade.sources.tables import exists
 
 UNQUOTED = Dialect(",", quoting=False)
-QUOTED = Dialect(",", quoting=True)
+QUOTED = Dialect(",", quoting=True, lenient=True)
 
 
 def check_submissions(
@@ -22,9 +22,9 @@ def check_submissions(
 ) -> DataFrame:
     """Run the four checks on each submission, over all its files.
 
-    ``columns_ok``: every header is the required one. ``rows_ok``: there are ``expected_rows``
-    records. ``range_ok``: there is a probability, and each is a number from 0 to 1. ``nulls_ok``:
-    no cell under a header name is missing.
+    ``columns_ok``: every file begins with the required header. ``rows_ok``: there are
+    ``expected_rows`` records. ``range_ok``: there is a probability, and each is a number from 0
+    to 1. ``nulls_ok``: no cell under a header name is missing.
     """
     records = L.with_computed_once(
         _records(lines, dialect), "number", parse(_field(S.PROBABILITY), "double")
@@ -40,8 +40,11 @@ def check_submissions(
         F.count_if(number.between(0, 1)).alias("n_in_range"),
     )
     header_ok = dialect.names(F.col(L.TEXT)) == F.lit(list(SCORE_HEADER))
-    layouts = lines.groupBy(SUBMISSION).agg(
-        F.bool_and((F.col(L.LINE_NO) != 1) | header_ok).alias("columns_ok")
+    layouts = (
+        lines.groupBy(SUBMISSION, L.FILE)
+        .agg(F.bool_or((F.col(L.LINE_NO) == 1) & header_ok).alias("header_ok"))
+        .groupBy(SUBMISSION)
+        .agg(F.bool_and("header_ok").alias("columns_ok"))
     )
     present = F.col("n_present")
     return (
@@ -65,14 +68,15 @@ def check_submissions(
 def validate_score_file(spark: SparkSession, score_path: str, charges_path: str) -> DataFrame:
     """Check one score file against the CSV file, or files, of the charges that it scores.
 
+    Fields may be quoted as ``write_score_file`` quotes them. A record with broken quoting is split
+    at every comma, so its cells are still checked.
+
     Raises:
-        InputError: If either path is missing, or the score file has not even a header.
+        InputError: If either path is missing.
     """
     if not exists(spark, charges_path):
         raise InputError(f"Missing charges to score: nothing at {charges_path}")
     scores = read_score_lines(spark, score_path)
-    if scores.isEmpty():
-        raise InputError(f"The score file {score_path} is empty")
     charges = L.number_lines(L.locate_lines(spark.read.text(charges_path)))
     return check_submissions(scores, charges.where(L.is_record()).count(), QUOTED)
 

@@ -120,8 +120,9 @@ SELECT submission, count(cells) AS n_rows, (SELECT count(*) FROM new_charges) AS
     coalesce(sum(len(names) - list_count(cells[1:len(names)])), 0)::BIGINT AS missing_cells,
     min(probability) AS min_probability, max(probability) AS max_probability,
     submission NOT IN (
-        SELECT submission FROM headers
-        WHERE line_text <> 'ID_CLIENTE,SAFRA_REF,PROBABILIDADE_INADIMPLENCIA') AS columns_ok,
+        SELECT submission FROM score_lines GROUP BY submission, file_name HAVING NOT bool_or(
+            line_no = 1 AND line_text = 'ID_CLIENTE,SAFRA_REF,PROBABILIDADE_INADIMPLENCIA')
+    ) AS columns_ok,
     count(cells) = (SELECT count(*) FROM new_charges) AS rows_ok,
     count(given) > 0 AND count(given) = count(*) FILTER (probability BETWEEN 0 AND 1) AS range_ok,
     missing_cells = 0 AS nulls_ok

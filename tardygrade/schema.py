@@ -93,3 +93,14 @@ DECLARED_TYPES = {
     PAST_CHARGES: CHARGE_TYPES,
     NEW_CHARGES: {name: kind for name, kind in CHARGE_TYPES.items() if name != PAID},
 }
+
+# Names that the jobs give to columns of their own. An input column of such a name gets a number.
+RESERVED = frozenset(
+    {
+        *(ORIGIN, MASTER_ROW, PROFILE_ROW, FEATURES, FOLD, PROBABILITY),
+        *(BILLING_TERM, TENURE, DUE_MONTH, DUE_WEEKDAY),
+        *(EMAIL_CLASS, INCOME_PER_EMPLOYEE, AMOUNT_TO_INCOME),
+        *(PREVIOUS_AMOUNT, PREVIOUS_RATE, PREVIOUS_DAYS_LATE, PREVIOUS_LABEL),
+        *(MEAN_AMOUNT, MEAN_RATE, AMOUNT_TREND, PRIOR_CHARGES, PRIOR_DEFAULTS, DEFAULT_RATE),
+    }
+)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -15,10 +15,11 @@ from tardygrade import schema as S
 from tardygrade.errors import InputError
 from tardygrade.functions.delimited import Dialect, field_named, parse
 from tardygrade.operators.ordered import number_rows
+from tardygrade.rules import Rules
 from tardygrade.sources import lines as L
 from tardygrade.sources.tables import exists
 
-INPUT_DIALECT = Dialect(";", quoting=True)
+INPUT_DIALECT = Rules().dialect
 
 DATASET = "dataset"
 REASON = "reason"
@@ -43,12 +44,12 @@ EXPORT_NAMES = {
 
 _DATE_PREFIX = "DATA_"
 _DECLARED = {name: kind for types in S.DECLARED_TYPES.values() for name, kind in types.items()}
-_RESERVED = {S.ORIGIN, *S.JOINED_KEY, S.FEATURES, S.FOLD, S.PROBABILITY, *_DECLARED}
+_RESERVED = {S.ROW_ID, S.REVISION_ID, S.REVISED_AT, *S.RESERVED, *_DECLARED}
 
 
 def file_pattern(folder: str, dataset: str) -> str:
-    """Match ``<name>.csv`` and ``<name>_*.csv``, for the dataset's own and its export name."""
-    return f"{folder}/{{{dataset},{EXPORT_NAMES[dataset]}}}{{.csv,_*.csv}}"
+    """Match ``<name>.csv``, ``<name>_*.csv`` and ``<name>/*``, for a dataset's two names."""
+    return f"{folder}/{{{dataset},{EXPORT_NAMES[dataset]}}}{{.csv,_*.csv,/*}}"
 
 
 def scan_datasets(
@@ -83,7 +84,10 @@ def charge_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_records(
-    lines: DataFrame, headers: DataFrame, numbers: Sequence[str] = S.INPUT_NUMBERS
+    lines: DataFrame,
+    headers: DataFrame,
+    numbers: Sequence[str] = S.INPUT_NUMBERS,
+    dialect: Dialect = INPUT_DIALECT,
 ) -> DataFrame:
     """Split the records, and say in ``reason`` why one cannot be loaded; null if it can.
 
@@ -94,14 +98,14 @@ def check_records(
     def if_mistyped(name: Column, field: Column) -> Column:
         is_unreadable = (
             F.when(name == S.CUSTOMER.upper(), F.isnull(parse(field, "bigint")))
-            .when(name.startswith(_DATE_PREFIX), F.isnull(parse(field, "date")))
+            .when(name.startswith(_DATE_PREFIX), F.isnull(dialect.date(field)))
             .when(name.isin([n.upper() for n in numbers]), F.isnull(parse(field, "double")))
         )
         return F.when(field.isNotNull() & is_unreadable, name)
 
     has_surplus = F.size(L.FIELDS) > F.size(L.NAMES)
     mistyped = F.get(F.array_compact(F.zip_with(L.NAMES, L.FIELDS, if_mistyped)), 0)
-    records = L.split_records(lines, headers, INPUT_DIALECT)
+    records = L.split_records(lines, headers, dialect)
     return L.with_computed_once(records, COLUMN_NAME, F.when(~has_surplus, mistyped)).withColumn(
         REASON,
         F.when(F.isnull(L.FIELDS), "broken_quoting")
@@ -127,23 +131,27 @@ def with_row_ids(records: DataFrame) -> DataFrame:
     return number_rows(records, DATASET, [L.FILE, L.LINE_NO], S.ROW_ID)
 
 
-def typed_field(header: str, data_type: str) -> Column:
-    """A record's value under a header name, or null if its file has no such column."""
-    return field_named(L.NAMES, L.FIELDS, header).try_cast(data_type)
-
-
-def typed_charges(checked: DataFrame) -> DataFrame:
+def typed_charges(checked: DataFrame, dialect: Dialect = INPUT_DIALECT) -> DataFrame:
     """The declared charge columns of the good records, with the place that each came from."""
-    columns = [typed_field(name.upper(), kind).alias(name) for name, kind in S.CHARGE_TYPES.items()]
+    columns = [
+        dialect.typed(field_named(L.NAMES, L.FIELDS, name.upper()), kind).alias(name)
+        for name, kind in S.CHARGE_TYPES.items()
+    ]
     return good_records(checked).select(L.FILE, L.LINE_NO, DATASET, *columns)
 
 
-def infer_types(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Describe each column of each dataset from all its values in the well-formed records.
+def narrowest_type(field: Column) -> Column:
+    """Aggregate fields to the narrowest of bigint, double and string; double without values."""
+    n_values = F.count(field)
+    return (
+        F.when((n_values > 0) & (F.count(parse(field, "bigint")) == n_values), "bigint")
+        .when(F.count(parse(field, "double")) == n_values, "double")
+        .otherwise("string")
+    )
 
-    ``inferred_type`` is the narrowest of bigint, double and string that holds every value, and
-    double for a column without values.
-    """
+
+def infer_types(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Describe each column of each dataset from all its values in the well-formed records."""
     cells = records.where(F.size(L.FIELDS) <= F.size(L.NAMES)).select(
         DATASET, F.inline(F.arrays_zip(L.NAMES, L.FIELDS)).alias(COLUMN_NAME, "value")
     )
@@ -151,20 +159,14 @@ def infer_types(records: DataFrame, headers: DataFrame) -> DataFrame:
         DATASET, F.explode(F.array_distinct(L.NAMES)).alias(COLUMN_NAME), F.col(L.FILE)
     )
     value = F.col("value")
-    n_values, n_numbers = F.count(value), F.count(parse(value, "double"))
-    inferred = (
-        F.when((n_values > 0) & (F.count(parse(value, "bigint")) == n_values), "bigint")
-        .when(n_numbers == n_values, "double")
-        .otherwise("string")
-    )
     return (
         cells.unionByName(mentions, allowMissingColumns=True)
         .groupBy(DATASET, COLUMN_NAME)
         .agg(
-            inferred.alias("inferred_type"),
+            narrowest_type(value).alias("inferred_type"),
             F.count(L.FILE).alias("n_files"),
-            n_values.alias("n_values"),
-            n_numbers.alias("n_numbers"),
+            F.count(value).alias("n_values"),
+            F.count(parse(value, "double")).alias("n_numbers"),
             F.max(F.length(value)).alias("max_length"),
         )
     )
@@ -187,7 +189,12 @@ def column_names(headers: Iterable[str]) -> Mapping[str, str]:
     taken = set(_RESERVED)
     for header in sorted(set(headers) - set(names)):
         stem = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
-        candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-        names[header] = next(name for name in candidates if name not in taken)
+        names[header] = unused_name(stem, taken)
         taken.add(names[header])
     return names
+
+
+def unused_name(stem: str, taken: Container[str]) -> str:
+    """``stem`` or, if that is taken, the first of ``stem_2``, ``stem_3`` and so on that is not."""
+    candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
+    return next(name for name in candidates if name not in taken)

@@ -5,15 +5,21 @@ The file contents here are made up, and some are corrupted on purpose.
 
 import csv
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
-from tardygrade.plans.ingest import Delivery, load_delivery
+from tardygrade.plans.ingest import (
+    MAX_COLUMNS_SETTING,
+    Delivery,
+    label_charge_files,
+    load_delivery,
+)
 from tardygrade.plans.portfolio import Portfolio
 from tardygrade.plans.score_checks import validate_score_file
+from tardygrade.rules import Rules
 from tardygrade.sources.records import column_names, read_input_lines
 from tardygrade.sources.score_files import SCORE_HEADER, read_score_file, write_score_file
 from tardygrade.sources.tables import read_table
@@ -51,6 +57,7 @@ def test_a_folder_is_loaded_by_column_name_and_a_rerun_replaces_it(spark, inbox,
         "dev_10.csv": (2, 2, 0, 0),
         "base_pagamentos_teste.csv": (7, 2, 0, 10),
     }
+    assert read_table(spark, output, "file_report").count() == 5
     past = read_table(spark, output, S.PAST_CHARGES)
     assert sorted(past.select(S.ROW_ID, S.CUSTOMER, S.DUE, S.AMOUNT, "canal").collect()) == [
         (1, 1, None, None, None),
@@ -158,5 +165,41 @@ def test_a_score_file_on_disk_gets_all_four_verdicts(spark, scores, inbox, tmp_p
     assert verdicts[1:] == (1, 2, 1, 1.01, 1.01, False, False, False, False)
 
     bad.write_text("")
-    with pytest.raises(InputError, match="empty"):
-        validate_score_file(spark, str(bad), charges)
+    verdicts = validate_score_file(spark, str(bad), charges).first()
+    assert verdicts[1:] == (0, 2, 0, None, None, False, False, False, True)
+
+
+def test_broken_quoting_hides_no_cell_of_a_score_file(spark, inbox, tmp_path):
+    records = [",".join(SCORE_HEADER), "1,2025-01,0.5", '2,"2025-01,7.5', '3,"2025-01,']
+    (tmp_path / "scores.csv").write_text("\n".join(records))
+    charges = str(inbox / "base_pagamentos_teste.csv")
+    verdicts = validate_score_file(spark, str(tmp_path / "scores.csv"), charges).first()
+    assert verdicts[1:] == (3, 2, 1, 0.5, 7.5, True, False, False, False)
+
+
+def test_the_limit_on_columns_is_a_setting(spark, inbox):
+    lines = read_input_lines(spark, str(inbox), ["dev"])
+    with settings(spark, {MAX_COLUMNS_SETTING: 7}), pytest.raises(InputError, match="maxColumns"):
+        Delivery.parse(lines, ["dev"])
+    with settings(spark, {MAX_COLUMNS_SETTING: 8}):
+        assert len(Delivery.parse(lines, ["dev"]).slots) == 8
+
+
+def test_times_of_day_and_further_missing_tokens(spark, tmp_path):
+    # Clocks in Berlin skip from 02:00 to 03:00 on 31 March 2024.
+    (tmp_path / "dev.csv").write_text(
+        "DATA_VENCIMENTO;DATA_PAGAMENTO;TAXA\n"
+        "31/03/2024 02:30;05/04/2024 02:30;1\n"
+        "01/01/2024 01:00;06/01/2024 00:00;#N/A\n"
+        "01/01/2024 01:00;01/01/2024 00:00;NA\n"
+        "01/01/2024 01:00;#N/A;2\n"
+        "31/02/2024 01:00;;3\n"
+    )
+    rules = Rules(date_format="dd/MM/yyyy HH:mm", missing_tokens=["#N/A"])
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        labelled = label_charge_files(spark, str(tmp_path), rules, strict=False)
+        rows = labelled.orderBy(S.ROW_ID).select(S.RATE, S.DAYS_LATE, S.LABEL, S.DUE).collect()
+    assert [row[:3] for row in rows] == [(1, 5, 1), (None, 4, 0), (None, -1, 0), (2, None, 0)]
+    assert rows[0][3] == datetime(2024, 3, 31, 2, 30)
+    with pytest.raises(InputError, match="dev.csv:2: wrong_type in DATA_VENCIMENTO"):
+        label_charge_files(spark, str(tmp_path))
