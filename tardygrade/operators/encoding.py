@@ -1,12 +1,13 @@
 """From feature tables to numeric vectors: one-hot indicators, alignment and stored medians.
 
 The list of features is a table, not a Python list, so a text column may have any number of values
-and none is dropped. Rows find their indicators in a constant list while that is short, and by a
-join with the table beyond that.
+and none is dropped. A column with few values finds its indicators in a constant list, and one with
+many by a join with the table.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -74,7 +75,7 @@ def list_features(rows: DataFrame, numbers: Sequence[str] | None = None) -> Data
 
 
 class Block(NamedTuple):
-    """The consecutive features that one column gives. ``names`` may hold only the first few."""
+    """The consecutive features that one column gives. ``names`` is empty if they are many."""
 
     column_name: str
     is_indicator: bool
@@ -112,11 +113,14 @@ class FeatureSpace:
     @classmethod
     def from_table(cls, features: DataFrame) -> FeatureSpace:
         """Rebuild a space from its ``features`` table."""
-        inlined = F.when(F.col("feature_index") < _MAX_INLINED_NAMES, F.col("feature_name"))
-        per_column = features.groupBy("column_name", "is_indicator").agg(
-            F.min("feature_index"), F.count("*"), F.sort_array(F.collect_list(inlined))
-        )
-        blocks = [Block(*row) for row in per_column.collect()]
+        keys = ["column_name", "is_indicator"]
+        per_column = features.groupBy(keys).agg(F.min("feature_index"), F.count("*")).collect()
+        wide = [name for name, _, _, width in per_column if width > _MAX_INLINED_NAMES]
+        few = features.where(~(F.col("is_indicator") & F.col("column_name").isin(wide)))
+        names = defaultdict(list)
+        for name, is_indicator, feature in sorted(few.select(*keys, "feature_name").collect()):
+            names[name, is_indicator].append(feature)
+        blocks = [Block(*row, names[row[:2]]) for row in per_column]
         return cls(features, tuple(sorted(blocks, key=lambda block: block.first_index)))
 
     @property

@@ -1,7 +1,8 @@
 """Exact quality measures of a risk score.
 
 Functions here take *scored* rows, as ``scored_rows`` returns them: a 0/1 label and a finite
-``score``. A row is flagged at a threshold when its score is at least that threshold.
+``score``. Their ``score_counts`` may stand in for them. A row is flagged at a threshold when its
+score is at least that threshold.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tardygrade import schema as S
 from tardygrade.functions.billing import POLICIES, STANDARD_THRESHOLD
 from tardygrade.functions.numeric import column, finite, share, total
 from tardygrade.operators.ordered import SLICE, Slices
-from tardygrade.runtime import checkpoint, small_table
+from tardygrade.runtime import checkpoint, small_table, stage
 
 SCORE = "score"
 
@@ -102,7 +103,7 @@ def leakage_screen(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def precision_recall_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall at every distinct score, ending in precision 1 at recall 0."""
-    return curve_from_counts(cumulative_counts(scored), _count_defaults(scored))
+    return curve_from_counts(*_counts_from_one_scan(scored))
 
 
 def curve_from_counts(counts: DataFrame, n_defaults: int) -> DataFrame:
@@ -135,7 +136,7 @@ def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[int]) -> DataFra
             )
         )
 
-    points = _operating_points(cumulative_counts(scored), _count_defaults(scored))
+    points = _operating_points(*_counts_from_one_scan(scored))
     best = points.agg(F.array(*map(cheapest, miss_costs)).alias("best"))
     return best.select(F.inline("best")).select(
         "miss_cost", "threshold", "n_missed", "n_false_alarms", "total_cost"
@@ -144,7 +145,7 @@ def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[int]) -> DataFra
 
 def outcome_counts(scored: DataFrame, threshold: float = STANDARD_THRESHOLD) -> DataFrame:
     """One row with ``tp``, ``fp``, ``fn`` and ``tn`` at a threshold."""
-    return scored.agg(*_outcomes(threshold))
+    return _tallies(scored).agg(*_outcomes(threshold))
 
 
 def confusion_matrix(outcomes: DataFrame) -> DataFrame:
@@ -202,7 +203,8 @@ def threshold_sweep(scored: DataFrame, policies: Mapping[str, float] = POLICIES)
     ]
     measures = class_measures("tp", "fp", "fn")
     return (
-        scored.agg(F.array(*per_policy).alias("policies"))
+        _tallies(scored)
+        .agg(F.array(*per_policy).alias("policies"))
         .select(F.inline("policies"))
         .select(
             "policy_name",
@@ -226,8 +228,10 @@ def _merge_ties(tallies: DataFrame, group: str | None) -> DataFrame:
     return tallies.groupBy(keys).agg(*[F.sum(name).alias(name) for name in _CLASSES])
 
 
-def _count_defaults(scored: DataFrame) -> int:
-    return scored.agg(total(S.LABEL)).first()[0]
+def _counts_from_one_scan(scored: DataFrame) -> tuple[DataFrame, int]:
+    """The ``cumulative_counts`` and the number of defaults."""
+    per_score = stage(score_counts(scored), "score-counts")
+    return cumulative_counts(per_score), per_score.agg(total("defaults")).first()[0]
 
 
 def _operating_points(counts: DataFrame, n_defaults: int) -> DataFrame:
@@ -240,12 +244,12 @@ def _operating_points(counts: DataFrame, n_defaults: int) -> DataFrame:
 
 
 def _outcomes(threshold: float) -> list[Column]:
-    flagged, late = F.col(SCORE) >= threshold, F.col(S.LABEL) == 1
+    flagged = F.col(SCORE) >= threshold
     return [
-        F.count_if(flagged & late).alias("tp"),
-        F.count_if(flagged & ~late).alias("fp"),
-        F.count_if(~flagged & late).alias("fn"),
-        F.count_if(~flagged & ~late).alias("tn"),
+        total(F.when(flagged, F.col("defaults"))).alias("tp"),
+        total(F.when(flagged, F.col("on_time"))).alias("fp"),
+        total(F.when(~flagged, F.col("defaults"))).alias("fn"),
+        total(F.when(~flagged, F.col("on_time"))).alias("tn"),
     ]
 
 
