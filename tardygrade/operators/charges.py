@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -11,10 +9,13 @@ from pyspark.sql.types import DoubleType, FloatType
 from tardygrade import schema as S
 from tardygrade.functions.billing import DAYS_TO_DEFAULT, days_between, default_label
 from tardygrade.functions.numeric import finite
+from tardygrade.operators.fan_out import FanOut
+from tardygrade.runtime import stage
 
 # The label that the extended feature set gives to charges whose outcome is not known yet.
 PLACEHOLDER_LABEL = -1
 
+_SALT = "_salt"
 _DECLARED = {S.ORIGIN, S.DAYS_LATE, S.LABEL}.union(*S.DECLARED_TYPES.values())
 
 
@@ -55,38 +56,55 @@ def split_by_origin(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return past, new.drop(S.PAID, S.DAYS_LATE, S.LABEL)
 
 
+def history_of(new: DataFrame, past: DataFrame) -> DataFrame:
+    """The past charges that can enter the history of a new one: those of the same customers."""
+    customers = stage(new.select(S.CUSTOMER).distinct(), "customers")
+    return past.join(customers, past[S.CUSTOMER] == customers[S.CUSTOMER], "left_semi")
+
+
 def join_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach each master record of the charge's customer, identified by ``master_row``."""
-    return _attach(charges, customers, [S.CUSTOMER], S.MASTER_ROW, S.CUSTOMER_MASTER)
+    fan_out = FanOut.measure(charges, customers, [S.CUSTOMER])
+    return _attach(charges, customers, fan_out, S.MASTER_ROW, S.CUSTOMER_MASTER)
 
 
 def billed_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer data that ``join_customers`` would attach, once per customer and not charge."""
-    return join_customers(charges.select(S.CUSTOMER).distinct(), customers)
+    billed, unsalted = charges.select(S.CUSTOMER).distinct(), FanOut([S.CUSTOMER], {}, {})
+    return _attach(billed, customers, unsalted, S.MASTER_ROW, S.CUSTOMER_MASTER)
 
 
 def join_profiles(charges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach each profile of the charge's customer and cohort, identified by ``profile_row``."""
-    return _attach(charges, profiles, [S.CUSTOMER, S.COHORT], S.PROFILE_ROW, S.MONTHLY_PROFILES)
+    fan_out = FanOut.measure(charges, profiles, [S.CUSTOMER, S.COHORT])
+    return _attach(charges, profiles, fan_out, S.PROFILE_ROW, S.MONTHLY_PROFILES)
 
 
 def enrich(charges: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach master records and monthly profiles. Null keys match; repeated keys multiply rows."""
-    return join_profiles(join_customers(charges, customers), profiles)
+    by_customer = FanOut.measure(charges, customers, [S.CUSTOMER])
+    by_month = FanOut.measure(charges, profiles, [S.CUSTOMER, S.COHORT], after=by_customer)
+    with_master = _attach(charges, customers, by_customer, S.MASTER_ROW, S.CUSTOMER_MASTER)
+    return _attach(with_master, profiles, by_month, S.PROFILE_ROW, S.MONTHLY_PROFILES)
 
 
 def _attach(
-    charges: DataFrame, lookup: DataFrame, keys: Sequence[str], row_name: str, table: str
+    charges: DataFrame, lookup: DataFrame, fan_out: FanOut, row_name: str, table: str
 ) -> DataFrame:
     """Left-join on null-safe keys.
 
     Both lookups grow with the portfolio, so there is no broadcast hint: Spark broadcasts one only
     if its size is under the threshold, and otherwise splits a heavy customer's charges over
-    several tasks with the adaptive skew join.
+    several tasks with the adaptive skew join. Keys that multiply rows are salted.
 
     A name on both sides gets ``_x`` on the left and ``_y`` on the right, except that a declared
     column keeps its name in the table that declares it.
     """
+    keys = list(fan_out.keys)
+    if fan_out.salts:
+        charges = charges.withColumn(_SALT, fan_out.left_salt(id_columns(charges)))
+        lookup = lookup.withColumn(_SALT, fan_out.right_salts())
+        keys.append(_SALT)
     lookup = lookup.withColumnsRenamed({S.ROW_ID: row_name, **{key: f"_{key}" for key in keys}})
     clashes = set(charges.columns) & set(lookup.columns)
     stay_right = set(S.DECLARED_TYPES[table])
@@ -94,4 +112,4 @@ def _attach(
     left = charges.withColumnsRenamed({name: f"{name}_x" for name in clashes - stay_left})
     right = lookup.withColumnsRenamed({name: f"{name}_y" for name in clashes - stay_right})
     matches = [F.equal_null(F.col(key), F.col(f"_{key}")) for key in keys]
-    return left.join(right, matches, "left").drop(*[f"_{key}" for key in keys])
+    return left.join(right, matches, "left").drop(_SALT, *[f"_{key}" for key in keys])

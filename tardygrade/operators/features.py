@@ -2,18 +2,24 @@
 
 The main set compares a charge with the customer's recent ones. The extended set adds the previous
 charge's details and a smoothed default rate, and is built over past and new charges together.
+
+History features read their input three times, so both sets stage it: the joins then run once.
+``providers`` are the e-mail domains that count as public.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tardygrade import schema as S
-from tardygrade.functions.billing import days_between, email_class
+from tardygrade.functions.billing import PUBLIC_PROVIDERS, days_between, email_class
 from tardygrade.functions.numeric import offset_ratio
 from tardygrade.operators.history import with_history
+from tardygrade.runtime import stage
 
 # Numeric features of the main set: those that every charge has, and those that need labels.
 MAIN_NUMBERS = (
@@ -104,12 +110,14 @@ def main_history(charges: DataFrame) -> DataFrame:
     return rated.drop(S.PRIOR_CHARGES, S.PRIOR_DEFAULTS)
 
 
-def main_features(joined: DataFrame) -> DataFrame:
+def main_features(joined: DataFrame, providers: Sequence[str] = PUBLIC_PROVIDERS) -> DataFrame:
     """Add the main feature set. Without a label column there are no default-history features."""
-    return _finish_main(main_history(joined))
+    return _finish_main(main_history(stage(joined, "joined")), providers)
 
 
-def main_features_from_standings(joined: DataFrame, standings: DataFrame) -> DataFrame:
+def main_features_from_standings(
+    joined: DataFrame, standings: DataFrame, providers: Sequence[str] = PUBLIC_PROVIDERS
+) -> DataFrame:
     """Add the main feature set as if each row directly followed its customer's past charges.
 
     Rows do not affect one another, so ``joined`` may be a stream.
@@ -121,15 +129,19 @@ def main_features_from_standings(joined: DataFrame, standings: DataFrame) -> Dat
         F.col("last_label").alias(S.PREVIOUS_LABEL),
         F.col("default_rate").alias(S.DEFAULT_RATE),
     )
-    return _finish_main(joined.join(history, S.CUSTOMER, "left"))
+    return _finish_main(joined.join(history, S.CUSTOMER, "left"), providers)
 
 
-def extended_features(stacked: DataFrame) -> DataFrame:
+def extended_features(stacked: DataFrame, providers: Sequence[str] = PUBLIC_PROVIDERS) -> DataFrame:
     """Add the extended feature set to joined past and new charges in one table."""
     history = with_history(
-        stacked, previous=PREVIOUS_CHARGE, means={S.MEAN_AMOUNT: S.AMOUNT}, count_defaults=True
+        stage(stacked, "joined"),
+        previous=PREVIOUS_CHARGE,
+        means={S.MEAN_AMOUNT: S.AMOUNT},
+        count_defaults=True,
     )
-    return history.withColumns({**_row_features(), S.DEFAULT_RATE: prior_default_rate(smoothing=1)})
+    rate = prior_default_rate(smoothing=1)
+    return history.withColumns({**_row_features(providers), S.DEFAULT_RATE: rate})
 
 
 def model_columns(featured: DataFrame) -> DataFrame:
@@ -144,10 +156,11 @@ def model_columns(featured: DataFrame) -> DataFrame:
     return relative.drop(*_NOT_FOR_THE_MODEL)
 
 
-def _row_features() -> dict[str, Column]:
-    return {**date_features(), S.EMAIL_CLASS: email_class(S.EMAIL_DOMAIN), **income_ratios()}
+def _row_features(providers: Sequence[str]) -> dict[str, Column]:
+    email = email_class(S.EMAIL_DOMAIN, providers)
+    return {**date_features(), S.EMAIL_CLASS: email, **income_ratios()}
 
 
-def _finish_main(history: DataFrame) -> DataFrame:
-    featured = history.withColumns({**_row_features(), S.AMOUNT_TREND: amount_trend()})
+def _finish_main(history: DataFrame, providers: Sequence[str]) -> DataFrame:
+    featured = history.withColumns({**_row_features(providers), S.AMOUNT_TREND: amount_trend()})
     return featured.drop(S.DUE_WEEKDAY, S.AMOUNT_TO_INCOME, S.EMAIL_DOMAIN)

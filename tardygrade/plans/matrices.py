@@ -17,6 +17,7 @@ from tardygrade.operators.encoding import Encoding, FeatureSpace, list_features,
 from tardygrade.operators.features import extended_features, main_features, model_columns
 from tardygrade.operators.medians import impute_medians
 from tardygrade.plans.portfolio import Portfolio
+from tardygrade.rules import Rules
 from tardygrade.runtime import run_together, stage
 
 
@@ -29,21 +30,29 @@ class Matrices:
     space: FeatureSpace
 
 
-def main_feature_table(joined: DataFrame) -> DataFrame:
+def main_feature_table(joined: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Stage the main features of joined charges, without the columns that a model must not see."""
-    return stage(model_columns(main_features(joined)), "main-features")
+    return stage(model_columns(main_features(joined, rules.providers)), "main-features")
+
+
+def separate_feature_tables(portfolio: Portfolio) -> list[DataFrame]:
+    """The main feature tables of the past and the new charges, each featured on its own."""
+    past, new = portfolio.joined_past(), portfolio.joined_new()
+    sides = [partial(main_feature_table, side, portfolio.rules) for side in (past, new)]
+    return run_together(past.sparkSession, sides)
 
 
 def training_matrix(portfolio: Portfolio) -> tuple[DataFrame, Encoding]:
     """The main matrix of the past charges, and the encoding learned on the way."""
-    featured = main_feature_table(portfolio.joined_past())
+    featured = main_feature_table(portfolio.joined_past(), portfolio.rules)
     encoding = Encoding.learn(featured)
     return encoding.apply(featured), encoding
 
 
 def continued_features(portfolio: Portfolio) -> DataFrame:
     """The main features of new charges, their history continuing from the past ones."""
-    _, new = split_by_origin(model_columns(main_features(portfolio.joined_stack())))
+    featured = main_features(portfolio.for_scoring().joined_stack(), portfolio.rules.providers)
+    _, new = split_by_origin(model_columns(featured))
     return new
 
 
@@ -57,9 +66,7 @@ def main_matrices(portfolio: Portfolio, carry_history: bool = False) -> Matrices
     if carry_history:
         training, encoding = training_matrix(portfolio)
         return Matrices(training, encoding.apply(continued_features(portfolio)), encoding.space)
-    past, new = portfolio.joined_past(), portfolio.joined_new()
-    sides = [partial(main_feature_table, side) for side in (past, new)]
-    return _align(*run_together(past.sparkSession, sides))
+    return _align(*separate_feature_tables(portfolio))
 
 
 def extended_matrices(
@@ -70,7 +77,8 @@ def extended_matrices(
     The ``placeholder`` label of a new charge enters the history of that customer's later charges;
     pass ``None`` to keep it out.
     """
-    featured = model_columns(extended_features(portfolio.joined_stack(placeholder)))
+    stacked = portfolio.joined_stack(placeholder)
+    featured = model_columns(extended_features(stacked, portfolio.rules.providers))
     return _align(*split_by_origin(stage(featured, "extended-features")))
 
 

@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
-from tardygrade.operators.charges import enrich, stack_charges, with_label
+from tardygrade.operators.charges import enrich, history_of, stack_charges, with_label
 from tardygrade.plans.ingest import Delivery
+from tardygrade.rules import Rules
 from tardygrade.runtime import run_together
-from tardygrade.sources.records import DATASET_TABLES, read_input_lines
+from tardygrade.sources.records import DATASET_TABLES, read_input_lines, unused_name
 from tardygrade.sources.tables import exists, read_table, table_path
 
 
 @dataclass(frozen=True)
 class Portfolio:
-    """The typed input tables by name. Jobs that only train need no new charges."""
+    """The typed input tables by name. Jobs that only train need no new charges.
+
+    An extra column with the name of a derived one gets a number, as in ``pagamentos_totais_2``.
+    A label or days late that comes with a table is dropped, since it would give the outcome away.
+    """
 
     tables: Mapping[str, DataFrame]
+    rules: Rules = Rules()
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, *, with_new: bool = True, strict: bool = True
+        cls,
+        spark: SparkSession,
+        folder: str,
+        *,
+        with_new: bool = True,
+        strict: bool = True,
+        rules: Rules = Rules(),
     ) -> Portfolio:
         """Read the Parquet tables of ``folder`` or, if it has none, its semicolon CSV files.
 
@@ -39,18 +51,28 @@ class Portfolio:
             tables = dict(zip(names, run_together(spark, reads)))
             for name, table in tables.items():
                 _require(name, [S.ROW_ID, *_needed_columns(name)], table.columns)
-            return cls(tables)
+            return cls(tables, rules)
 
         datasets = [dataset for dataset, name in DATASET_TABLES.items() if name in names]
-        delivery = Delivery.parse(read_input_lines(spark, folder, datasets), datasets, strict)
+        lines = read_input_lines(spark, folder, datasets)
+        delivery = Delivery.parse(lines, datasets, strict, rules.dialect)
         for dataset, found in delivery.header_names.items():
             needed = [name.upper() for name in _needed_columns(DATASET_TABLES[dataset])]
             _require(dataset, needed, found, "; are the fields separated by semicolons?")
-        return cls(delivery.staged_tables())
+        return cls(delivery.staged_tables(), rules)
+
+    def with_table(self, name: str, table: DataFrame) -> Portfolio:
+        """The same portfolio with one table added or replaced."""
+        return replace(self, tables={**self.tables, name: table})
+
+    def for_scoring(self) -> Portfolio:
+        """The portfolio without the past charges of customers who have no new one."""
+        past = history_of(self.tables[S.NEW_CHARGES], self.tables[S.PAST_CHARGES])
+        return self.with_table(S.PAST_CHARGES, past)
 
     def labelled_past(self) -> DataFrame:
         """Past charges with their days late and label."""
-        return with_label(self.tables[S.PAST_CHARGES])
+        return with_label(self._table(S.PAST_CHARGES), self.rules.days_to_default)
 
     def joined_past(self) -> DataFrame:
         """Labelled past charges with their customer data."""
@@ -65,10 +87,15 @@ class Portfolio:
         return self._enrich(stack_charges(self.labelled_past(), self._new(), placeholder))
 
     def _new(self) -> DataFrame:
-        return self.tables[S.NEW_CHARGES].drop(S.PAID, S.DAYS_LATE, S.LABEL)
+        return self._table(S.NEW_CHARGES).drop(S.PAID)
 
     def _enrich(self, charges: DataFrame) -> DataFrame:
-        return enrich(charges, self.tables[S.CUSTOMER_MASTER], self.tables[S.MONTHLY_PROFILES])
+        return enrich(charges, self._table(S.CUSTOMER_MASTER), self._table(S.MONTHLY_PROFILES))
+
+    def _table(self, name: str) -> DataFrame:
+        table = self.tables[name].drop(S.DAYS_LATE, S.LABEL)
+        taken = {column.lower() for column in table.columns}
+        return table.withColumnsRenamed({c: unused_name(c, taken) for c in taken & S.RESERVED})
 
 
 def _needed_columns(table: str) -> list[str]:

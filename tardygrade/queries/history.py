@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tardygrade import schema as S
-from tardygrade.operators.charges import PLACEHOLDER_LABEL, split_by_origin
+from tardygrade.operators.charges import (
+    PLACEHOLDER_LABEL,
+    history_of,
+    split_by_origin,
+    stack_charges,
+)
 from tardygrade.operators.features import (
     MAIN_LABEL_HISTORY,
     PREVIOUS_CHARGE,
@@ -48,7 +53,9 @@ def prior_default_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def carry_history_to_new_charges(spark: SparkSession, folder: str) -> DataFrame:
     """History features of new charges that continue from the past, with no placeholder label."""
-    _, new = split_by_origin(main_history(stacked_charges(spark, folder)))
+    new = read_table(spark, folder, S.NEW_CHARGES)
+    stacked = stack_charges(history_of(new, labelled_past(spark, folder)), new)
+    _, new = split_by_origin(main_history(stacked))
     return new.select(S.ROW_ID, *TRAILING_MEANS, *MAIN_LABEL_HISTORY)
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans, and of scratch storage, that matter on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.operators.charges import enrich
+from tardygrade.operators.encoding import FeatureSpace, list_features
+from tardygrade.operators.fan_out import JOINED_ROWS_SETTING
 from tardygrade.operators.standings import customer_standings
+from tardygrade.plans.evaluation import write_evaluation
 from tardygrade.queries import charges, files, history, matrices, metrics
 from tardygrade.queries.inputs import labelled_past
 from tardygrade.runtime import CHECKPOINT_SETTING, shared_folder, stage
-from tests.helpers import executed_plan, settings
+from tests.helpers import assert_same_rows, executed_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -37,7 +41,7 @@ def test_row_level_plans_have_no_bottleneck_and_need_no_broadcast(spark, small_f
 
 def test_history_features_share_one_shuffle_and_read_only_their_columns(spark, small_folder):
     plan = executed_plan(history.carry_history_to_new_charges(spark, small_folder))
-    assert plan.count("Exchange ") == plan.count("Window ") == 1
+    assert plan.count(" Exchange ") == plan.count("Window ") == plan.count("LeftSemi") == 1
     assert S.BUREAU_GRADE not in plan
 
 
@@ -58,6 +62,37 @@ def test_both_joins_split_a_heavy_customer(spark):
     assert plan.count("skew=true") == 2
 
 
+def test_a_key_repeated_on_both_sides_is_spread_over_tasks(spark):
+    def table(rows, without_customer):
+        customer = F.when(F.col("id") >= without_customer, F.col("id")).alias(S.CUSTOMER)
+        return spark.range(rows).select(F.col("id").alias(S.ROW_ID), customer)
+
+    cohort = {S.COHORT: F.lit("2024-01")}
+    inputs = table(300, 200).withColumns(cohort), table(250, 6), table(280, 8).withColumns(cohort)
+    expected = enrich(*inputs).collect()
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False, JOINED_ROWS_SETTING: 50}
+    with settings(spark, NO_BROADCASTS | uncoalesced):
+        joined = enrich(*inputs).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], expected)
+    tasks = Counter(row.task for row in joined if row[S.CUSTOMER] is None)
+    assert tasks.total() == 200 * 6 * 8 and max(tasks.values()) < 0.3 * tasks.total()
+
+
+def test_features_and_evaluation_compute_their_input_once(spark, small_folder, tmp_path):
+    assert "Join" not in executed_plan(history.risk_features(spark, small_folder))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: reads.add(1) or number / 50, "double").asNondeterministic()
+    scored = spark.range(50).select((F.col("id") % 2).alias(S.LABEL), counted("id").alias("score"))
+    assert write_evaluation(scored, str(tmp_path)).first().n_rows == reads.value == 50
+
+
+def test_only_a_wide_text_column_is_encoded_by_a_join(spark):
+    rows = spark.range(300).selectExpr("string(id) praca", "string(id % 3) segmento", "'x' tipo")
+    matrix = FeatureSpace.of({S.PAST: list_features(rows)}).project(rows)
+    assert executed_plan(matrix).count("Join") == 1
+    assert {row.segmento_index for row in matrix.collect()} == {301, 302, 303}
+
+
 def test_standings_drop_old_charges_before_the_shuffle(spark, small_folder):
     plan = executed_plan(customer_standings(labelled_past(spark, small_folder)))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
