@@ -6,11 +6,13 @@ A *matrix* here is a DataFrame with the label and a ``features`` vector.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -23,10 +25,11 @@ from tardygrade.functions.literals import literal
 from tardygrade.operators.charges import id_columns
 from tardygrade.operators.encoding import FeatureSpace
 from tardygrade.operators.metrics import SCORE, roc_auc, score_counts
-from tardygrade.operators.splits import SEED
-from tardygrade.runtime import cached, checkpoint, shared_folder, small_table
+from tardygrade.operators.splits import SEED, with_folds
+from tardygrade.runtime import cached, checkpoint, shared_folder, small_table, stage
 
 TOP_FEATURES = 30
+PARTITIONS_SETTING = "spark.tardygrade.trainingPartitions"
 
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -92,34 +95,25 @@ class BoostedTrees:
         scored = self.ensemble.transform(matrix).withColumn(S.PROBABILITY, probability)
         return scored.drop(*_OUTPUTS.values())
 
-    def staged_scores(self, matrix: DataFrame, first: int, last: int) -> DataFrame:
-        """Each row's label and score after every ``round_no`` from ``first`` to ``last``."""
-        round_no = F.col("round_no")
-        margin = _add_up(F.slice("block", 1, round_no - (first - 1)), F.col("before"))
-        return (
-            self.ensemble.transform(matrix)
-            .select(S.LABEL, self._tree_outputs(last).alias("trees"))
-            .select(
-                S.LABEL,
-                _add_up(F.slice("trees", 1, first - 1), F.lit(0.0)).alias("before"),
-                F.slice("trees", first, last - first + 1).alias("block"),
-            )
-            .withColumn("round_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
-            .select(round_no, S.LABEL, _probability(margin).alias(SCORE))
-        )
+    def staged_auc(
+        self, matrix: DataFrame, block: int = 64, first: int = 1
+    ) -> Iterator[float | None]:
+        """Yield the exact AUC after each round from ``first``; ``None`` if the rows lack a class.
 
-    def staged_auc(self, matrix: DataFrame, block: int = 64) -> Iterator[float | None]:
-        """Yield the exact AUC after each round; ``None`` if the rows lack a class.
-
-        Rounds are ranked ``block`` at a time, and only when they are asked for. That bounds the
-        shuffle, which holds a score for every row and round.
+        Each row passes each tree once. Rounds are then ranked ``block`` at a time, and only when
+        they are asked for. That bounds the shuffle, which holds a score for every row and round.
         """
-        for first in range(1, self.rounds + 1, block):
-            last = min(first + block - 1, self.rounds)
-            scores = self.staged_scores(matrix, first, last)
-            with cached(score_counts(scores, "round_no")) as counts:
-                aucs = dict(roc_auc(counts, "round_no").select("round_no", "auc").collect())
-            yield from map(aucs.get, range(first, last + 1))
+        starts = range(first, self.rounds + 1, block)
+        blocks = self._output_blocks(matrix, starts)
+        if len(starts) > 1:
+            blocks = stage(blocks, "tree-outputs")
+        for start in starts:
+            margins = _running(F.col(f"block_{start}"), F.col(f"before_{start}"), operator.add)
+            scores = blocks.select(S.LABEL, F.posexplode_outer(margins).alias("step", "margin"))
+            scores = scores.where("step > 0").withColumn(SCORE, _probability(F.col("margin")))
+            with cached(score_counts(scores, "step")) as counts:
+                aucs = dict(roc_auc(counts, "step").select("step", "auc").collect())
+            yield from map(aucs.get, range(1, min(block, self.rounds - start + 1) + 1))
 
     def staged_log_loss(self, matrix: DataFrame) -> list[float]:
         """The mean log loss after each round. MLlib's own loss is twice the usual one."""
@@ -132,7 +126,28 @@ class BoostedTrees:
     @cached_property
     def _printed(self) -> list[str]:
         """Each tree as text, its nodes in preorder: PySpark's only public view of them."""
-        return _TREE.split(self.ensemble.toDebugString)[1 : self.rounds + 1]
+        text = self.ensemble.toDebugString
+        trees = _TREE.split(text)[1:]
+        nodes = len(_SPLIT.findall(text)) + len(_LEAF.findall(text))
+        if (len(trees), nodes) != (self.ensemble.getNumTrees, self.ensemble.totalNumNodes):
+            raise RuntimeError("This version of MLlib prints its trees in an unknown way")
+        return trees[: self.rounds]
+
+    def _output_blocks(self, matrix: DataFrame, starts: range) -> DataFrame:
+        """For each block of rounds, a column of its trees' outputs and one of the margin before."""
+        slices = [F.slice("outputs", start, starts.step) for start in starts]
+        skipped = _add_up(F.slice("outputs", 1, starts.start - 1), F.lit(0.0))
+        before = _running(F.array(*slices), skipped, lambda margin, some: _add_up(some, margin))
+        return (
+            self.ensemble.transform(matrix)
+            .select(S.LABEL, self._tree_outputs(self.rounds).alias("outputs"))
+            .withColumn("before", before)
+            .select(
+                S.LABEL,
+                *(some.alias(f"block_{start}") for start, some in zip(starts, slices)),
+                *(F.col("before")[n].alias(f"before_{start}") for n, start in enumerate(starts)),
+            )
+        )
 
     def _tree_outputs(self, count: int) -> Column:
         """What each of the first ``count`` trees adds to the margin of a transformed row."""
@@ -158,11 +173,16 @@ class EarlyStopped:
         return self.aucs[self.trees.rounds - 1]
 
 
-def lay_out(matrix: DataFrame) -> DataFrame:
+def lay_out(matrix: DataFrame, folds: int | None = None, seed: int = SEED) -> DataFrame:
     """Checkpoint a matrix in even partitions, ready for the many passes of boosting.
 
-    Each pass waits for its slowest task, hence the even sizes. Rows are placed and sorted by
-    their ids, so on a given cluster a seed gives the same trees however the input was stored.
+    Each pass waits for its slowest task, hence the even sizes. MLlib samples its bins partition
+    by partition, so rows are placed and sorted by their ids, and the number of partitions follows
+    from the number of rows alone unless ``PARTITIONS_SETTING`` names it. A seed thus gives the
+    same trees on any cluster, however the input was stored.
+
+    Args:
+        folds: Adds the ``fold`` column of ``with_folds``, dealt on the ids and the label alone.
 
     Raises:
         InputError: If there are no rows.
@@ -172,10 +192,16 @@ def lay_out(matrix: DataFrame) -> DataFrame:
     n_rows = matrix.count()
     if n_rows == 0:
         raise InputError("There are no past charges to train on")
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    tasks = max(n_rows / _MAX_ROWS_PER_TASK, min(cores, n_rows / _MIN_ROWS_PER_TASK))
-    spread = matrix.select(*ids, *kept).repartition(math.ceil(tasks), *ids)
-    return checkpoint(spread.sortWithinPartitions(*ids))
+    partitions = int(matrix.sparkSession.conf.get(PARTITIONS_SETTING, str(_partitions(n_rows))))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_ids", F.struct(*ids)).repartition(partitions, "_ids")
+
+    rows = spread(matrix.select(*ids, *kept))
+    if folds:
+        dealt = spread(with_folds(matrix.select(*ids, S.LABEL), folds, seed))
+        rows = rows.join(dealt.select("_ids", S.FOLD).hint("shuffle_hash"), "_ids")
+    return checkpoint(rows.drop("_ids").sortWithinPartitions(*ids))
 
 
 def fit_early_stopping(
@@ -185,15 +211,17 @@ def fit_early_stopping(
 
     MLlib cannot continue a fit, so ever longer ensembles are fitted until one contains the stop.
     Each is four times as long as the last; the discarded ones add at most a third to the cost.
+    A longer ensemble begins with the trees of a shorter one, so no round is ranked twice.
     """
     if patience < 1:
         raise ValueError(f"Patience must be at least 1, not {patience}")
     lengths = [settings.rounds]
     while lengths[0] // _GROWTH > patience:
         lengths.insert(0, lengths[0] // _GROWTH)
+    aucs: list[float | None] = []
     for length in lengths:
         trees = BoostedTrees.fit(train, replace(settings, rounds=length))
-        aucs = until_stop(trees.staged_auc(valid), patience)
+        aucs = until_stop(chain(aucs, trees.staged_auc(valid, first=len(aucs) + 1)), patience)
         if len(aucs) - best_round(aucs) >= patience:
             break
     return EarlyStopped(replace(trees, rounds=best_round(aucs)), aucs)
@@ -234,6 +262,21 @@ def top_features(trees: BoostedTrees, space: FeatureSpace, limit: int = TOP_FEAT
     )
 
 
+def _partitions(n_rows: int) -> int:
+    """Both the number and the size of the tasks grow with the rows, within bounds on the size."""
+    balanced = min(math.sqrt(n_rows) / 64, n_rows / _MIN_ROWS_PER_TASK)
+    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK))
+
+
+def _running(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """``start``, followed by the total after each of ``values``."""
+    return F.aggregate(
+        values,
+        F.array(start).cast("array<double>"),
+        lambda totals, value: F.array_append(totals, add(F.element_at(totals, -1), value)),
+    )
+
+
 def _add_up(values: Column, start: Column) -> Column:
     return F.aggregate(values, start, lambda so_far, value: so_far + value)
 

@@ -23,12 +23,13 @@ from tardygrade.models.validation import PATIENCE, CrossValidation
 from tardygrade.operators.charges import PLACEHOLDER_LABEL
 from tardygrade.operators.metrics import scored_rows
 from tardygrade.operators.profiling import class_distribution
-from tardygrade.operators.splits import FOLDS, holdout_cohorts, split_in_time, with_folds
+from tardygrade.operators.splits import FOLDS, holdout_cohorts, split_in_time
 from tardygrade.plans.evaluation import write_evaluation
 from tardygrade.plans.ingest import Delivery
 from tardygrade.plans.matrices import extended_matrices, main_matrices
 from tardygrade.plans.portfolio import Portfolio
 from tardygrade.plans.score_checks import QUOTED, check_submissions
+from tardygrade.rules import Rules
 from tardygrade.runtime import run_together, small_table, stage
 from tardygrade.sources.score_files import (
     SCORE_COLUMNS,
@@ -61,10 +62,14 @@ def score_cross_validated(
 
     Writes ``scores.csv``, ``fold_auc``, the last fold's ``feature_importance`` and the evaluation
     tables of the pooled out-of-fold scores. Returns the scores.
+
+    The folds and the refit run side by side, and MLlib caches a binned copy of its rows for each:
+    together about five times four bytes per row and feature, spilled to disk where memory ends.
+    ``spark.tardygrade.concurrentActions=1`` runs them one at a time.
     """
     matrices = main_matrices(portfolio, carry_history)
     spark = matrices.training.sparkSession
-    folded = lay_out(with_folds(matrices.training, folds, settings.seed))
+    folded = lay_out(matrices.training, folds, settings.seed)
 
     def validate() -> None:
         validation = CrossValidation.run(folded, settings, patience, folds)
@@ -146,13 +151,14 @@ def score_delivery(
     settings: BoostingSettings = MAIN_SETTINGS,
     *,
     score_parts: int | None = None,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Train on the good records of raw files, write ``scores.csv``, and check that file.
 
     New charges continue their customer's history. Returns the one row of verdicts.
     """
     spark = lines.sparkSession
-    portfolio = Portfolio(Delivery.parse(lines).staged_tables())
+    portfolio = Portfolio(Delivery.parse(lines, dialect=rules.dialect).staged_tables(), rules)
     matrices = main_matrices(portfolio, carry_history=True)
     trees = BoostedTrees.fit(lay_out(matrices.training), settings)
     path = write_score_file(_score(trees, matrices.scoring), output, score_parts)

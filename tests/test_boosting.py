@@ -6,11 +6,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.errors import InputError
+from tardygrade.models import store
 from tardygrade.models.boosting import (
+    PARTITIONS_SETTING,
     BoostedTrees,
     BoostingSettings,
     best_round,
@@ -19,12 +22,14 @@ from tardygrade.models.boosting import (
     top_features,
     until_stop,
 )
+from tardygrade.models.calibration import Calibration
 from tardygrade.models.store import ScoringModel
 from tardygrade.models.validation import CrossValidation, backtest, draw_settings, tune
 from tardygrade.operators.encoding import Encoding
 from tardygrade.operators.splits import split_in_time, with_folds
+from tardygrade.rules import Rules
 from tardygrade.runtime import stage
-from tests.helpers import pairwise_auc
+from tests.helpers import pairwise_auc, settings
 
 SHALLOW = BoostingSettings(rounds=4, learning_rate=0.3, max_depth=2, max_bins=16)
 
@@ -50,7 +55,7 @@ def encoding(featured):
 
 @pytest.fixture(scope="module")
 def matrix(featured, encoding):
-    return lay_out(with_folds(encoding.apply(featured), folds=3))
+    return lay_out(encoding.apply(featured), folds=3)
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +76,38 @@ def test_cutting_an_ensemble_back_equals_a_shorter_fit(matrix, long_fit):
     assert probabilities(replace(long_fit, rounds=4).score(matrix)) == pytest.approx(shorter)
 
 
+def test_a_seed_gives_the_same_model_on_any_number_of_cores(spark):
+    signal, noise = (F.xxhash64("id", F.lit(n)) / 2.0**63 for n in (1, 2))
+    columns = {
+        S.ROW_ID: F.col("id"),
+        S.LABEL: (signal + noise > 0.5).cast("int"),
+        S.FEATURES: array_to_vector(F.array(signal, noise)),
+    }
+    conf, scores = spark.sparkContext._jsc.sc().conf(), []
+    for cores in (2, 8):
+        conf.set("spark.default.parallelism", str(cores))
+        try:
+            assert spark.sparkContext.defaultParallelism == cores
+            rows = lay_out(spark.range(80_000).withColumns(columns))
+            assert rows.select(F.spark_partition_id()).distinct().count() == 4
+            scores.append(probabilities(BoostedTrees.fit(rows, SHALLOW).score(rows)))
+        finally:
+            conf.remove("spark.default.parallelism")
+    assert np.abs(scores[0] - scores[1]).max() < 1e-12
+
+
+def test_folds_dealt_on_ids_reach_their_rows_in_any_layout(spark, featured, encoding):
+    with settings(spark, {PARTITIONS_SETTING: 5}):
+        folded = lay_out(encoding.apply(featured), folds=3)
+    assert folded.select(F.spark_partition_id()).distinct().count() == 5
+    expected = with_folds(featured, folds=3).select(S.ROW_ID, S.FOLD)
+    assert sorted(folded.select(S.ROW_ID, S.FOLD).collect()) == sorted(expected.collect())
+
+
 def test_staged_measures_match_the_model_after_each_round(matrix, long_fit):
     aucs, losses = list(long_fit.staged_auc(matrix, block=32)), long_fit.staged_log_loss(matrix)
     assert len(aucs) == len(losses) == 35
+    assert list(long_fit.staged_auc(matrix, block=3, first=31)) == pytest.approx(aucs[30:])
     labels = labels_of(matrix)
     for rounds in (1, 2, 32, 33, 35):
         scores = probabilities(replace(long_fit, rounds=rounds).score(matrix))
@@ -97,16 +131,31 @@ def test_the_best_round_is_the_earliest_before_patience_runs_out(aucs, patience,
     assert seen == aucs[: best + patience]
 
 
-def test_early_stopping_does_not_fit_up_to_a_distant_limit(matrix):
+def test_early_stopping_does_not_fit_up_to_a_distant_limit(matrix, monkeypatch):
+    staged_auc, ranked = BoostedTrees.staged_auc, []
+
+    def recording(*arguments, **options):
+        for auc in staged_auc(*arguments, **options):
+            ranked.append(auc)
+            yield auc
+
+    monkeypatch.setattr(BoostedTrees, "staged_auc", recording)
     train, valid = split_in_time(matrix)
     fit = fit_early_stopping(train, valid, replace(SHALLOW, rounds=2000), patience=2)
     assert fit.trees.ensemble.getNumTrees < 40
     assert len(fit.aucs) == fit.trees.rounds + 2
     assert fit.best_auc == max(fit.aucs)
+    assert ranked == fit.aucs
     scores = probabilities(fit.trees.score(valid))
     assert fit.best_auc == pytest.approx(pairwise_auc(labels_of(valid), scores))
 
 
+def test_patience_ends_every_fold_of_a_cross_validation(matrix):
+    hasty = replace(SHALLOW, rounds=2000, learning_rate=1.0)
+    validation = CrossValidation.run(matrix, hasty, patience=1, folds=3)
+    assert all(len(fit.aucs) == fit.trees.rounds + 1 < 30 for fit in validation.fits.values())
+
+
 def test_no_row_is_scored_by_a_model_that_saw_it(matrix):
     validation = CrossValidation.run(matrix, SHALLOW, folds=3)
     scores, report = validation.scores(), validation.fold_report().collect()
@@ -157,20 +206,27 @@ def test_importance_counts_the_nodes_of_the_saved_trees(spark, long_fit, encodin
     assert top_features(long_fit, encoding.space, limit=2).collect() == expected[:2]
 
 
-def test_a_stored_model_scores_as_before(spark, featured, matrix, encoding, long_fit, tmp_path):
+def test_a_stored_model_scores_as_before_and_outlives_a_stopped_save(
+    spark, featured, matrix, encoding, long_fit, tmp_path, monkeypatch
+):
     folder = str(tmp_path)
     with pytest.raises(InputError, match="Missing model"):
         ScoringModel.load(spark, folder)
     other = BoostedTrees.fit(matrix, replace(SHALLOW, rounds=1))
     ScoringModel(other, encoding).save(folder)
-    model = ScoringModel(replace(long_fit, rounds=20), encoding)
+    rules = Rules(30, ["mail.example"], "dd/MM/yyyy", ["-"])
+    calibration = Calibration([0.2, 0.8], [0.1, 0.5])
+    model = ScoringModel(replace(long_fit, rounds=20), encoding, rules, calibration)
     model.save(folder)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "save_encoding", lambda *_: 1 / 0)
+        ScoringModel(other, encoding).save(folder)
+
     loaded = ScoringModel.load(spark, folder)
+    assert (loaded.rules, loaded.calibration) == (rules, calibration)
     assert (probabilities(loaded.score(featured)) == probabilities(model.score(featured))).all()
-
-    other.ensemble.write().overwrite().save(f"{folder}/trees")
-    with pytest.raises(InputError, match="partly replaced"):
-        ScoringModel.load(spark, folder)
+    ScoringModel(other, encoding).save(folder)
+    assert ScoringModel.stored_rules(spark, folder) == Rules()
 
 
 def test_equal_features_give_equal_probabilities(matrix, long_fit):
