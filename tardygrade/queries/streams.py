@@ -51,7 +51,7 @@ def stream_label_corrections(spark: SparkSession, folder: str) -> DataFrame:
     job = scratch_path(spark, "labels")
     revisions = stream_table(spark, folder, S.CHARGE_REVISIONS)
     run(outcomes.track_label_corrections(revisions, read_table(spark, folder, S.PAST_CHARGES), job))
-    return outcomes.labels_table(job).read(spark)
+    return outcomes.labels_table(job).read(spark).drop("latest")
 
 
 def stream_score_new_charges(

@@ -5,13 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tardygrade import schema as S
+from tardygrade.functions.delimited import Dialect
+from tardygrade.operators.ordered import number_rows
 from tardygrade.runtime import cached
 from tardygrade.sources import lines as L
 from tardygrade.sources import records as R
-from tardygrade.streaming.sinks import AppendTable, checkpointed
+from tardygrade.streaming.sinks import AppendTable, UpsertTable, checkpointed
 
 
 def ingest_charge_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
@@ -20,7 +23,11 @@ def ingest_charge_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def ingest_charge_files(
-    spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    dialect: Dialect = R.INPUT_DIALECT,
 ) -> DataStreamWriter:
     """Load the CSV files of past and new charges that appear in the folder ``inbox``."""
     reader = spark.readStream
@@ -29,7 +36,7 @@ def ingest_charge_files(
 
     def load_files(located: DataFrame, batch_id: int) -> None:
         with cached(L.number_lines(located, fixed_partitions=True)) as lines:
-            _append_records(folder, lines, L.file_headers(lines, R.INPUT_DIALECT), batch_id)
+            _append_records(folder, lines, L.file_headers(lines, dialect), batch_id, dialect)
 
     files = R.scan_datasets(reader, inbox, R.CHARGE_DATASETS)
     return checkpointed(files, folder).foreachBatch(load_files)
@@ -40,26 +47,39 @@ def read_charges(spark: SparkSession, folder: str) -> DataFrame:
     return AppendTable(f"{folder}/charges").read(spark)
 
 
+def read_numbered_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``ingest_charge_files`` has loaded, by each file's plain name and number of record."""
+    numbered = number_rows(read_charges(spark, folder), L.FILE, [L.LINE_NO], "record_no")
+    # Paths are stored as URIs, in which a plus sign is no space.
+    encoded = F.replace(F.substring_index(L.FILE, "/", -1), F.lit("+"), F.lit("%2B"))
+    name = F.url_decode(encoded).alias(L.FILE)
+    return numbered.select(name, "record_no", R.DATASET, *S.CHARGE_TYPES)
+
+
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """The records set aside so far, each with its reason."""
     return AppendTable(f"{folder}/rejected").read(spark)
 
 
 def _load_lines(folder: str, lines: DataFrame, batch_id: int) -> None:
-    """Load each record in the batch that brings the later of itself and its header."""
-    spark = lines.sparkSession
-    headers, waiting = AppendTable(f"{folder}/headers"), AppendTable(f"{folder}/waiting")
-    headers.append(L.file_headers(lines, R.INPUT_DIALECT), batch_id)
-    known = headers.read(spark, batch_id)
-    waiting.append(lines.join(known, L.FILE, "left_anti"), batch_id)
-    if batch_id > 0:
-        arrived = headers.batches(spark, batch_id, batch_id)
-        released = waiting.read(spark, batch_id - 1).join(arrived, L.FILE, "left_semi")
-        lines = lines.unionByName(released)
-    _append_records(folder, lines, known, batch_id)
+    """Load each record in the batch that brings the later of itself and its header.
 
-
-def _append_records(folder: str, lines: DataFrame, headers: DataFrame, batch_id: int) -> None:
-    with cached(R.check_records(lines, headers, S.CHARGE_NUMBERS)) as checked:
+    A batch hands on only the lines that still wait, and looks up only the headers that it needs.
+    """
+    waiting, headers = AppendTable(f"{folder}/waiting"), UpsertTable(f"{folder}/headers", [L.FILE])
+    known = arrived = L.file_headers(lines, R.INPUT_DIALECT).select(L.FILE, L.NAMES)
+    if batch_id > 0:
+        known = arrived.unionByName(headers.look_up(lines, batch_id))
+        lines = lines.unionByName(waiting.batch(lines.sparkSession, batch_id - 1))
+    headers.upsert(arrived, batch_id)
+    with cached(known):
+        waiting.append(lines.join(known, L.FILE, "left_anti"), batch_id)
+        _append_records(folder, lines, known, batch_id, R.INPUT_DIALECT)
+
+
+def _append_records(
+    folder: str, lines: DataFrame, headers: DataFrame, batch_id: int, dialect: Dialect
+) -> None:
+    with cached(R.check_records(lines, headers, S.CHARGE_NUMBERS, dialect)) as checked:
         AppendTable(f"{folder}/rejected").append(R.bad_records(checked), batch_id)
-        AppendTable(f"{folder}/charges").append(R.typed_charges(checked), batch_id)
+        AppendTable(f"{folder}/charges").append(R.typed_charges(checked, dialect), batch_id)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tardygrade import schema as S
-from tardygrade.functions.billing import STANDARD_THRESHOLD, decision
+from tardygrade.functions.billing import DAYS_TO_DEFAULT, STANDARD_THRESHOLD, decision
 from tardygrade.operators.charges import with_label
 from tardygrade.operators.revisions import winning_version
 from tardygrade.operators.standings import customer_standings
-from tardygrade.streaming.sinks import AppendTable, UpsertTable, checkpointed
+from tardygrade.runtime import cached
+from tardygrade.streaming.sinks import UpsertTable, checkpointed
 
 
 def cohort_rates_table(folder: str) -> UpsertTable:
@@ -28,7 +29,7 @@ def standings_table(folder: str) -> UpsertTable:
 
 
 def labels_table(folder: str) -> UpsertTable:
-    """The table that ``track_label_corrections`` keeps."""
+    """The table that ``track_label_corrections`` keeps; ``latest`` is the revision's time."""
     return UpsertTable(f"{folder}/labels", [S.ROW_ID])
 
 
@@ -37,11 +38,12 @@ def track_cohort_rates(
     folder: str,
     score: str = S.BUREAU_GRADE,
     threshold: float = STANDARD_THRESHOLD,
+    days_to_default: int = DAYS_TO_DEFAULT,
 ) -> DataStreamWriter:
     """Keep each cohort's default share, and how many defaults the threshold catches."""
     flagged = decision(score, threshold) == 1
     rates = (
-        with_label(charges)
+        with_label(charges, days_to_default)
         .groupBy(S.COHORT)
         .agg(
             F.count("*").alias("n_charges"),
@@ -55,7 +57,9 @@ def track_cohort_rates(
     return writer.foreachBatch(cohort_rates_table(folder).upsert)
 
 
-def track_standings(charges: DataFrame, folder: str) -> DataStreamWriter:
+def track_standings(
+    charges: DataFrame, folder: str, days_to_default: int = DAYS_TO_DEFAULT
+) -> DataStreamWriter:
     """Keep each customer's standing: the history features that their next charge will need.
 
     The table itself is the state. A per-key state function would hand all of a heavy customer's
@@ -66,40 +70,58 @@ def track_standings(charges: DataFrame, folder: str) -> DataStreamWriter:
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(customer_standings(batch, table.look_up(batch, batch_id)), batch_id)
 
-    needed = with_label(charges).select(S.ROW_ID, S.CUSTOMER, S.COHORT, S.LABEL, S.AMOUNT, S.RATE)
+    labelled = with_label(charges, days_to_default)
+    needed = labelled.select(S.ROW_ID, S.CUSTOMER, S.COHORT, S.LABEL, S.AMOUNT, S.RATE)
     return checkpointed(needed, folder).foreachBatch(merge)
 
 
 def track_label_corrections(
-    revisions: DataFrame, history: DataFrame, folder: str
+    revisions: DataFrame, history: DataFrame, folder: str, days_to_default: int = DAYS_TO_DEFAULT
 ) -> DataStreamWriter:
     """Keep the label of each revised charge beside the one that it has in ``history``.
 
-    The ids of all revisions are kept, since that is the only way to recognise a redelivery that
-    may come at any time. Each batch settles the charges that it touches afresh.
+    A batch merges its revisions into the stored rows of their charges. It reads ``history`` only
+    for the charges that it sees for the first time. The ids of all revisions are kept in a second
+    table, since that is the only way to recognise a redelivery that may come at any time.
     """
-    seen = AppendTable(f"{folder}/revisions")
-    old_labels = with_label(history).select(S.ROW_ID, F.col(S.LABEL).alias("old_label"))
+    labels, seen = labels_table(folder), UpsertTable(f"{folder}/revisions", [S.REVISION_ID])
+    old_label = F.col(S.LABEL).alias("old_label")
+    old_labels = with_label(history, days_to_default).select(S.ROW_ID, old_label)
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen.append(batch.distinct(), batch_id)
-        touched = seen.batches(spark, batch_id, batch_id).select(S.ROW_ID).distinct()
-        current = (
-            seen.read(spark, batch_id)
-            .join(touched, S.ROW_ID, "left_semi")
-            .groupBy(S.ROW_ID)
-            .agg(
-                winning_version(S.REVISION_ID, S.CUSTOMER, "new_label").alias("winner"),
-                F.count_distinct(S.REVISION_ID).alias("n_revisions"),
-            )
-            .select(S.ROW_ID, "winner.*", "n_revisions")
-        )
-        labels = current.join(old_labels.join(touched, S.ROW_ID, "left_semi"), S.ROW_ID, "left")
-        columns = (S.ROW_ID, S.REVISION_ID, S.CUSTOMER, "old_label", "new_label", "n_revisions")
-        labels_table(folder).upsert(labels.select(*columns), batch_id)
+    def with_old_labels(versions: DataFrame, first_seen: DataFrame) -> DataFrame:
+        first_seen = first_seen.select(S.ROW_ID).distinct()
+        low, high = first_seen.agg(F.min(S.ROW_ID), F.max(S.ROW_ID)).first()
+        nearby = old_labels.where(F.col(S.ROW_ID).between(low, high))
+        return versions.join(nearby.join(first_seen, S.ROW_ID, "left_semi"), S.ROW_ID, "left")
 
-    relabelled = with_label(revisions).select(
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        delivered, stored = seen.look_up(batch, batch_id), labels.look_up(batch, batch_id)
+        unseen = batch.distinct()
+        if delivered is not None:
+            unseen = unseen.join(delivered, S.REVISION_ID, "left_anti")
+        with cached(unseen.withColumn("n_revisions", F.lit(1))) as fresh:
+            if stored is None:
+                versions = with_old_labels(fresh, fresh)
+            else:
+                versions = with_old_labels(fresh, fresh.join(stored, S.ROW_ID, "left_anti"))
+                earlier = stored.withColumnRenamed("latest", S.REVISED_AT)
+                versions = versions.unionByName(earlier)
+            seen.upsert(fresh.select(S.REVISION_ID, S.ROW_ID), batch_id)
+            labels.upsert(_settled(versions), batch_id)
+
+    relabelled = with_label(revisions, days_to_default).select(
         S.ROW_ID, S.REVISION_ID, S.REVISED_AT, S.CUSTOMER, F.col(S.LABEL).alias("new_label")
     )
     return checkpointed(relabelled, folder).foreachBatch(settle)
+
+
+def _settled(versions: DataFrame) -> DataFrame:
+    winner = winning_version(S.REVISION_ID, S.CUSTOMER, "new_label", S.REVISED_AT)
+    return versions.groupBy(S.ROW_ID).agg(
+        winner[S.REVISION_ID].alias(S.REVISION_ID),
+        winner[S.CUSTOMER].alias(S.CUSTOMER),
+        F.max("old_label").alias("old_label"),
+        winner["new_label"].alias("new_label"),
+        F.sum("n_revisions").alias("n_revisions"),
+        winner[S.REVISED_AT].alias("latest"),
+    )

@@ -39,9 +39,11 @@ def score_arrivals(
     does not depend on its batch. Spark's file sink commits every batch exactly once.
     """
     spark = new_charges.sparkSession
-    joined = Portfolio({**portfolio.tables, S.NEW_CHARGES: new_charges}).joined_new()
-    featured = main_features_from_standings(joined, read_table(spark, folder, "standings"))
-    scores = ScoringModel.load(spark, f"{folder}/model").score(model_columns(featured))
+    model = ScoringModel.load(spark, f"{folder}/model")
+    standings = read_table(spark, folder, "standings")
+    joined = portfolio.with_table(S.NEW_CHARGES, new_charges).joined_new()
+    featured = main_features_from_standings(joined, standings, model.rules.providers)
+    scores = model.score(model_columns(featured))
     flagged = scores.select(
         *S.JOINED_KEY, S.PROBABILITY, decision(S.PROBABILITY, threshold).alias("flagged")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,6 +20,8 @@ from tardygrade.sources.tables import matching_paths
 SNAPSHOT_EVERY = 16
 
 _BATCH = "batch_id"
+_BUCKET = "key_bucket"
+_BUCKETS = 4096
 
 
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -49,6 +51,10 @@ class AppendTable:
         through = self.last_batch(spark) if through is None else through
         return self.batches(spark, 0, through).drop(_BATCH)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Read the rows of one batch."""
+        return spark.read.parquet(self._folder(batch_id))
+
     def batches(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         """Read a range of batches, with a column for each row's batch."""
         folders = map(self._folder, range(first, last + 1))
@@ -70,7 +76,8 @@ class UpsertTable:
     """The latest row of each key.
 
     A batch writes only the rows that it changes. Every ``snapshot_every``-th one writes all rows
-    instead, so that no read has to look further back.
+    instead, so that no read has to look further back. Files are ordered by a hash bucket of the
+    key, which lets a look-up of few keys skip most of their row groups.
     """
 
     path: str
@@ -80,9 +87,11 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key."""
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            stored = self._since_snapshot(rows.sparkSession, batch_id - 1)
+            stored = self._since_snapshot(rows.sparkSession, batch_id - 1).drop(_BUCKET)
             rows = self._latest(stored.unionByName(rows.withColumn(_BATCH, F.lit(batch_id))))
-        AppendTable(self.path).append(rows, batch_id)
+            rows = rows.repartition(self._bucket())
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        AppendTable(self.path).append(bucketed, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the current rows."""
@@ -94,12 +103,17 @@ class UpsertTable:
             return None
         stored = self._since_snapshot(rows.sparkSession, batch_id - 1)
         wanted = rows.select(*self.keys).distinct()
-        return self._latest(stored.join(wanted, list(self.keys), "left_semi"))
+        buckets = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        nearby = stored.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return self._latest(nearby.join(wanted, list(self.keys), "left_semi"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS)).cast("int")
 
     def _since_snapshot(self, spark: SparkSession, last: int) -> DataFrame:
         return AppendTable(self.path).batches(spark, last - last % self.snapshot_every, last)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in (*self.keys, _BATCH)]
+        values = versions.drop(*self.keys, _BATCH, _BUCKET).columns
         latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _BATCH).alias("row"))
         return latest.select(*self.keys, "row.*")

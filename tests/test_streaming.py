@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, also across stops and replays."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,7 +26,7 @@ TYPED_CHARGES = f"SELECT * EXCLUDE (row_id) FROM ({READ_CHARGE_FILES})"
 
 
 class Arrivals:
-    """A copy of the awkward tables in which one table arrives a third at a time."""
+    """A copy of the awkward tables in which one table arrives a part at a time."""
 
     def __init__(self, root: Path, name: str):
         tables = awkward_tables.build()
@@ -33,10 +34,10 @@ class Arrivals:
         self.parts.mkdir(parents=True)
         self.folder, self.job = awkward_tables.write(root / "input", tables), str(root / "job")
 
-    def deliver(self, *thirds: int) -> None:
-        for third in thirds:
-            rows = self.table.take(list(range(third, len(self.table), 3)))
-            pq.write_table(rows, self.parts / f"{third}.parquet")
+    def deliver(self, *parts: int, of: int = 3) -> None:
+        for part in parts:
+            rows = self.table.take(list(range(part, len(self.table), of)))
+            pq.write_table(rows, self.parts / f"{part}.parquet")
 
     def run(self, command: str, *options: str) -> None:
         assert main([command, self.folder, self.job, "--files-per-batch", "1", *options]) == 0
@@ -101,6 +102,41 @@ def test_records_wait_for_their_header_and_load_once(spark, tmp_path, monkeypatc
     assert_matches_sql(ingest.read_charges(spark, arrivals.job), arrivals.folder, TYPED_CHARGES)
 
 
+@pytest.fixture
+def batches_per_read(monkeypatch):
+    """How many batches each read of a stored table spans, with a snapshot in every second one."""
+    spans, batches = [], AppendTable.batches
+
+    def recording(table, spark, first, last):
+        spans.append(last - first + 1)
+        return batches(table, spark, first, last)
+
+    monkeypatch.setattr(AppendTable, "batches", recording)
+    for module in (ingest, outcomes):
+        monkeypatch.setattr(module, "UpsertTable", partial(UpsertTable, snapshot_every=2))
+    return spans
+
+
+def test_label_corrections_read_no_more_as_batches_go_by(spark, tmp_path, batches_per_read):
+    arrivals = Arrivals(tmp_path, S.CHARGE_REVISIONS)
+    arrivals.deliver(*range(6), of=6)
+    arrivals.run("stream-labels")
+    assert max(batches_per_read) == 2
+    labels = outcomes.labels_table(arrivals.job).read(spark).drop("latest")
+    assert_matches_sql(labels, arrivals.folder, streams_sql.STREAM_LABEL_CORRECTIONS)
+
+
+def test_ingestion_reads_no_more_as_batches_go_by(spark, tmp_path, batches_per_read):
+    arrivals = Arrivals(tmp_path, S.INPUT_LINES)
+    arrivals.deliver(*range(6), of=6)
+    lines = stream_table(spark, arrivals.folder, S.INPUT_LINES, files_per_batch=1)
+    run(ingest.ingest_charge_lines(lines, arrivals.job))
+    assert max(batches_per_read) == 2
+    waiting = AppendTable(f"{arrivals.job}/waiting").batch(spark, 5).collect()
+    assert sorted(row.file_name for row in waiting) == ["dev_headless.csv", "teste_headless.csv"]
+    assert_matches_sql(ingest.read_charges(spark, arrivals.job), arrivals.folder, TYPED_CHARGES)
+
+
 def test_csv_files_are_loaded_as_they_appear(spark, small_folder, tmp_path):
     inbox, job = tmp_path / "inbox", str(tmp_path / "job")
     for datasets in (["dev", "info"], ["teste"]):
@@ -109,6 +145,9 @@ def test_csv_files_are_loaded_as_they_appear(spark, small_folder, tmp_path):
     _, expected = run_sql(small_folder, TYPED_CHARGES)
     loaded = [(Path(row[0]).name, *row[1:]) for row in ingest.read_charges(spark, job).collect()]
     assert_same_rows(loaded, expected)
+    numbered = f"""SELECT file_name, rank() OVER (PARTITION BY file_name ORDER BY line_no) record_no,
+        * EXCLUDE (file_name, line_no) FROM ({TYPED_CHARGES})"""
+    assert_matches_sql(ingest.read_numbered_charges(spark, job), small_folder, numbered)
     records = "line_no > 1 AND line_text <> '' AND dataset IN ('dev', 'teste')"
     _, [(n_records,)] = run_sql(small_folder, f"SELECT count(*) FROM input_lines WHERE {records}")
     assert ingest.read_rejected(spark, job).count() == n_records - len(loaded)
