@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +17,19 @@ from tardygrade.errors import InputError
 from tardygrade.functions.billing import STANDARD_THRESHOLD
 from tardygrade.models import validation
 from tardygrade.models.boosting import BoostingSettings, lay_out
+from tardygrade.models.store import ScoringModel
 from tardygrade.operators.charges import PLACEHOLDER_LABEL, with_label
+from tardygrade.operators.contacts import contact_lists, with_probabilities
 from tardygrade.operators.metrics import scored_rows
 from tardygrade.operators.splits import FOLDS, split_in_time
-from tardygrade.plans import monthly, scoring
+from tardygrade.plans import monthly, retraining, scoring
 from tardygrade.plans.evaluation import write_evaluation
 from tardygrade.plans.ingest import load_delivery
 from tardygrade.plans.matrices import main_feature_table, training_matrix
 from tardygrade.plans.portfolio import Portfolio
 from tardygrade.plans.score_checks import validate_score_file
 from tardygrade.queries.catalog import all_queries
+from tardygrade.rules import Rules
 from tardygrade.sources.records import read_input_lines
 from tardygrade.sources.tables import read_table, stream_table, write_tables
 from tardygrade.streaming import outcomes, sinks
@@ -33,7 +38,8 @@ from tardygrade.streaming.scoring import prepare_scoring, score_arrivals
 
 Args = argparse.Namespace
 
-_SHOWN_ROWS = 100
+# Reports that can be longer than this preview are also written as tables.
+_PREVIEW_ROWS = 100
 
 _ARGUMENTS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -63,6 +69,16 @@ _ARGUMENTS = {
     "--threshold": {"type": float, "default": STANDARD_THRESHOLD, "help": "score to act from"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+    "--calibrate": {"action": "store_true", "help": "map scores to out-of-fold default shares"},
+    "--set": {
+        "action": "append",
+        "metavar": "NAME=JSON",
+        "help": "a parameter of the query, such as rounds=2000",
+    },
+    "--days-to-default": {"type": int, "help": "days late from which a charge is a default"},
+    "--providers": {"nargs": "+", "help": "e-mail domains that count as public"},
+    "--date-format": {"help": "Spark datetime pattern of the dates in CSV files"},
+    "--missing-tokens": {"nargs": "+", "help": "further CSV fields that stand for no value"},
 }
 
 
@@ -97,7 +113,9 @@ def score_holdout(spark: SparkSession, args: Args) -> DataFrame:
 def score_delivery(spark: SparkSession, args: Args) -> DataFrame:
     """Go from the good records of raw files to a score file, and check that file."""
     lines = read_input_lines(spark, args.input)
-    return scoring.score_delivery(lines, args.output, _settings(args), score_parts=args.score_parts)
+    return scoring.score_delivery(
+        lines, args.output, _settings(args), score_parts=args.score_parts, rules=_rules(args)
+    )
 
 
 def validate(spark: SparkSession, args: Args) -> DataFrame:
@@ -107,40 +125,59 @@ def validate(spark: SparkSession, args: Args) -> DataFrame:
 
 def load(spark: SparkSession, args: Args) -> DataFrame:
     """Load raw CSV files into typed tables, and set bad records aside."""
-    return load_delivery(read_input_lines(spark, args.input), args.output, args.strict)
+    lines = read_input_lines(spark, args.input)
+    return load_delivery(lines, args.output, args.strict, _rules(args))
 
 
 def train(spark: SparkSession, args: Args) -> None:
     """Fit on all past charges and store the model with its medians and categories."""
-    monthly.train_and_store(_portfolio(spark, args, with_new=False), args.model, _settings(args))
+    fit = monthly.train_calibrated if args.calibrate else monthly.train_and_store
+    fit(_portfolio(spark, args, with_new=False), args.model, _settings(args))
+
+
+def retrain(spark: SparkSession, args: Args) -> DataFrame:
+    """Train on the revised history, and replace the stored model if the new one ranks better."""
+    portfolio = _portfolio(spark, args, False, ScoringModel.stored_rules(spark, args.model))
+    revisions = read_table(spark, args.revisions, S.CHARGE_REVISIONS)
+    revised = retraining.apply_revisions(portfolio, revisions)
+    return retraining.retrain_and_promote(revised, args.model, _settings(args))
 
 
 def score_stored(spark: SparkSession, args: Args) -> None:
-    """Score new charges with a stored model, replacing their cohorts in a score table."""
-    monthly.score_with_stored_model(_portfolio(spark, args), args.model, args.output)
+    """Score new charges with a stored model into a table by cohort, and list whom to contact."""
+    portfolio = _portfolio(spark, args, True, ScoringModel.stored_rules(spark, args.model))
+    scores = monthly.score_with_stored_model(portfolio, args.model, args.output)
+    charges = with_probabilities(portfolio.tables[S.NEW_CHARGES], scores)
+    contacts = contact_lists(charges, threshold=args.threshold)
+    write_tables(spark, args.output, {"customers_to_contact": contacts})
 
 
 def merge_revisions(spark: SparkSession, args: Args) -> None:
     """Write the past charges anew with late payments and corrections merged in."""
+    history = read_table(spark, args.input, S.PAST_CHARGES)
     revisions = read_table(spark, args.revisions, S.CHARGE_REVISIONS)
-    monthly.update_history(read_table(spark, args.input, S.PAST_CHARGES), revisions, args.output)
+    monthly.update_history(history, revisions, args.output, _rules(args).days_to_default)
 
 
 def evaluate(spark: SparkSession, args: Args) -> DataFrame:
     """Write the evaluation tables of any score column of the past charges."""
-    scored = scored_rows(with_label(read_table(spark, args.input, S.PAST_CHARGES)), args.score)
+    charges = read_table(spark, args.input, S.PAST_CHARGES)
+    scored = scored_rows(with_label(charges, _rules(args).days_to_default), args.score)
     return write_evaluation(scored, args.output, args.threshold)
 
 
 def tune(spark: SparkSession, args: Args) -> DataFrame:
     """Search the tree settings for the best AUC on the latest three cohorts."""
     matrix, _ = training_matrix(_portfolio(spark, args, with_new=False))
-    return validation.tune(*split_in_time(lay_out(matrix)), _settings(args), args.trials)
+    trials = validation.tune(*split_in_time(lay_out(matrix)), _settings(args), args.trials)
+    write_tables(spark, args.output, {"tuning_trials": trials})
+    return trials
 
 
 def backtest(spark: SparkSession, args: Args) -> DataFrame:
     """Replay monthly retraining over the latest three cohorts, and evaluate the result."""
-    featured = main_feature_table(_portfolio(spark, args, with_new=False).joined_past())
+    portfolio = _portfolio(spark, args, with_new=False)
+    featured = main_feature_table(portfolio.joined_past(), portfolio.rules)
     write_tables(spark, args.output, {"backtest": validation.backtest(featured, _settings(args))})
     scores = read_table(spark, args.output, "backtest")
     return write_evaluation(scored_rows(scores, S.PROBABILITY), args.output)
@@ -148,38 +185,44 @@ def backtest(spark: SparkSession, args: Args) -> DataFrame:
 
 def query(spark: SparkSession, args: Args) -> DataFrame:
     """Run one of the ready-made queries, and write its result as a table of the same name."""
-    write_tables(spark, args.output, {args.name: all_queries()[args.name](spark, args.input)})
+    chosen = all_queries()[args.name]
+    result = chosen(spark, args.input, **_parameters(chosen, args.set or ()))
+    write_tables(spark, args.output, {args.name: result})
     return read_table(spark, args.output, args.name)
 
 
 def stream_ingest(spark: SparkSession, args: Args) -> None:
     """Load raw charge files into a typed table as they arrive."""
-    sinks.run(ingest_charge_files(spark, args.input, args.job, args.files_per_batch), args.every)
+    dialect = _rules(args).dialect
+    writer = ingest_charge_files(spark, args.input, args.job, args.files_per_batch, dialect)
+    sinks.run(writer, args.every)
 
 
 def stream_cohorts(spark: SparkSession, args: Args) -> None:
     """Keep each cohort's default share current as past charges arrive."""
     charges = stream_table(spark, args.input, S.PAST_CHARGES, args.files_per_batch)
-    writer = outcomes.track_cohort_rates(charges, args.job, args.score, args.threshold)
+    days = _rules(args).days_to_default
+    writer = outcomes.track_cohort_rates(charges, args.job, args.score, args.threshold, days)
     sinks.run(writer, args.every)
 
 
 def stream_standings(spark: SparkSession, args: Args) -> None:
     """Keep each customer's history features current as past charges arrive."""
     charges = stream_table(spark, args.input, S.PAST_CHARGES, args.files_per_batch)
-    sinks.run(outcomes.track_standings(charges, args.job), args.every)
+    sinks.run(outcomes.track_standings(charges, args.job, _rules(args).days_to_default), args.every)
 
 
 def stream_labels(spark: SparkSession, args: Args) -> None:
     """Keep the labels of revised charges current as revisions arrive."""
     revisions = stream_table(spark, args.input, S.CHARGE_REVISIONS, args.files_per_batch)
     history = read_table(spark, args.input, S.PAST_CHARGES)
-    sinks.run(outcomes.track_label_corrections(revisions, history, args.job), args.every)
+    days = _rules(args).days_to_default
+    sinks.run(outcomes.track_label_corrections(revisions, history, args.job, days), args.every)
 
 
 def stream_scores(spark: SparkSession, args: Args) -> None:
     """Score new charges as they arrive. The first start trains the model."""
-    portfolio = Portfolio.open(spark, args.input, with_new=False)
+    portfolio = Portfolio.open(spark, args.input, with_new=False, rules=_rules(args))
     prepare_scoring(portfolio, args.job, _settings(args))
     charges = stream_table(spark, args.input, S.NEW_CHARGES, args.files_per_batch)
     sinks.run(score_arrivals(charges, portfolio, args.job, args.threshold), args.every)
@@ -206,7 +249,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, type=type(value), default=value, help="boosting setting")
         command.set_defaults(run=run, **defaults)
 
-    scoring_job = "input output --skip-bad-records --score-parts --patience"
+    raw_files, label = "--date-format --missing-tokens", "--days-to-default"
+    portfolio = f"--skip-bad-records {raw_files} {label} --providers"
+    scoring_job = f"input output {portfolio} --score-parts --patience"
     stream = "input job --every --files-per-batch"
     main_settings = scoring.MAIN_SETTINGS
     add(
@@ -221,21 +266,23 @@ def build_parser() -> argparse.ArgumentParser:
         scoring.HOLDOUT_SETTINGS,
         patience=scoring.HOLDOUT_PATIENCE,
     )
-    add(score_delivery, "input output --score-parts", main_settings)
+    delivery = f"input output --score-parts {raw_files} {label} --providers"
+    add(score_delivery, delivery, main_settings)
     add(validate, "scores charges")
-    add(load, "input output --strict")
-    add(train, "input model --skip-bad-records", monthly.FINAL_SETTINGS)
-    add(score_stored, "input model output --skip-bad-records")
-    add(merge_revisions, "input revisions output")
-    add(evaluate, "input output --score --threshold")
-    add(tune, "input --skip-bad-records --trials", main_settings)
-    add(backtest, "input output --skip-bad-records", main_settings)
-    add(query, "name input output")
-    add(stream_ingest, stream)
-    add(stream_cohorts, f"{stream} --score --threshold")
-    add(stream_standings, stream)
-    add(stream_labels, stream)
-    add(stream_scores, f"{stream} --threshold", monthly.FINAL_SETTINGS)
+    add(load, f"input output --strict {raw_files}")
+    add(train, f"input model {portfolio} --calibrate", monthly.FINAL_SETTINGS)
+    add(retrain, f"input revisions model --skip-bad-records {raw_files}", monthly.FINAL_SETTINGS)
+    add(score_stored, f"input model output --skip-bad-records {raw_files} --threshold")
+    add(merge_revisions, f"input revisions output {label}")
+    add(evaluate, f"input output --score --threshold {label}")
+    add(tune, f"input output {portfolio} --trials", main_settings)
+    add(backtest, f"input output {portfolio}", main_settings)
+    add(query, "name input output --set")
+    add(stream_ingest, f"{stream} {raw_files}")
+    add(stream_cohorts, f"{stream} --score --threshold {label}")
+    add(stream_standings, f"{stream} {label}")
+    add(stream_labels, f"{stream} {label}")
+    add(stream_scores, f"{stream} --threshold {label} --providers", monthly.FINAL_SETTINGS)
     return parser
 
 
@@ -251,12 +298,33 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(error, file=sys.stderr)
         return 1
     if report is not None:
-        report.show(_SHOWN_ROWS, truncate=False)
+        report.show(_PREVIEW_ROWS, truncate=False)
     return 0
 
 
-def _portfolio(spark: SparkSession, args: Args, with_new: bool = True) -> Portfolio:
-    return Portfolio.open(spark, args.input, with_new=with_new, strict=not args.skip_bad_records)
+def _portfolio(
+    spark: SparkSession, args: Args, with_new: bool = True, base: Rules = Rules()
+) -> Portfolio:
+    strict, rules = not args.skip_bad_records, _rules(args, base)
+    return Portfolio.open(spark, args.input, with_new=with_new, strict=strict, rules=rules)
+
+
+def _rules(args: Args, base: Rules = Rules()) -> Rules:
+    given = {field.name: getattr(args, field.name, None) for field in fields(Rules)}
+    return replace(base, **{name: value for name, value in given.items() if value is not None})
+
+
+def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
+    known = list(inspect.signature(function).parameters)[2:]
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in known:
+            raise InputError(f"No parameter {name}; this query takes: {', '.join(known) or 'none'}")
+        try:
+            values[name] = json.loads(text)
+        except ValueError as error:
+            raise InputError(f"The value of {name} is not JSON: {text}") from error
+    return values
 
 
 def _settings(args: Args) -> BoostingSettings:

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tardygrade import schema as S
-from tardygrade.functions.billing import POLICIES, decision, email_class
+from tardygrade.functions.billing import (
+    DAYS_TO_DEFAULT,
+    POLICIES,
+    PUBLIC_PROVIDERS,
+    STANDARD_THRESHOLD,
+    decision,
+    email_class,
+)
 from tardygrade.operators import features
-from tardygrade.operators.charges import PLACEHOLDER_LABEL, join_customers, join_profiles
+from tardygrade.operators.charges import (
+    PLACEHOLDER_LABEL,
+    join_customers,
+    join_profiles,
+    with_label,
+)
+from tardygrade.operators.contacts import contact_lists
 from tardygrade.operators.ordered import number_rows
 from tardygrade.plans.monthly import update_history
-from tardygrade.queries.inputs import joined_past, labelled_past, stacked_charges
+from tardygrade.queries.inputs import joined_past, stacked_charges
 from tardygrade.runtime import scratch_path
 from tardygrade.sources.tables import read_table
 
 
-def label_charges(spark: SparkSession, folder: str) -> DataFrame:
+def label_charges(
+    spark: SparkSession, folder: str, days_to_default: int = DAYS_TO_DEFAULT
+) -> DataFrame:
     """Days late and the default label of every past charge."""
-    return labelled_past(spark, folder).select(S.ROW_ID, S.CUSTOMER, S.COHORT, S.DAYS_LATE, S.LABEL)
+    labelled = with_label(read_table(spark, folder, S.PAST_CHARGES), days_to_default)
+    return labelled.select(S.ROW_ID, S.CUSTOMER, S.COHORT, S.DAYS_LATE, S.LABEL)
 
 
 def enrich_charges(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +54,12 @@ def date_features(spark: SparkSession, folder: str) -> DataFrame:
     return joined.withColumns(derived).select(S.ROW_ID, S.MASTER_ROW, *derived)
 
 
-def email_domain_class(spark: SparkSession, folder: str) -> DataFrame:
+def email_domain_class(
+    spark: SparkSession, folder: str, providers: Sequence[str] = PUBLIC_PROVIDERS
+) -> DataFrame:
     """Each master record's e-mail domain as public provider, corporate or missing."""
     return read_table(spark, folder, S.CUSTOMER_MASTER).select(
-        S.ROW_ID, S.CUSTOMER, email_class(S.EMAIL_DOMAIN).alias(S.EMAIL_CLASS)
+        S.ROW_ID, S.CUSTOMER, email_class(S.EMAIL_DOMAIN, providers).alias(S.EMAIL_CLASS)
     )
 
 
@@ -69,6 +89,13 @@ def flag_new_charges(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.NEW_CHARGES).select(S.ROW_ID, S.CUSTOMER, S.COHORT, *flags)
 
 
+def customers_to_contact(
+    spark: SparkSession, folder: str, threshold: float = STANDARD_THRESHOLD
+) -> DataFrame:
+    """Each cohort's customers with a flagged new charge, riskiest first by the bureau's grade."""
+    return contact_lists(read_table(spark, folder, S.NEW_CHARGES), S.BUREAU_GRADE, threshold)
+
+
 def merge_charge_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored payment history after its revisions are merged in and it is labelled again."""
     merged = update_history(

@@ -47,3 +47,15 @@ FROM new
 MERGE_CHARGE_REVISIONS = f"""{WITH_REVISIONS}
 SELECT row_id, revision_id, {CHARGE_COLUMNS}, inadimplente FROM revised
 """
+
+CUSTOMERS_TO_CONTACT = f"""{WITH_CHARGES}
+SELECT safra_ref, id_cliente,
+    row_number() OVER (PARTITION BY safra_ref ORDER BY max(nota_bureau) DESC, id_cliente)
+        AS contact_rank,
+    count(*) AS n_scored, count(*) FILTER (nota_bureau >= 0.5) AS n_flagged,
+    max(nota_bureau) AS max_score,
+    sum(valor_a_pagar) FILTER (nota_bureau >= 0.5) AS flagged_amount,
+    min(data_vencimento) FILTER (nota_bureau >= 0.5) AS first_due
+FROM new WHERE id_cliente IS NOT NULL AND nota_bureau IS NOT NULL
+GROUP BY safra_ref, id_cliente HAVING max(nota_bureau) >= 0.5
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tardygrade import schema as S
 from tardygrade.functions.billing import email_class
 from tardygrade.models.store import load_encoding, save_encoding
+from tardygrade.operators import drift
 from tardygrade.operators.charges import (
     billed_customers,
     join_customers,
@@ -25,7 +26,12 @@ from tardygrade.operators.features import EXTENDED_NUMBERS, MAIN_LABEL_HISTORY,
 from tardygrade.operators.medians import impute_medians
 from tardygrade.operators.splits import holdout_cohorts, split_name, with_folds
 from tardygrade.plans.ingest import Delivery
-from tardygrade.plans.matrices import extended_matrices, main_matrices, training_matrix
+from tardygrade.plans.matrices import (
+    extended_matrices,
+    main_matrices,
+    separate_feature_tables,
+    training_matrix,
+)
 from tardygrade.plans.portfolio import Portfolio
 from tardygrade.queries.inputs import labelled_past, past_portfolio, stacked_charges
 from tardygrade.runtime import run_together, scratch_path, stage
@@ -93,6 +99,11 @@ def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrices.scoring.select(*S.JOINED_KEY, *numbers, *_INDICATORS)
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the scoring matrix is from that of the training matrix."""
+    return drift.feature_drift(*separate_feature_tables(Portfolio.open(spark, folder)))
+
+
 def model_matrix_extended(spark: SparkSession, folder: str) -> DataFrame:
     """The aligned training and scoring matrices of the extended feature set."""
     matrices = extended_matrices(Portfolio.open(spark, folder))

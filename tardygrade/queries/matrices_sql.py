@@ -68,6 +68,37 @@ SELECT row_id, master_row, profile_row, {_each(_IMPUTED_OR_ZERO, _MAIN)},
 FROM new_alone
 """
 
+FEATURE_DRIFT = f"""{WITH_FEATURES},
+sides AS (
+    SELECT true AS is_past, [{_each("{0}::DOUBLE", f"{_MAIN} {_LABEL_HISTORY}")}] AS numbers,
+        [{_each(_INDICATOR, _TEXTS)}] AS levels FROM main_set
+    UNION ALL SELECT false, [{_each("{0}::DOUBLE", _MAIN)}, 0, 0], [{_each(_INDICATOR, _TEXTS)}]
+    FROM new_alone),
+every_level AS (
+    SELECT unnest(levels) AS level FROM sides UNION SELECT unnest([{_each("'{0}_nan'", _TEXTS)}])),
+cells AS (
+    SELECT is_past, unnest([{_each("'{0}'", f"{_MAIN} {_LABEL_HISTORY}")}]) AS feature_name,
+        unnest(numbers) AS given FROM sides
+    UNION ALL SELECT is_past, level, list_contains(levels, level)::INT
+    FROM (SELECT *, unnest((SELECT list(level) FROM every_level)) AS level FROM sides)),
+imputed AS (
+    SELECT *, coalesce(given, median(given) OVER (PARTITION BY feature_name, is_past)) AS x
+    FROM cells),
+ranked AS (
+    SELECT *, count(x) FILTER (is_past) OVER up_to / nullif(count(x) FILTER (is_past) OVER whole, 0)
+        - count(x) FILTER (NOT is_past) OVER up_to
+            / nullif(count(x) FILTER (NOT is_past) OVER whole, 0) AS gap
+    FROM imputed
+    WINDOW whole AS (PARTITION BY feature_name),
+        up_to AS (PARTITION BY feature_name ORDER BY round(x, 6)))
+SELECT feature_name, count(x) FILTER (is_past) AS n_past, count(x) FILTER (NOT is_past) AS n_new,
+    count(x) FILTER (is_past AND given IS NULL) AS n_filled_past,
+    count(x) FILTER (NOT is_past AND given IS NULL) AS n_filled_new,
+    avg(x) FILTER (is_past) AS mean_past, avg(x) FILTER (NOT is_past) AS mean_new,
+    max(abs(gap)) AS ks_distance
+FROM ranked GROUP BY feature_name
+"""
+
 MODEL_MATRIX_EXTENDED = f"""{WITH_FEATURES}
 SELECT origin, row_id, master_row, profile_row, nullif(inadimplente, -1) AS inadimplente,
     {_each(_IMPUTED, _EXTENDED)}, {_each(_NAMED_INDICATOR, _TEXTS)}

@@ -1,4 +1,8 @@
-"""Queries that fit boosted trees. ``rounds`` sets the length, or the limit, of every fit."""
+"""Queries that fit boosted trees.
+
+``rounds`` sets the length, or the limit, of every fit. ``patience`` is the number of rounds without
+a better validation AUC after which a fit stops.
+"""
 
 from __future__ import annotations
 
@@ -18,32 +22,40 @@ from tardygrade.models.boosting import (
     lay_out,
     top_features,
 )
+from tardygrade.models.calibration import RAW_PROBABILITY, Calibration, calibration_bands
 from tardygrade.models.store import ScoringModel
+from tardygrade.models.validation import PATIENCE
+from tardygrade.operators.charges import stack_charges
 from tardygrade.operators.metrics import scored_rows, threshold_sweep
-from tardygrade.operators.splits import split_in_time, with_folds
-from tardygrade.plans import monthly, scoring
+from tardygrade.operators.splits import FOLDS, split_in_time
+from tardygrade.plans import monthly, retraining, scoring
 from tardygrade.plans.matrices import extended_matrices, main_feature_table, training_matrix
 from tardygrade.plans.portfolio import Portfolio
 from tardygrade.queries.inputs import QUICK_ROUNDS, joined_past, past_portfolio
-from tardygrade.runtime import run_together, scratch_path, small_table
+from tardygrade.runtime import run_together, scratch_path, small_table, stage
 from tardygrade.sources.tables import read_table
 
 
 def score_cross_validated(
-    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
 ) -> DataFrame:
     """The main job: cross-validate, evaluate, refit, and score every new charge."""
     portfolio, output = Portfolio.open(spark, folder), scratch_path(spark, "scoring")
-    return scoring.score_cross_validated(portfolio, output, _settings(rounds), refit_rounds=rounds)
+    return scoring.score_cross_validated(
+        portfolio, output, _settings(rounds), refit_rounds=rounds, patience=patience
+    )
 
 
 def score_temporal_holdout(
-    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+    spark: SparkSession,
+    folder: str,
+    rounds: int = QUICK_ROUNDS,
+    patience: int = scoring.HOLDOUT_PATIENCE,
 ) -> DataFrame:
     """Validate the extended features on the latest cohorts, refit, and score every new charge."""
     portfolio, output = Portfolio.open(spark, folder), scratch_path(spark, "scoring")
     settings = replace(scoring.HOLDOUT_SETTINGS, rounds=rounds)
-    return scoring.score_temporal_holdout(portfolio, output, settings)
+    return scoring.score_temporal_holdout(portfolio, output, settings, patience=patience)
 
 
 def score_delivered_files(
@@ -85,23 +97,60 @@ def train_early_stopping(
     )
 
 
-def out_of_fold_scores(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
+) -> DataFrame:
     """Every past charge scored by a model that never trained on it."""
-    scores = _cross_validate(spark, folder, rounds).scores()
+    scores = _cross_validate(spark, folder, rounds, patience).scores()
     return scores.select(*S.JOINED_KEY, S.LABEL, S.FOLD, S.PROBABILITY)
 
 
-def fold_auc(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def fold_auc(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
+) -> DataFrame:
     """The AUC of each of five stratified folds, and their mean."""
-    return _cross_validate(spark, folder, rounds).fold_report()
+    return _cross_validate(spark, folder, rounds, patience).fold_report()
 
 
 def out_of_fold_policies(
-    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
+) -> DataFrame:
+    """The precision and recall that each collection policy can expect from calibrated scores."""
+    scores = stage(out_of_fold_scores(spark, folder, rounds, patience), "out-of-fold")
+    calibrated = Calibration.learn(scored_rows(scores, S.PROBABILITY)).apply(scores)
+    policies = threshold_sweep(scored_rows(calibrated, S.PROBABILITY))
+    return policies.withColumn("round_limit", F.lit(rounds))
+
+
+def score_calibration(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
+) -> DataFrame:
+    """The model's out-of-fold probabilities against the observed default shares, in ten bands."""
+    scores = out_of_fold_scores(spark, folder, rounds, patience)
+    bands = calibration_bands(scored_rows(scores, S.PROBABILITY))
+    return bands.select(*bands.columns[:3], F.lit(rounds).alias("round_limit"), *bands.columns[3:])
+
+
+def score_calibrated(
+    spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS, patience: int = PATIENCE
 ) -> DataFrame:
-    """The precision and recall that each collection policy can expect from the model."""
-    scores = _cross_validate(spark, folder, rounds).scores()
-    return threshold_sweep(scored_rows(scores, S.PROBABILITY))
+    """Raw and calibrated probabilities: out of fold for past charges, from the store for new."""
+    portfolio, store = Portfolio.open(spark, folder), scratch_path(spark, "model")
+    past = monthly.train_calibrated(portfolio, store, _settings(rounds), patience)
+    both = stack_charges(past, monthly.score_new_charges(portfolio, store))
+    limit = F.lit(rounds).alias("round_limit")
+    return both.select(S.ORIGIN, *S.JOINED_KEY, S.LABEL, limit, RAW_PROBABILITY, S.PROBABILITY)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+    """Store last month's model, then challenge it with one trained on the revised history."""
+    old, store = past_portfolio(spark, folder), scratch_path(spark, "model")
+    revised = retraining.apply_revisions(old, read_table(spark, folder, S.CHARGE_REVISIONS))
+    last_month, _ = retraining.training_cutoffs(revised)
+    earlier, _ = split_in_time(main_feature_table(old.joined_past()), last_month)
+    incumbent, sizes = retraining.fit_model(earlier, _settings(rounds), old.rules)
+    incumbent.save(store)
+    return retraining.retrain_and_promote(revised, store, _settings(rounds), sizes)
 
 
 def refit_final_model(spark: SparkSession, folder: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
@@ -176,6 +225,8 @@ def _matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix
 
 
-def _cross_validate(spark: SparkSession, folder: str, rounds: int) -> validation.CrossValidation:
-    folded = lay_out(with_folds(_matrix(spark, folder)))
-    return validation.CrossValidation.run(folded, _settings(rounds))
+def _cross_validate(
+    spark: SparkSession, folder: str, rounds: int, patience: int
+) -> validation.CrossValidation:
+    folded = lay_out(_matrix(spark, folder), FOLDS)
+    return validation.CrossValidation.run(folded, _settings(rounds), patience)

@@ -1,13 +1,16 @@
 """The whole jobs, run through the command line and judged by what they write."""
 
 import pyarrow.compute as pc
+import pytest
 
 from tardygrade import schema as S
 from tardygrade.cli import build_parser, main
+from tardygrade.models.store import ScoringModel
 from tardygrade.plans.monthly import read_score_table
 from tardygrade.queries.inputs_sql import WITH_CHARGES
 from tardygrade.queries.profiles_sql import CLASS_DISTRIBUTION
 from tardygrade.queries.training import score_delivered_files
+from tardygrade.rules import Rules
 from tardygrade.sources.score_files import read_score_file
 from tardygrade.sources.tables import read_table
 from tests import awkward_tables
@@ -90,6 +93,9 @@ def test_scoring_a_cohort_again_leaves_the_other_cohorts_alone(spark, awkward_fo
     second = set(read_score_table(spark, output).collect())
     assert untouched < second
     assert {row.row_id for row in second - untouched} == set(tables[S.NEW_CHARGES][0].to_pylist())
+    flagged = {row[3:5] for row in second - untouched if row[5] >= 0.5 and row[3] is not None}
+    contacts = read_table(spark, output, "customers_to_contact").select(S.CUSTOMER, S.COHORT)
+    assert set(map(tuple, contacts.collect())) == flagged
 
 
 def test_the_reporting_commands_write_their_tables(spark, awkward_folder, tmp_path):
@@ -122,9 +128,42 @@ def test_a_delivered_score_file_can_be_checked_on_its_own(spark, small_folder, t
 
 
 def test_tuning_and_backtesting_report_their_results(spark, awkward_folder, tmp_path, capsys):
-    assert main(["tune", awkward_folder, "--rounds", "1", "--trials", "2"]) == 0
-    assert capsys.readouterr().out.count('"learning_rate"') == 2
     output = str(tmp_path)
+    assert main(["tune", awkward_folder, output, "--rounds", "1", "--trials", "2"]) == 0
+    assert capsys.readouterr().out.count('"learning_rate"') == 2
+    assert read_table(spark, output, "tuning_trials").count() == 2
     assert main(["backtest", awkward_folder, output, "--rounds", "1"]) == 0
     summary = read_table(spark, output, "evaluation_summary").first()
     assert summary.n_rows == read_table(spark, output, "backtest").count() > 0
+
+
+@pytest.mark.parametrize("command", ["score --folds 2 --refit-rounds 1", "score-holdout"])
+def test_a_rerun_replaces_what_a_scoring_job_wrote(spark, small_folder, tmp_path, command):
+    def run_and_count():
+        assert main([*command.split(), small_folder, str(tmp_path), "--rounds", "1"]) == 0
+        counts = "SELECT count(*) FROM '{0}/part-*{0.suffix}'"
+        return {path.name: run_sql(tmp_path, counts.format(path))[1] for path in tmp_path.iterdir()}
+
+    first = run_and_count()
+    assert "scores.csv" in first and run_and_count() == first
+
+
+def test_a_query_takes_parameters(spark, awkward_folder, tmp_path, capsys):
+    command = ["query", "label_charges", awkward_folder, str(tmp_path), "--set"]
+    assert main([*command, "days_to_default=9"]) == 0
+    least = f"SELECT min({S.DAYS_LATE}) FROM label_charges WHERE {S.LABEL} = 1"
+    assert run_sql(tmp_path, least)[1] == [(9,)]
+    assert main([*command, "rounds=9"]) == 1
+    assert "takes: days_to_default" in capsys.readouterr().err
+
+
+def test_only_a_better_candidate_is_promoted_and_keeps_the_rules(spark, awkward_folder, tmp_path):
+    model = str(tmp_path)
+    stump = ["--rounds", "1", "--max-depth", "0"]
+    rules = ["--days-to-default", "7", "--providers", "firma.example"]
+    assert main(["train", awkward_folder, model, *stump, *rules]) == 0
+    assert main(["retrain", awkward_folder, awkward_folder, model, *stump]) == 0
+    assert [path.name for path in tmp_path.iterdir()] == ["version-1"]
+    assert main(["retrain", awkward_folder, awkward_folder, model, "--rounds", "2"]) == 0
+    promoted = ScoringModel.load(spark, model)
+    assert (promoted.trees.rounds, promoted.rules) == (2, Rules(7, ["firma.example"]))

@@ -9,7 +9,7 @@ QUERIES = [query for query in all_queries().values() if sql_for(query)]
 
 
 def test_no_statement_has_lost_its_query():
-    assert len(QUERIES) == 51
+    assert len(QUERIES) == 53
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -6,7 +6,7 @@ import pytest
 
 from tardygrade import schema as S
 from tardygrade.queries import training
-from tardygrade.queries.inputs_sql import WITH_CHARGES
+from tardygrade.queries.inputs_sql import WITH_CHARGES, WITH_REVISIONS
 from tardygrade.queries.streams import stream_score_new_charges
 from tests.helpers import assert_matches_sql, pairwise_auc, run_sql
 
@@ -65,9 +65,43 @@ def test_out_of_fold_scores_and_their_reports_agree(spark, awkward_folder):
         assert report.n_defaults == per_fold[report.fold, 1]
         assert report.n_on_time == per_fold[report.fold, 0]
         assert report.auc == pytest.approx(auc_of([r for r in rows if r.fold == report.fold]))
+    bands = training.score_calibration(spark, awkward_folder, ROUNDS).collect()
+    assert [band.band_no for band in bands] == list(range(1, 11))
+    for band in bands:
+        inside = [r[S.LABEL] for r in rows if band.lower_bound <= r[-1] < band.upper_bound]
+        assert (band.n_rows, band.n_defaults, band.n_total) == (len(inside), sum(inside), len(rows))
+
+
+def test_calibrated_scores_agree_with_the_default_share_and_the_policies(spark, awkward_folder):
+    scores = training.score_calibrated(spark, awkward_folder, ROUNDS)
+    rows = assert_scores_every_row(scores, awkward_folder, f"origin, {IDS}", "true")
+    mapped = [row[S.PROBABILITY] for row in sorted(rows, key=lambda row: row.raw_probability)]
+    assert mapped == sorted(mapped)
+    past = [row for row in rows if row.origin == "past"]
+    assert abs(sum(row[S.PROBABILITY] - row[S.LABEL] for row in past)) < 0.01 * len(past)
+    assert auc_of(past) > GOOD_AUC
     for policy in training.out_of_fold_policies(spark, awkward_folder, ROUNDS).collect():
-        flagged = [row[S.LABEL] for row in rows if row[S.PROBABILITY] >= policy.threshold]
+        flagged = [row[S.LABEL] for row in past if row[S.PROBABILITY] >= policy.threshold]
         assert (policy.n_flagged, policy.n_caught) == (len(flagged), sum(flagged))
+        assert policy.round_limit == ROUNDS
+
+
+def test_incumbent_and_candidate_meet_on_the_revised_cohorts(spark, awkward_folder):
+    incumbent, candidate = training.retrain_and_promote(spark, awkward_folder, ROUNDS).collect()
+
+    def joined_rows(history, cohorts):
+        sql = f"""{WITH_REVISIONS} SELECT count(*), sum(inadimplente) FROM {history} c
+            LEFT JOIN customer_master m ON c.id_cliente IS NOT DISTINCT FROM m.id_cliente
+            LEFT JOIN profiles p ON c.id_cliente IS NOT DISTINCT FROM p.id_cliente
+                AND c.safra_ref = p.safra_ref WHERE c.safra_ref {cohorts}"""
+        return run_sql(awkward_folder, sql)[1][0]
+
+    assert incumbent[1:3] == joined_rows("past", "< '2023-13'")
+    assert candidate[1:3] == joined_rows("revised", f"< '{FIRST_HELD_OUT}'")
+    assert incumbent[3:5] == candidate[3:5] == joined_rows("revised", f">= '{FIRST_HELD_OUT}'")
+    assert min(incumbent.valid_auc, candidate.valid_auc) > GOOD_AUC
+    is_better = candidate.valid_auc > incumbent.valid_auc
+    assert (incumbent.is_current, candidate.is_current) == (not is_better, is_better)
 
 
 def test_the_stored_final_model_fits_its_rows(spark, awkward_folder):
