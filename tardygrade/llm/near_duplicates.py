@@ -140,9 +140,12 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     Of several rows with that id, one with the smallest text stays. Rows without a doc_id are
     reduced to one for each text.
     """
-    duplicates = _class_roots(docs, method, BLOCK_SHINGLES)
+    # The duplicates grow with the corpus; hashing them per partition saves sorting the texts.
+    duplicates = _class_roots(docs, method, BLOCK_SHINGLES).hint("shuffle_hash")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(duplicates, F.col("doc_id") == F.col("node"), "anti")
+    if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
+        return kept.select("row.*")
     anonymous = F.when(F.col("doc_id").isNull(), F.sha2(utf8("row.text"), 256))
     chosen = F.min_by("row", utf8("row.text"))
     return kept.groupBy("doc_id", anonymous).agg(chosen.alias("row")).select("row.*")

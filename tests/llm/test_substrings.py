@@ -7,8 +7,9 @@ import re
 import pytest
 
 from tardygrade.llm.queries import repeated_passages
+from tardygrade.llm.queries_sql import REPEATED_PASSAGES
 from tardygrade.llm.substrings import find_repeats, remove_repeats
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, settings
 from tests.llm.corpora import documents, table_rows, words
 
 
@@ -76,4 +77,6 @@ def test_the_report_on_the_sample_corpus(spark, medium_folder):
         (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for *counts, kept in by_every_window(rows, 50)
     ]
-    assert_same_rows(repeated_passages(spark, medium_folder).collect(), expected)
+    report = repeated_passages(spark, medium_folder)
+    assert_same_rows(report.collect(), expected)
+    assert_matches_sql(report, medium_folder, REPEATED_PASSAGES)
