@@ -1,10 +1,9 @@
-"""Looking the queries, and their SQL, up by name."""
+"""Looking the queries up by name."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
-
-
-def sql_for(query: Query) -> str | None:
-    """The DuckDB SQL that states a query's result, if there is any."""
-    module = f"{query.__module__}_sql"
-    if find_spec(module) is None:
-        return None
-    return getattr(import_module(module), query.__name__.upper(), None)

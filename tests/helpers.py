@@ -2,6 +2,8 @@
 
 import math
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,14 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def sql_for(query):
+    """The DuckDB SQL that states a query's result, if there is any."""
+    module = f"{query.__module__}_sql"
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(folder, sql):
     """Run DuckDB SQL over a folder's tables; return (name, Spark type) pairs and the rows."""
     with duckdb.connect() as connection:

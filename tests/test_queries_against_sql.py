@@ -2,8 +2,8 @@
 
 import pytest
 
-from tardygrade.queries.catalog import all_queries, sql_for
-from tests.helpers import assert_matches_sql
+from tardygrade.queries.catalog import all_queries
+from tests.helpers import assert_matches_sql, sql_for
 
 QUERIES = [query for query in all_queries().values() if sql_for(query)]
 
