@@ -24,6 +24,9 @@ from tardygrade.llm.words import run_starts, sliding_minimum, utf8
 WINDOW_BYTES = 32
 NEIGHBOURHOOD = 32
 MIN_POPULARITY = 8
+# A shorter text has too few such features to compare, and adds all of its short windows.
+SHORT_TEXT_BYTES = 128
+SHORT_WINDOW_BYTES = 6
 
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
@@ -86,7 +89,10 @@ class Digester:
 
     def digest(self, text: bytes) -> str:
         """The chain of filters that holds a text's distinct features, in base64."""
-        windows = (text[start : start + WINDOW_BYTES] for start in self.feature_starts(text))
+        windows = [text[start : start + WINDOW_BYTES] for start in self.feature_starts(text)]
+        if len(text) < SHORT_TEXT_BYTES:
+            ends = range(SHORT_WINDOW_BYTES, len(text) + 1)
+            windows += [text[end - SHORT_WINDOW_BYTES : end] for end in ends]
         features = np.fromiter(dict.fromkeys(map(xxhash.xxh3_64_intdigest, windows)), np.uint64)
         filters = np.zeros((-(-len(features) // FEATURES_PER_FILTER), FILTER_BITS), bool)
         bits = (features[:, None] >> _BIT_SHIFTS) % np.uint64(FILTER_BITS)

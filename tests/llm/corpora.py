@@ -28,7 +28,7 @@ def words(count, seed):
 def prose(count, seed):
     """Sentences of short common words and long rare ones."""
     rng = random.Random(seed)
-    mixed = [rng.choice(["the", "of", "and", "in", word, word, word]) for word in words(count, seed)]
+    mixed = [rng.choice(["the", "of", "and", "in", *[word] * 3]) for word in words(count, seed)]
     sentences = (" ".join(mixed[start : start + 9]) for start in range(0, count, 9))
     return " ".join(f"{sentence[0].upper()}{sentence[1:]}." for sentence in sentences)
 

@@ -36,7 +36,7 @@ def test_features_are_the_popular_rare_windows(digester):
     assert digester.feature_starts(text) == popular
 
 
-@pytest.mark.parametrize("length", [60, 600, 30_000])
+@pytest.mark.parametrize("length", [7, 60, 600, 30_000])
 def test_likeness_falls_with_the_shared_part(digester, length):
     text, other = prose(length, 100).encode(), prose(length, 101).encode()
     own = digester.digest(text)

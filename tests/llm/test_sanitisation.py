@@ -43,7 +43,8 @@ def sanitised(spark, texts, policy=DisclosurePolicy()):
 
 
 def test_the_linear_searches_equal_the_plain_patterns():
-    bits = [*"@@..a-+ (é_", "b.c", "1", "0255", "256", "1.2.3", "+1 555 0100", "4111 1111 1111 1111"]
+    bits = [*"@@..a-+ (é_", "b.c", "1", "0255", "256", "1.2.3"]
+    bits += ["+1 555 0100", "4111 1111 1111 1111"]
     rng, kinds = random.Random(1), set()
     for _ in range(20_000):
         text = "".join(rng.choices(bits, k=rng.randrange(14)))
