@@ -87,7 +87,7 @@ def _number_drift(values: DataFrame) -> DataFrame:
 
 
 def _indicators(rows: DataFrame, side: str) -> DataFrame:
-    """The indicator that each text of each row sets, and those for missing values without a side."""
+    """The indicator that each text of each row sets and, on no side, those of missing values."""
     names = F.array(*map(indicator_name, text_columns(rows))).cast("array<string>")
     always = list_features(rows.where(F.lit(False)), numbers=()).select(F.lit(None), _NAME)
     return rows.select(F.lit(side).alias(S.ORIGIN), F.explode(names).alias(_NAME)).union(always)

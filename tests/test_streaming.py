@@ -145,8 +145,9 @@ def test_csv_files_are_loaded_as_they_appear(spark, small_folder, tmp_path):
     _, expected = run_sql(small_folder, TYPED_CHARGES)
     loaded = [(Path(row[0]).name, *row[1:]) for row in ingest.read_charges(spark, job).collect()]
     assert_same_rows(loaded, expected)
-    numbered = f"""SELECT file_name, rank() OVER (PARTITION BY file_name ORDER BY line_no) record_no,
-        * EXCLUDE (file_name, line_no) FROM ({TYPED_CHARGES})"""
+    numbered = f"""
+        SELECT file_name, rank() OVER (PARTITION BY file_name ORDER BY line_no) record_no,
+            * EXCLUDE (file_name, line_no) FROM ({TYPED_CHARGES})"""
     assert_matches_sql(ingest.read_numbered_charges(spark, job), small_folder, numbered)
     records = "line_no > 1 AND line_text <> '' AND dataset IN ('dev', 'teste')"
     _, [(n_records,)] = run_sql(small_folder, f"SELECT count(*) FROM input_lines WHERE {records}")
