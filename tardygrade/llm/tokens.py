@@ -10,11 +10,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LENGTH = 48
 _WORD_GAP = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
+# How the byte-level splitter cuts a text that holds only printable ASCII and Latin letters.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_LATIN_WORD = re.compile(rf"[{_LATIN}]+(?=[\x00-@\[-`{{-\x7F]|\Z)")
+_PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?\d+| ?[^\s\d{_LATIN}]+|\s+(?!\S)|\s+")
+_NOT_LATIN = re.compile(rf"[^ -~\t\n\r{_LATIN}]")
 
 
 def text_encoder(definition: str) -> Callable[[str], bytes]:
@@ -30,24 +33,10 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer.no_padding()
 
     def encode(text: str) -> bytes:
-        return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return _by_word(tokenizer, encode) if _is_plain_byte_level(tokenizer) else encode
-
-
-class _Memo(dict):
-    """Remembers what ``compute`` returns for short keys, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[_Memo, str], bytes]):
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(self, key)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(key) <= _REMEMBERED_LENGTH:
-            self[key] = value
-        return value
+    return _WordMemo(tokenizer, encode).encode if _is_plain_byte_level(tokenizer) else encode
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -60,32 +49,45 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _by_word(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Cut where the byte-level splitter is sure to: before a word's space, after its letters."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    letters = re.findall(f"[ {_LATIN}]", "".join(map(chr, range(0x250))))
-    spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in letters}
-    merge = tokenizer.model.tokenize
-    bare = _Memo(lambda _, chunk: encode(chunk))
-
-    def encode_after_space(memo: _Memo, chunk: str) -> bytes:
-        word = _LATIN_WORD.match(chunk)
-        if word is None:
-            return encode(" " + chunk)
-        if word.end() < len(chunk):
-            return memo[word[0]] + bare[chunk[word.end() :]]
-        return _packed([token.id for token in merge((" " + chunk).translate(spelling))])
-
-    spaced = _Memo(encode_after_space)
-
-    def encode_text(text: str) -> bytes:
-        if any(token in text for token in added):
-            return encode(text)
-        first, *rest = _WORD_GAP.split(text)
-        return bare[first] + b"".join(map(spaced.__getitem__, rest))
-
-    return encode_text
+class _WordMemo(dict):
+    """Encodes a text word by word, since the byte-level splitter always cuts before a word's space.
 
+    A key of bytes is a word that follows a space, and a key of text is one piece of such a word.
+    Only short keys are remembered, and a full memo starts afresh.
+    """
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def __init__(self, tokenizer: Tokenizer, encode_whole: Callable[[str], bytes]):
+        self._encode_whole = encode_whole
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._merge = tokenizer.model.tokenize
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = [spell(chr(code))[0][0] for code in range(ord(_LATIN[-1]) + 1)]
+        highest = max(tokenizer.get_vocab().values())
+        self._packed = [number.to_bytes(ID_BYTES, "little") for number in range(highest + 1)]
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text."""
+        if any(token in text for token in self._added):
+            return self._encode_whole(text)
+        if _OTHER_SPACE.search(text):
+            first, *words = map(str.encode, _WORD_GAP.split(text))
+        else:
+            first, *words = text.encode().split(b" ")
+        return self._encode_whole(first.decode()) + b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, key: bytes | str) -> bytes:
+        text = key if isinstance(key, str) else " " + key.decode()
+        is_one_piece = isinstance(key, str) or key.isalpha()
+        if not is_one_piece and _NOT_LATIN.search(text):
+            ids = self._encode_whole(text)
+        elif is_one_piece or len(pieces := _PIECE.findall(text)) == 1:
+            packed, tokens = self._packed, self._merge(text.translate(self._spelling))
+            ids = b"".join([packed[token.id] for token in tokens])
+        else:
+            pieces[0] = pieces[0][1:].encode()
+            ids = b"".join(map(self.__getitem__, pieces))
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(key) <= _REMEMBERED_LENGTH:
+            self[key] = ids
+        return ids
