@@ -8,7 +8,8 @@
    Text is sent only to the automata of which it holds a passage's first window, and the automata
    compare the words themselves. One with much text to read is copied to as many tasks as needed.
 
-Counts are combined before each shuffle, and no group outgrows one document.
+Counts are combined before each shuffle, and no group outgrows one document. Joins hash their
+narrow side within each partition, so that neither texts nor windows are sorted for them.
 """
 
 from __future__ import annotations
@@ -59,18 +60,20 @@ def find_repeats(
     routes = materialize(_routes(_windows(stretches, width), passages, width), "routes")
 
     load = F.ceil(F.sum(F.col("end") - F.col("start")) / words_per_task)
-    copies = routes.groupBy("shard").agg(load.alias("copies"))
+    copies = materialize(routes.groupBy("shard").agg(load.alias("copies")), "automaton-copies")
     listed = F.collect_list(F.struct("offset", "windows", "first_doc_id"))
     automata = (
         passages.groupBy("shard")
         .agg(listed.alias("passages"))
         .join(copies, "shard")
+        .hint("shuffle_hash")
         .join(stretches.withColumnRenamed("stretch", "shard"), "shard")
         .select("shard", F.explode(all_of("copies")).alias("copy"), "text", "passages")
     )
     excerpt = F.expr("substring_index(substring_index(text, ' ', `end`), ' ', start - `end`)")
     excerpts = (
         routes.join(copies, "shard")
+        .hint("shuffle_hash")
         .join(stretches, "stretch")
         .select(
             "shard",
@@ -107,7 +110,8 @@ def remove_repeats(
     cuts = later.groupBy("doc_id", "version").agg(
         F.collect_set(F.array("start", "end")).alias("spans")
     )
-    marked = _texts(docs).join(materialize(cuts, "cuts"), ["doc_id", "version"], "left")
+    cuts = materialize(cuts, "cuts").hint("shuffle_hash")
+    marked = _texts(docs).join(cuts, ["doc_id", "version"], "left")
     return map_rows(
         marked.select("doc_id", "text", "spans"),
         _cut,
@@ -156,7 +160,7 @@ def _suspect_stretches(texts: DataFrame, width: int) -> DataFrame:
         .agg(F.collect_set(F.array("start", "end")).alias("spans"))
     )
     stretches = map_rows(
-        texts.join(materialize(suspects, "suspects"), "doc_id"),
+        texts.join(materialize(suspects, "suspects").hint("shuffle_hash"), "doc_id"),
         cut_out,
         "doc_id bigint, version bigint, first bigint, text binary",
     )
@@ -229,7 +233,7 @@ def _routes(windows: DataFrame, passages: DataFrame, width: int) -> DataFrame:
     """The words, from start to end, of each stretch that an automaton has to read."""
     start = (F.col("place") % _STRETCH_WINDOWS).cast("int")
     return (
-        windows.join(passages, F.col("window") == F.col("head"))
+        windows.join(passages.hint("shuffle_hash"), F.col("window") == F.col("head"))
         .groupBy(F.shiftright("place", _OFFSET_BITS).alias("stretch"), "shard")
         .agg(F.min(start).alias("start"), F.max(start + F.col("windows") + width - 1).alias("end"))
     )
