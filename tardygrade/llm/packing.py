@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade.llm.tasks import Rows, map_groups, map_rows, materialize
-from tardygrade.llm.tokens import ID_BYTES, text_encoder
+from tardygrade.llm.tokens import ID_TYPE, encode_texts, load_tokenizer
+from tardygrade.llm.words import utf8
 from tardygrade.operators.ordered import number_rows
 
 SEQUENCE_TOKENS = 1024
 PARTITION_PIECES = 20_000
 
 _STAIRCASES = 12
+_TEXT_BYTES_AT_ONCE = 1 << 25
 _PLACES = (
     "partition bigint, key bigint, rank bigint, length bigint, bin bigint, offset bigint, "
     "is_full boolean, gap bigint"
@@ -80,19 +83,20 @@ def pack_documents(
         exchanges: The most rounds of exchange. They end earlier when one saves no sequence.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = end_id.to_bytes(ID_BYTES, "little")
+    end = np.array([end_id], ID_TYPE)
 
     def cut(rows: Rows) -> Rows:
-        encode = text_encoder(definition)
-        for doc_id, text in rows:
-            ids = encode(text or "") + end
-            total, start = len(ids) // ID_BYTES, 0
-            for piece, stop in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
-                yield doc_id, piece, start, stop - start, ids[start * ID_BYTES : stop * ID_BYTES]
-                start = stop
+        tokenizer = load_tokenizer(definition)
+        for doc_ids, texts in _batches(rows):
+            for doc_id, ids in zip(doc_ids, encode_texts(tokenizer, texts)):
+                stops = range(len(ids) % capacity + 1, len(ids) + 2, capacity)
+                ids = np.concatenate([ids, end], dtype=ID_TYPE)
+                for piece, (start, stop) in enumerate(pairwise([0, *stops])):
+                    yield doc_id, piece, start, stop - start, ids[start:stop].tobytes()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    pieces = map_rows(docs.select("doc_id", F.make_valid_utf8("text")), cut, schema)
+    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    pieces = map_rows(valid.select("doc_id", utf8()), cut, schema)
     pieces = materialize(pieces.withColumn("key", F.monotonically_increasing_id()), "pieces")
     short = pieces.where(F.col("length") < capacity)
     places = _place(short.select("key", "doc_id", "length"), capacity, partition_pieces, exchanges)
@@ -153,6 +157,19 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
     return int(np.max(bounds))
 
 
+def _batches(rows: Rows) -> Iterator[Iterator[tuple]]:
+    """The ids and the texts of as many documents at a time as are tokenized together."""
+    batch, size = [], 0
+    for doc_id, text in rows:
+        batch.append((doc_id, text))
+        size += 256 + len(text)
+        if size >= _TEXT_BYTES_AT_ONCE:
+            yield zip(*batch)
+            batch, size = [], 0
+    if batch:
+        yield zip(*batch)
+
+
 def _place(items: DataFrame, capacity: int, partition_pieces: int, exchanges: int) -> DataFrame:
     def pack(rows: DataFrame, partition: Column) -> DataFrame:
         dealt = rows.select(

@@ -1,42 +1,55 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once."""
 
 from __future__ import annotations
 
-import re
-import struct
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_LENGTH = 48
-_WORD_GAP = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?!\S)")
-# How the byte-level splitter cuts a text that holds only printable ASCII and Latin letters.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?\d+| ?[^\s\d{_LATIN}]+|\s+(?!\S)|\s+")
-_NOT_LATIN = re.compile(rf"[^ -~\t\n\r{_LATIN}]")
+# What the byte-level splitter is sure to keep in one piece, and the last letter of that range.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_LAST_LATIN = ord("ɏ")
 
+# Kinds of bytes, as tables of 0 and 1. A solid byte is sure not to begin any white space.
+_LETTER = bytes(code < 128 and chr(code).isalpha() for code in range(256))
+_OTHER_ASCII = bytes(code < 128 and not chr(code).isalpha() for code in range(256))
+_BLANK = bytes(code in b" \t\n\r" for code in range(256))
+_BREAK = bytes(code in b"\t\n\r" for code in range(256))
+_SOLID = bytes(32 < code < 127 or 0xC2 < code < 0xE1 or code > 0xE3 for code in range(256))
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """Return a function from a text to its ids, as little-endian unsigned 32-bit integers.
+_TEXTS_AT_ONCE = 64
 
-    The ids are those of ``encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    Args:
-        definition: The JSON text of a tokenizer.
-    """
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON text, set to neither truncate nor pad."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
 
-    def encode(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return _WordMemo(tokenizer, encode).encode if _is_plain_byte_level(tokenizer) else encode
+def encode_texts(tokenizer: Tokenizer, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """The ids that ``encode(text, add_special_tokens=False)`` gives for each UTF-8 text."""
+    starts = range(0, len(texts), _TEXTS_AT_ONCE)
+    parts = [_cut(tokenizer, texts[start : start + _TEXTS_AT_ONCE]) for start in starts]
+    # One empty chunk more gives a dictionary even to texts without any.
+    chunks = pa.chunked_array([*(part.values for part in parts), [""]], pa.large_string())
+    numbered = chunks.dictionary_encode().combine_chunks()
+    distinct = _encode_distinct(tokenizer, numbered.dictionary)
+
+    done = 0
+    for part in parts:
+        encoded = distinct.take(numbered.indices.slice(done, len(part.values)))
+        ids, done = encoded.values.to_numpy(), done + len(encoded)
+        for start, end in pairwise(encoded.offsets.take(part.offsets).to_pylist()):
+            yield ids[start:end]
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -46,48 +59,59 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and not any(token.strip().isalpha() for token in _added_tokens(tokenizer))
     )
 
 
-class _WordMemo(dict):
-    """Encodes a text word by word, since the byte-level splitter always cuts before a word's space.
-
-    A key of bytes is a word that follows a space, and a key of text is one piece of such a word.
-    Only short keys are remembered, and a full memo starts afresh.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, encode_whole: Callable[[str], bytes]):
-        self._encode_whole = encode_whole
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._merge = tokenizer.model.tokenize
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _cut(tokenizer: Tokenizer, texts: Sequence[bytes]) -> pa.LargeListArray:
+    """Cut each text into chunks where no token spans the cut and the tokenizer looks no further."""
+    text_bounds = np.cumsum([0, *map(len, texts)])
+    data = b"".join(texts)
+
+    def is_a(kind: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(kind), bool)
+
+    cuts = np.zeros(len(data) + 1, bool)
+    if _is_plain_byte_level(tokenizer):
+        # Before the last blank ahead of a word, after it unless it is a space, and after letters.
+        solid = is_a(_SOLID)[1:]
+        cuts[:-2] = is_a(_BLANK)[:-1] & solid
+        cuts[1:-1] |= is_a(_BREAK)[:-1] & solid
+        cuts[1:-1] |= is_a(_LETTER)[:-1] & is_a(_OTHER_ASCII)[1:]
+        cuts[text_bounds - 1] = False
+        for token in map(str.encode, _added_tokens(tokenizer)):
+            for start, end in pairwise(text_bounds) if token in data else ():
+                cuts[start:end] &= data.find(token, start, end) < 0
+    cuts[text_bounds] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    chunks = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+    return pa.LargeListArray.from_arrays(offsets.searchsorted(text_bounds), chunks)
+
+
+def _encode_distinct(tokenizer: Tokenizer, chunks: pa.Array) -> pa.Array:
+    """A list of ids for each chunk. Plain words skip the splitter, which takes most of the time."""
+    is_word, spelled = np.zeros(len(chunks), bool), []
+    if _is_plain_byte_level(tokenizer):
+        is_word = pc.match_substring_regex(chunks, _LATIN_WORD).to_numpy(zero_copy_only=False)
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = [spell(chr(code))[0][0] for code in range(ord(_LATIN[-1]) + 1)]
-        highest = max(tokenizer.get_vocab().values())
-        self._packed = [number.to_bytes(ID_BYTES, "little") for number in range(highest + 1)]
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        if any(token in text for token in self._added):
-            return self._encode_whole(text)
-        if _OTHER_SPACE.search(text):
-            first, *words = map(str.encode, _WORD_GAP.split(text))
-        else:
-            first, *words = text.encode().split(b" ")
-        return self._encode_whole(first.decode()) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, key: bytes | str) -> bytes:
-        text = key if isinstance(key, str) else " " + key.decode()
-        is_one_piece = isinstance(key, str) or key.isalpha()
-        if not is_one_piece and _NOT_LATIN.search(text):
-            ids = self._encode_whole(text)
-        elif is_one_piece or len(pieces := _PIECE.findall(text)) == 1:
-            packed, tokens = self._packed, self._merge(text.translate(self._spelling))
-            ids = b"".join([packed[token.id] for token in tokens])
-        else:
-            pieces[0] = pieces[0][1:].encode()
-            ids = b"".join(map(self.__getitem__, pieces))
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(key) <= _REMEMBERED_LENGTH:
-            self[key] = ids
-        return ids
+        spelling = [spell(chr(code))[0][0] for code in range(_LAST_LATIN + 1)]
+        spelling[ord("\n")] = "\n"
+        spelled = "\n".join(chunks.filter(is_word).to_numpy(False)).translate(spelling).splitlines()
+
+    merge = tokenizer.model.tokenize
+    words = ([token.id for token in merge(word)] for word in spelled)
+    others = (
+        tokenizer.encode(chunk, add_special_tokens=False).ids
+        for chunk in chunks.filter(~is_word).to_pylist()
+    )
+    ids, ends = array("I"), array("q", [0])
+    for some in chain(words, others):
+        ids.fromlist(some)
+        ends.append(len(ids))
+    encoded = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+    return encoded.take(np.argsort(np.argsort(~is_word, kind="stable")))

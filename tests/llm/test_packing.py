@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tardygrade.llm.packing import best_fit, lower_bound, pack_documents
 from tardygrade.llm.queries import TOKENIZER_FILE, packed_pieces
-from tardygrade.llm.tokens import text_encoder
+from tardygrade.llm.tokens import encode_texts, load_tokenizer
 from tests.llm.corpora import documents, prose, table_rows
 
 
@@ -54,12 +54,14 @@ def assert_gapless(pieces, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_by_word_changes_no_id(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
+    tokenizer = load_tokenizer(definition)
     bits = [*"   \n\t\x1c\x85  ́'.,_7²×éßɏ中😀s", "'ll", "the", "Qzx", "<|endoftext|>"]
     rng = random.Random(1)
-    for _ in range(5000):
-        text = "".join(rng.choices(bits, k=rng.randrange(14)))
-        assert unpacked(encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids, text
+    mixed = ["".join(rng.choices(bits, k=rng.randrange(14))) for _ in range(20_000)]
+    for texts in (mixed, [""], ["", "a"], ["?"]):
+        encoded = encode_texts(tokenizer, [text.encode() for text in texts])
+        for text, ids in zip(texts, encoded, strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 @settings(deadline=None, database=None, max_examples=300)
