@@ -95,7 +95,7 @@ class PositionalIndex:
         placed = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
         by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
         return (
-            placed.join(frequencies, "term", "left")
+            placed.join(materialize(frequencies, "term-frequencies"), "term", "left")
             .groupBy("phrase_id")
             .agg(by_rarity.alias("terms"))
             .select("*", F.size("terms").alias("length"), F.posexplode("terms").alias("rank", "it"))
