@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 1024
 PARTITION_PIECES = 20_000
 
 _STAIRCASES = 12
-_TEXT_BYTES_AT_ONCE = 1 << 25
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _PLACES = (
     "partition bigint, key bigint, rank bigint, length bigint, bin bigint, offset bigint, "
     "is_full boolean, gap bigint"
