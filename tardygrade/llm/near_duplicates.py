@@ -10,7 +10,9 @@ Pairs are never listed. Exact copies are set aside first. Each bucket of equal s
 its smallest document, the pivot, and a text travels once to each of its pivots, where a task
 links candidates unless they are already connected. A pivot's canopy that is too large for one
 task is cut into blocks that all include the pivot. Whatever is then left outside the canopy's
-largest class is compared with every block, so the cut loses no link.
+largest class is compared with every block, so the cut loses no link. Boilerplate can leave very
+many such strays; they are first thinned out by a count of shingles that proves most of them
+unable to link.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BLOCK_SHINGLES = 2_000_000
 
 # Even a short text weighs this much, which bounds the number of texts in a block.
 _TEXT_WEIGHT = 4_000
+# Thinning out the strays costs about as much as copying their canopy this many times.
+_FEW_STRAY_BLOCKS = 4
 _KEYS_AT_ONCE = 1 << 21
 _LINKS = "node bigint, root bigint"
 
@@ -174,7 +178,7 @@ def _class_roots(docs: DataFrame, method: OrderMinHash, block_shingles: int) ->
     cut_members = members.where("blocks > 1")
     if cut_members.isEmpty():
         return roots
-    tiles = _stray_tiles(cut_members, roots, block_shingles)
+    tiles = _stray_tiles(cut_members, roots, method, block_shingles)
     links = map_groups(tiles, ["pivot", "stray_block", "block"], ["class_id"], link, _LINKS)
     return connected_components(roots.union(links))
 
@@ -191,12 +195,12 @@ def _sketch_all(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return map_rows(texts, sketch, schema)
 
 
-def _shared(rows: DataFrame, key: str, smallest: str) -> DataFrame:
-    """The values of ``key`` that several documents have, with the smallest of their ids.
+def _shared(rows: DataFrame, key: str, smallest: str, owner: str = "doc_id") -> DataFrame:
+    """The values of ``key`` that several owners have, with the smallest of their ids.
 
     They are stored, because Spark splits the hot keys of a join only between plain inputs.
     """
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(smallest), F.max("doc_id").alias("last"))
+    ends = rows.groupBy(key).agg(F.min(owner).alias(smallest), F.max(owner).alias("last"))
     return materialize(ends.where(F.col(smallest) < F.col("last")).drop("last"), f"shared-{key}")
 
 
@@ -214,24 +218,76 @@ def _canopies(sketched: DataFrame, texts: DataFrame, block_shingles: int) -> Dat
     return materialize(sized.join(texts, "doc_id"), "canopies")
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
-    """Bring each block of strays, the members outside the largest class, to each block."""
-    classed = members.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn(
-        "class_id", F.coalesce("root", "doc_id")
-    )
+def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of canopies with several classes, with the largest one and the block counts."""
     stray_weight = F.sum("weight") - F.max("weight")
-    unsettled = (
-        classed.groupBy("pivot", "class_id")
+    pivots = (
+        members.groupBy("pivot", "class_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("pivot")
         .agg(
             F.max(F.struct("weight", "class_id"))["class_id"].alias("largest"),
+            F.ceil(F.sum("weight") / block_shingles).alias("blocks"),
             F.ceil(stray_weight / block_shingles).alias("stray_blocks"),
         )
         .where("stray_blocks > 0")
     )
-    classed = classed.join(materialize(unsettled, "unsettled-pivots"), "pivot")
-    classed = materialize(classed, "unsettled-canopies")
+    members = members.select("pivot", "doc_id", "class_id", "weight", "text")
+    members = members.join(materialize(pivots, "unsettled-pivots"), "pivot")
+    return materialize(members, "unsettled-canopies")
+
+
+def _linkable(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Leave out the members that cannot reach the threshold with a text of another class.
+
+    A shingle that no other class has is an unmatched column in any such alignment, and the
+    partner brings at least as many of these as the member of its canopy that has the fewest.
+    """
+
+    def list_shingles(rows: Rows) -> Rows:
+        for *ids, text in rows:
+            yield *ids, label_occurrences(method.shingles(terms(text) or [text])).view(np.int64)
+
+    keys = ["doc_id", "version"]
+    members = members.withColumn("version", F.xxhash64("text"))
+    listed = map_rows(
+        members.select(*keys, "class_id", "text").distinct(),
+        list_shingles,
+        "doc_id bigint, version bigint, class_id bigint, shingles array<bigint>",
+    )
+    shingles = materialize(listed.withColumn("length", F.size("shingles")), "shingles").select(
+        *keys, "class_id", "length", F.explode("shingles").alias("shingle")
+    )
+    counts = (
+        shingles.join(_shared(shingles, "shingle", "first", "class_id"), "shingle", "semi")
+        .groupBy(*keys, "length")
+        .agg(F.count("*").alias("matchable"))
+    )
+    counts = materialize(counts, "matchable-shingles")
+    fewest = (
+        members.join(counts.drop("version"), "doc_id")
+        .groupBy("pivot")
+        .agg(F.min(F.col("length") - F.col("matchable")).alias("fewest_unmatched"))
+    )
+    columns = F.col("length") + F.col("fewest_unmatched")
+    return (
+        members.join(counts.hint("shuffle_hash"), keys)
+        .join(materialize(fewest, "fewest-unmatched"), "pivot")
+        .where(F.col("matchable") >= method.threshold * columns - 1e-6)
+    )
+
+
+def _stray_tiles(
+    members: DataFrame, roots: DataFrame, method: OrderMinHash, block_shingles: int
+) -> DataFrame:
+    """Bring each block of strays, the members outside the largest class, to each block."""
+    classed = members.join(roots, F.col("doc_id") == F.col("node"), "left")
+    classed = classed.withColumn("class_id", F.coalesce("root", "doc_id"))
+    classed = _unsettled(classed, block_shingles)
+    is_crowded = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+    if not classed.where(is_crowded).isEmpty():
+        thinned = _unsettled(_linkable(classed.where(is_crowded), method), block_shingles)
+        classed = classed.where(~is_crowded).unionByName(thinned)
 
     def spread(rows: DataFrame, stray_blocks, blocks, is_query: bool) -> DataFrame:
         rows = rows.withColumn("stray_block", F.explode(stray_blocks))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tardygrade.llm import near_duplicates
 from tardygrade.llm.components import connected_components
 from tardygrade.llm.near_duplicates import (
     BLOCK_SHINGLES,
@@ -19,6 +20,7 @@ from tardygrade.llm.near_duplicates import (
     near_duplicate_classes,
 )
 from tardygrade.llm.queries import duplicate_classes
+from tardygrade.llm.tasks import map_groups
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, table_rows, terms_of, words
 
@@ -94,6 +96,33 @@ def test_no_link_is_lost_however_a_family_is_cut(spark, block_shingles):
     assert_same_rows(found.collect(), classes_from_every_pair(rows))
 
 
+def test_texts_that_share_only_boilerplate_are_not_all_compared(spark, monkeypatch):
+    sent = []
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    # With 200 shingles of boilerplate, texts link if their own words add up to 50 at most.
+    own_words = [40] * 200 + [24, 26, 26, 27]
+    rows = [(n, " ".join(words(204, 0) + words(own, n + 1))) for n, own in enumerate(own_words)]
+    rows += [(300 + n, rows[n][1] + " again") for n in range(10)]
+    found = near_duplicate_classes(documents(spark, rows), block_shingles=20_000)
+    assert_same_rows(found.collect(), classes_from_every_pair(rows))
+    assert sent[1] < len(rows) <= sent[0]
+
+
+def test_thinning_keeps_the_texts_that_link_right_at_the_threshold(spark):
+    own_words = [24, 26, 27, 40]
+    rows = [(n, " ".join(words(204, 0) + words(own, n + 1))) for n, own in enumerate(own_words)]
+    members = documents(spark, rows).selectExpr(
+        "0 pivot", "doc_id", "doc_id class_id", "binary(text) text"
+    )
+    kept = near_duplicates._linkable(members, OrderMinHash())
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_odd_rows(spark):
     long = " ".join(words(60_000, 1))
     rows = [(1, None), (2, ""), (3, "?!"), (4, "??"), (5, "Two words"), (6, "two, words!")]
