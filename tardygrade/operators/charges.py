@@ -15,7 +15,7 @@ from tardygrade.runtime import stage
 # The label that the extended feature set gives to charges whose outcome is not known yet.
 PLACEHOLDER_LABEL = -1
 
-_SALT = "_salt"
+_SALT, _PART = "_salt", "_part"
 _DECLARED = {S.ORIGIN, S.DAYS_LATE, S.LABEL}.union(*S.DECLARED_TYPES.values())
 
 
@@ -70,8 +70,7 @@ def join_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
 
 def billed_customers(charges: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer data that ``join_customers`` would attach, once per customer and not charge."""
-    billed, unsalted = charges.select(S.CUSTOMER).distinct(), FanOut([S.CUSTOMER], {}, {})
-    return _attach(billed, customers, unsalted, S.MASTER_ROW, S.CUSTOMER_MASTER)
+    return join_customers(charges.select(S.CUSTOMER).distinct(), customers)
 
 
 def join_profiles(charges: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -95,16 +94,20 @@ def _attach(
 
     Both lookups grow with the portfolio, so there is no broadcast hint: Spark broadcasts one only
     if its size is under the threshold, and otherwise splits a heavy customer's charges over
-    several tasks with the adaptive skew join. Keys that multiply rows are salted.
+    several tasks with the adaptive skew join. Keys that a lookup repeats get a grid of tasks.
 
     A name on both sides gets ``_x`` on the left and ``_y`` on the right, except that a declared
     column keeps its name in the table that declares it.
     """
     keys = list(fan_out.keys)
     if fan_out.salts:
-        charges = charges.withColumn(_SALT, fan_out.left_salt(id_columns(charges)))
-        lookup = lookup.withColumn(_SALT, fan_out.right_salts())
+        charges = charges.withColumn(_SALT, fan_out.one_of(fan_out.salts, id_columns(charges)))
+        lookup = lookup.withColumn(_SALT, fan_out.all_of(fan_out.salts))
         keys.append(_SALT)
+    if fan_out.parts:
+        charges = charges.withColumn(_PART, fan_out.all_of(fan_out.parts))
+        lookup = lookup.withColumn(_PART, fan_out.one_of(fan_out.parts, [S.ROW_ID]))
+        keys.append(_PART)
     lookup = lookup.withColumnsRenamed({S.ROW_ID: row_name, **{key: f"_{key}" for key in keys}})
     clashes = set(charges.columns) & set(lookup.columns)
     stay_right = set(S.DECLARED_TYPES[table])
@@ -112,4 +115,8 @@ def _attach(
     left = charges.withColumnsRenamed({name: f"{name}_x" for name in clashes - stay_left})
     right = lookup.withColumnsRenamed({name: f"{name}_y" for name in clashes - stay_right})
     matches = [F.equal_null(F.col(key), F.col(f"_{key}")) for key in keys]
-    return left.join(right, matches, "left").drop(_SALT, *[f"_{key}" for key in keys])
+    joined = left.join(right, matches, "left")
+    if fan_out.parts:
+        # A key with several parts is known to match, so a part that is empty must add no row.
+        joined = joined.where(F.isnotnull(f"_{_PART}") | (fan_out.of_key(fan_out.parts) == 1))
+    return joined.drop(_SALT, _PART, *[f"_{key}" for key in keys])

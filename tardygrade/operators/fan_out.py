@@ -1,15 +1,16 @@
-"""Salts for the keys of a join that are repeated on both sides.
+"""A grid of tasks for each key of a left join that is much repeated on the right.
 
-The adaptive skew join splits partitions that *read* much. It cannot see a key whose few rows on
-each side multiply into many, so such keys are found beforehand: their left rows are dealt over
-several salts, and their right rows copied to each. Salts steer the plan and never a result.
+The adaptive skew join splits left partitions that *read* much. It cannot see a key whose few rows
+on each side multiply into many, and it cannot split the right side of a left join at all. Such
+keys are found beforehand. Their left rows are dealt over *salts* and their right rows over *parts*,
+and each row is copied along the other axis. The grid steers the plan and never a result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tardygrade.functions.literals import literal
 JOINED_ROWS_SETTING = "spark.tardygrade.joinedRowsPerTask"
 DEFAULT_JOINED_ROWS = 1_000_000
 
+# A number for some keys. Each key is given by its hash, which is quick to test, and as exact JSON.
+Counts = Mapping[tuple[int, str], int]
+
 # Up to this many matches, a key's output is close enough to its input for the skew join.
 _FEW_MATCHES = 4
 _MOST_REPEATED_KEYS = 4096
@@ -26,50 +30,76 @@ _MOST_REPEATED_KEYS = 4096
 
 @dataclass(frozen=True)
 class FanOut:
-    """The matches and salts of a join's most repeated keys, by their hashes."""
+    """The matches of a join's most repeated keys, and their salts and parts if several."""
 
     keys: Sequence[str]
-    matches: Mapping[int, int]
-    salts: Mapping[int, int]
+    matches: Counts = field(default_factory=dict)
+    salts: Counts = field(default_factory=dict)
+    parts: Counts = field(default_factory=dict)
 
     @classmethod
     def measure(
         cls, left: DataFrame, right: DataFrame, keys: Sequence[str], after: FanOut | None = None
     ) -> FanOut:
-        """Count keys alone. A stream, or a right side that Spark will broadcast, needs no salts.
+        """Count keys alone. A stream, or a right side that Spark will broadcast, needs no grid.
+
+        Keys whose types differ between the sides get none either, as equal ones hash differently.
 
         Args:
             after: An earlier join that will have multiplied the rows of ``left``.
         """
-        if left.isStreaming or _will_be_broadcast(right):
-            return cls(keys, {}, {})
-        key = F.xxhash64(*keys)
-        repeated = right.groupBy(key).count().where(F.col("count") > _FEW_MATCHES)
-        matches = dict(repeated.orderBy(F.desc("count")).take(_MOST_REPEATED_KEYS))
+        same_types = left.select(*keys).dtypes == right.select(*keys).dtypes
+        if left.isStreaming or not same_types or _will_be_broadcast(right):
+            return cls(keys)
+        key = F.struct(F.xxhash64(*keys), _as_json(keys))
+        repeated = right.groupBy(*keys).count().where(F.col("count") > _FEW_MATCHES)
+        ranked = repeated.select(key, "count").orderBy(F.desc("count"))
+        matches = dict(ranked.take(_MOST_REPEATED_KEYS))
         if not matches:
-            return cls(keys, {}, {})
+            return cls(keys)
 
-        copies = after.of_key(after.matches) if after else F.lit(1)
-        sizes = left.where(key.isin(list(matches))).groupBy(key).agg(F.sum(copies)).collect()
+        copies = F.sum(after.of_key(after.matches) if after else F.lit(1)).alias("count")
+        counted = left.where(_may_be_among(keys, matches)).groupBy(*keys).agg(copies)
+        left_rows = dict(counted.select(key, "count").collect())
         conf = left.sparkSession.conf
         per_task = int(conf.get(JOINED_ROWS_SETTING, str(DEFAULT_JOINED_ROWS)))
         most = 4 * int(conf.get("spark.sql.shuffle.partitions"))
-        salts = {k: min(math.ceil(rows * matches[k] / per_task), rows, most) for k, rows in sizes}
-        return cls(keys, matches, {k: count for k, count in salts.items() if count > 1})
 
-    def of_key(self, counts: Mapping[int, int]) -> Column:
+        salts, parts = {}, {}
+        for name, right_rows in matches.items():
+            rows = left_rows.get(name, 1)
+            tasks = min(math.ceil(rows * right_rows / per_task), most)
+            # A grid in the proportions of the two sides copies the fewest rows.
+            balanced = math.isqrt(tasks * right_rows // rows)
+            parts[name] = min(max(balanced, math.ceil(right_rows / per_task)), tasks)
+            salts[name] = min(math.ceil(tasks / parts[name]), rows)
+        return cls(keys, matches, _several(salts), _several(parts))
+
+    def of_key(self, counts: Counts) -> Column:
         """The count of a row's key, or 1 if it has none."""
-        key = F.xxhash64(*self.keys)
-        listed = F.element_at(literal(dict(counts), "map<string,bigint>"), key.cast("string"))
-        return F.when(key.isin(list(counts)), listed).otherwise(1)
+        by_json = {text: count for (_, text), count in counts.items()}
+        listed = F.try_element_at(literal(by_json, "map<string,bigint>"), _as_json(self.keys))
+        return F.coalesce(F.when(_may_be_among(self.keys, counts), listed), F.lit(1))
+
+    def one_of(self, counts: Counts, ids: Sequence[str]) -> Column:
+        """The one salt or part that a row is dealt to."""
+        return F.pmod(F.xxhash64(*ids), self.of_key(counts))
+
+    def all_of(self, counts: Counts) -> Column:
+        """A generator of all the salts or parts that a row is copied to."""
+        return F.explode(F.sequence(F.lit(0), self.of_key(counts) - 1))
+
+
+def _as_json(keys: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*keys))
+
+
+def _may_be_among(keys: Sequence[str], counts: Counts) -> Column:
+    return F.xxhash64(*keys).isin([hashed for hashed, _ in counts])
 
-    def left_salt(self, ids: Sequence[str]) -> Column:
-        """The one salt of a left row."""
-        return F.pmod(F.xxhash64(*ids), self.of_key(self.salts))
 
-    def right_salts(self) -> Column:
-        """A generator of all the salts of a right row."""
-        return F.explode(F.sequence(F.lit(0), self.of_key(self.salts) - 1))
+def _several(counts: Counts) -> Counts:
+    return {name: count for name, count in counts.items() if count > 1}
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
-from tardygrade.operators.charges import enrich
+from tardygrade.operators.charges import billed_customers, enrich, join_customers
 from tardygrade.operators.encoding import FeatureSpace, list_features
 from tardygrade.operators.fan_out import JOINED_ROWS_SETTING
 from tardygrade.operators.standings import customer_standings
@@ -78,6 +78,24 @@ def test_a_key_repeated_on_both_sides_is_spread_over_tasks(spark):
     assert tasks.total() == 200 * 6 * 8 and max(tasks.values()) < 0.3 * tasks.total()
 
 
+@pytest.mark.parametrize("join", [join_customers, billed_customers])
+@pytest.mark.parametrize("rows_per_task", [1, 40])
+def test_a_customer_with_a_third_of_the_master_is_spread_over_tasks(spark, join, rows_per_task):
+    def table(customers):
+        return spark.createDataFrame(enumerate(customers), f"{S.ROW_ID} long, {S.CUSTOMER} long")
+
+    # Customer 1 has so few records that some of its parts stay empty, and 2 is never billed.
+    master = table([*[None] * 600, *[1] * 5, *[2] * 200, *range(3, 1000)])
+    billed = table([None, None, 1, 1, 3, 4, -1])
+    expected = join(billed, master).collect()
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, NO_BROADCASTS | uncoalesced | {JOINED_ROWS_SETTING: rows_per_task}):
+        joined = join(billed, master).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], expected)
+    read = {(row.task, row[S.MASTER_ROW]) for row in joined if row[S.CUSTOMER] is None}
+    assert max(Counter(task for task, _ in read).values()) < 0.4 * 600
+
+
 def test_features_and_evaluation_compute_their_input_once(spark, small_folder, tmp_path):
     assert "Join" not in executed_plan(history.risk_features(spark, small_folder))
     reads = spark.sparkContext.accumulator(0)
