@@ -1,4 +1,7 @@
-"""Estimates with a stated error, from summaries that shuffle no rows."""
+"""Estimates with a stated error, from summaries that shuffle no rows.
+
+Quantiles come from KLL sketches, which are random: two runs can differ within the stated error.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +18,10 @@ from tardygrade.operators.metrics import SCORE
 from tardygrade.operators.ordered import with_bucket
 from tardygrade.runtime import small_table
 
-# Quantiles are off by at most one part in this many of the values, by rank.
-_ACCURACY = 5000
-# One task merges the sketch of every input task, so the number of input tasks is held to this.
-_MAX_SKETCHES = 8192
+# With sketches of this size, 99 in 100 quantiles are off by less than 0.0002 in rank.
+_SKETCH_SIZE = 16_384
+# The sketches of the input tasks are merged in this many groups before one task merges those.
+_MERGE_GROUPS = 1024
 _AUC_POINTS = 2000
 _DISTINCT_STANDARD_ERROR = 0.01
 
@@ -27,14 +30,9 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
     """Per column: the exact ``n_values`` that are finite, and their estimated ``quantiles``."""
-    values = rows.select(*map(as_number, columns)).toDF(*columns)
-    summaries = [
-        F.struct(F.lit(name), F.count(column(name)), _quantiles(column(name), shares))
-        for name in columns
-    ]
-    return _sketch(values, F.array(*summaries).alias("summaries")).select(
-        F.inline("summaries").alias("column_name", "n_values", "quantiles")
-    )
+    sketched = _sketch(rows, [as_number(name) for name in columns], shares)
+    listed = sketched.select(F.posexplode("summaries").alias("number", "summary"))
+    return listed.select(F.lit(list(columns))[F.col("number")].alias("column_name"), "summary.*")
 
 
 def distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,13 +66,13 @@ def approx_roc_auc(scored: DataFrame) -> DataFrame:
     The error is one of ranks, so it does not depend on how the scores are spread or tied.
     """
     shares = [(point + 0.5) / _AUC_POINTS for point in range(_AUC_POINTS)]
-    late, on_time = (F.when(F.col(S.LABEL) == label, F.col(SCORE)) for label in (1, 0))
-    sketched = _sketch(
-        scored,
-        F.count(late).alias("n_defaults"),
-        F.count(on_time).alias("n_on_time"),
-        _quantiles(late, shares).alias("late"),
-        _quantiles(on_time, shares).alias("on_time"),
+    by_label = [F.when(F.col(S.LABEL) == label, F.col(SCORE)) for label in (0, 1)]
+    on_time, late = (F.col("summaries")[label] for label in (0, 1))
+    sketched = _sketch(scored, by_label, shares).select(
+        late["n_values"].alias("n_defaults"),
+        on_time["n_values"].alias("n_on_time"),
+        late["quantiles"].alias("late"),
+        on_time["quantiles"].alias("on_time"),
     )
     lead = _pairs_at_least("late", "on_time") - _pairs_at_least("on_time", "late")
     auc = 0.5 + lead / (2 * _AUC_POINTS**2)
@@ -88,7 +86,8 @@ def approx_precision_recall_curve(scored: DataFrame) -> DataFrame:
     """
     percents = range(1, 101)
     late = F.when(F.col(S.LABEL) == 1, F.col(SCORE))
-    thresholds = _sketch(scored, _quantiles(late, [1 - p / 100 for p in percents])).first()[0] or []
+    [summary] = _sketch(scored, [late], [1 - p / 100 for p in percents]).first().summaries
+    thresholds = summary.quantiles or []
 
     banded = with_bucket(scored, "reached", F.col(SCORE), thresholds[::-1])
     bands = banded.groupBy((len(percents) + 1 - F.col("reached")).alias("from_percent"))
@@ -113,13 +112,24 @@ def approx_precision_recall_curve(scored: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    return rows.coalesce(_MAX_SKETCHES).agg(*aggregates)
+def _sketch(rows: DataFrame, values: Sequence[Column], shares: Sequence[float]) -> DataFrame:
+    """One row with ``summaries``: for each of ``values`` its n_values, and quantiles if any."""
+    names = [f"sketch_{number}" for number in range(len(values))]
+    sketches = [F.kll_sketch_agg_double(value.cast("double"), _SKETCH_SIZE) for value in values]
+    merged = (
+        rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_merge_group")
+        .agg(*(sketch.alias(name) for sketch, name in zip(sketches, names)))
+        .agg(*(F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in names))
+    )
+    ranks = F.expr(f"array({', '.join(f'{float(share)!r}D' for share in shares)})")
 
+    def summary(name: str) -> Column:
+        n_values = F.kll_sketch_get_n_double(name)
+        quantiles = F.when(n_values > 0, F.kll_sketch_get_quantile_double(name, ranks))
+        return F.struct(n_values.alias("n_values"), quantiles.alias("quantiles"))
 
-def _quantiles(value: Column, shares: Sequence[float]) -> Column:
-    listed = ", ".join(f"{float(share)!r}D" for share in shares)
-    return F.percentile_approx(value, F.expr(f"array({listed})"), _ACCURACY)
+    return merged.select(F.array(*map(summary, names)).alias("summaries"))
 
 
 def _pairs_at_least(first: str, second: str) -> Column:

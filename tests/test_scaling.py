@@ -11,6 +11,7 @@ from tardygrade import schema as S
 from tardygrade.operators.charges import billed_customers, enrich, join_customers
 from tardygrade.operators.encoding import FeatureSpace, list_features
 from tardygrade.operators.fan_out import JOINED_ROWS_SETTING
+from tardygrade.operators.sketches import column_quantiles
 from tardygrade.operators.standings import customer_standings
 from tardygrade.plans.evaluation import write_evaluation
 from tardygrade.queries import charges, files, history, matrices, metrics
@@ -96,6 +97,16 @@ def test_a_customer_with_a_third_of_the_master_is_spread_over_tasks(spark, join,
     assert max(Counter(task for task, _ in read).values()) < 0.4 * 600
 
 
+def test_sketches_are_merged_in_groups_and_leave_the_scan_its_tasks(spark):
+    rows = spark.range(0, 400_000, 1, 40).selectExpr("double(id) amount", "double(null) rate")
+    sketched = column_quantiles(rows, ["amount", "rate"], [0.25, 0.5])
+    plan = executed_plan(sketched)
+    assert "hashpartitioning(_merge_group" in plan and "Coalesce " not in plan
+    amount, rate = sketched.collect()
+    assert amount.n_values == 400_000 and rate == ("rate", 0, None)
+    assert amount.quantiles == pytest.approx([100_000, 200_000], abs=400)
+
+
 def test_features_and_evaluation_compute_their_input_once(spark, small_folder, tmp_path):
     assert "Join" not in executed_plan(history.risk_features(spark, small_folder))
     reads = spark.sparkContext.accumulator(0)
