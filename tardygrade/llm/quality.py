@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade.functions.isotonic import isotonic_curve
-from tardygrade.llm.tasks import broadcast_if_small, materialize, python_column
+from tardygrade.llm.tasks import can_broadcast, materialize, python_column
 from tardygrade.llm.words import terms, utf8
 
 ACCEPT_FROM = 0.7
@@ -139,16 +139,7 @@ def fit_quality_model(
     Args:
         bandwidth: The kernel's width, in typical distances of a document from the mean.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    labelled = docs.select("doc_id", utf8().alias("text")).join(
-        broadcast_if_small(known, known.count()), "doc_id"
-    )
-    statistics = python_column(document_statistics, "array<double>", "text")
-    examples = materialize(
-        labelled.select(statistics.alias("x"), F.col("quality").cast("double").alias("y")),
-        "quality-examples",
-    )
-
+    examples = materialize(_examples(docs, labels), "quality-examples")
     count, centre, spread = _moments(examples)
     widths = spread * bandwidth * math.sqrt(_STATISTICS)
     features = FourierFeatures.draw(centre, widths, feature_count, seed)
@@ -165,6 +156,17 @@ def fit_quality_model(
     return QualityModel(features, weights, *isotonic_curve(histogram), training_rows=count)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The statistics x and label y of every labelled text. No text is shuffled at any size."""
+    label = F.col("quality").cast("double").alias("y")
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", label)
+    statistics = python_column(document_statistics, "array<double>", utf8()).alias("x")
+    texts = docs.select("doc_id", "text")
+    if can_broadcast(docs.sparkSession, known.count()):
+        return texts.join(F.broadcast(known), "doc_id").select(statistics, "y")
+    return texts.select("doc_id", statistics).join(known, "doc_id").select("x", "y")
+
+
 def _moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     values = [F.col("x")[number] for number in range(_STATISTICS)]
     count, means, deviations = examples.agg(

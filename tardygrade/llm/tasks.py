@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -92,11 +92,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def can_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether ``count`` narrow rows are few enough to send to every executor."""
+    return count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows, known to number ``at_most``, if that is few; else let them shuffle."""
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if at_most <= limit else rows
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, at_most) else rows
 
 
 def one_of(count: Column | str, *keys: Column | str) -> Column:

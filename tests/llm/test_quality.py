@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tardygrade.functions.isotonic import isotonic_curve
+from tardygrade.llm import quality
 from tardygrade.llm.quality import (
     UNTRAINED_SCORE,
     FourierFeatures,
@@ -13,7 +14,9 @@ from tardygrade.llm.quality import (
     fit_quality_model,
 )
 from tardygrade.llm.queries import quality_scores
-from tests.helpers import pairwise_auc
+from tardygrade.llm.tasks import BROADCAST_ROWS_SETTING
+from tardygrade.sources.tables import read_table
+from tests.helpers import executed_plan, pairwise_auc, settings
 from tests.llm.corpora import documents, junk, prose, table_rows
 
 LABELS = "doc_id bigint, quality int"
@@ -41,6 +44,16 @@ def test_summed_equations_give_the_ridge_solution(model):
     assert z.T @ (y - z @ model.weights) == pytest.approx(0.1 * model.weights, abs=1e-8)
 
 
+def test_many_labels_meet_the_statistics_and_not_the_texts(spark, small_folder):
+    tables = [read_table(spark, small_folder, name) for name in ("documents", "labels")]
+    expected = sorted(quality._examples(*tables).collect())
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        examples = quality._examples(*tables)
+        below_statistics = executed_plan(examples).split("EvalPython")[1].split("FileScan")[0]
+        assert sorted(examples.collect()) == expected
+    assert "Exchange" not in below_statistics
+
+
 def test_violators_are_pooled_by_weight():
     scores, shares = isotonic_curve([(0.0, 0, 2), (0.2, 3, 3), (0.6, 0, 1), (0.9, 4, 4)])
     assert scores == pytest.approx([0.0, 0.3, 0.9])
