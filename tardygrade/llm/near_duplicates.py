@@ -34,6 +34,8 @@ BLOCK_SHINGLES = 2_000_000
 _TEXT_WEIGHT = 4_000
 # Thinning out the strays costs about as much as copying their canopy this many times.
 _FEW_STRAY_BLOCKS = 4
+# Before a wide band is filled in, an alignment is sought this close to the diagonal.
+_NARROW_BANDS = (256, 2048, 16_384)
 _KEYS_AT_ONCE = 1 << 21
 _LINKS = "node bigint, root bigint"
 
@@ -102,13 +104,20 @@ def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
     if needed <= 0 or needed > min(len(a), len(b)):
         return needed <= 0
 
-    spare_a, spare_b = len(a) - needed, len(b) - needed
+    widest = min(len(a), len(b)) - needed
+    narrow = [reach for reach in _NARROW_BANDS if 8 * reach < widest]
+    return any(_aligns_within(a, b, needed, reach) for reach in (*narrow, widest))
+
+
+def _aligns_within(a: np.ndarray, b: np.ndarray, needed: int, reach: int) -> bool:
+    """Fill in the band that strays ``reach`` further than the difference in length demands."""
+    behind, ahead = reach + max(len(a) - len(b), 0), reach + max(len(b) - len(a), 0)
     best = np.zeros(len(b) + 1, np.int32)
     for row, symbol in enumerate(a):
-        low, high = max(0, row - spare_a), min(len(b), row + spare_b + 1)
+        low, high = max(0, row - behind), min(len(b), row + ahead + 1)
         reached = np.maximum(best[low + 1 : high + 1], best[low:high] + (b[low:high] == symbol))
         np.maximum.accumulate(reached, out=best[low + 1 : high + 1])
-        if best[high] >= needed or row + 1 - best[high] > spare_a:
+        if best[high] >= needed or row + 1 - best[high] > len(a) - needed:
             break
     return bool(best[high] >= needed)
 

@@ -61,6 +61,15 @@ def test_the_band_loses_no_alignment(a, b):
         assert aligns(np.array(a), np.array(b), needed) == (longest >= needed)
 
 
+@pytest.mark.parametrize("moved", [100, 3000])
+def test_long_texts_align_whether_or_not_a_narrow_band_suffices(moved):
+    symbols = np.arange(30_000)
+    rotated = np.roll(symbols, moved)
+    assert aligns(symbols, rotated, 26_000) and aligns(rotated[:-500], symbols, 26_000)
+    assert aligns(symbols, rotated, 30_000 - moved)
+    assert not aligns(symbols, rotated, 30_001 - moved)
+
+
 def test_sketches_see_order_and_repetition():
     method = OrderMinHash(sketches=4000)
 
