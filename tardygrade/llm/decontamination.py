@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardygrade.llm.tasks import broadcast_if_small, materialize
@@ -36,15 +36,24 @@ class PositionalIndex:
             vocabulary: The column term with all terms that will be searched for. Without it,
                 every word is stored and the index serves any later benchmark.
         """
-        words = F.concat(raw_terms(F.col("text")), F.array(F.lit(_END)))
-        placed = docs.select("doc_id", F.posexplode_outer(words).alias("position", "word"))
-        postings = placed.select(fold_case(F.col("word")).alias("term"), "doc_id", "position")
+        postings = _postings(docs)
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(_END).alias("term"))
             wanted = vocabulary.select("term").union(end).distinct()
             postings = postings.join(broadcast_if_small(wanted, wanted.count()), "term", "semi")
         return cls(materialize(postings, "postings"))
 
+    @classmethod
+    def store(cls, docs: DataFrame, path: str) -> PositionalIndex:
+        """Index every word of ``docs`` into the new folder ``path``, to ``open`` it later."""
+        _postings(docs).write.parquet(path)
+        return cls.open(docs.sparkSession, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
+        """The index that ``store`` wrote."""
+        return cls(spark.read.parquet(path))
+
     def lengths(self) -> DataFrame:
         """doc_id and n_words of every indexed document."""
         ends = self.postings.where(F.col("term") == _END)
@@ -133,6 +142,33 @@ def find_contamination(
     """
     windows = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
     index = PositionalIndex.build(docs, windows.select(F.explode("terms").alias("term")))
+    return _report(index, windows, slop)
+
+
+def search_benchmark(
+    index: PositionalIndex, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 1
+) -> DataFrame:
+    """The report of ``find_contamination`` from a full index, without reading any document."""
+    windows = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
+    return _report(index, windows, slop)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``find_contamination`` calls clean."""
+    report = find_contamination(docs, benchmark, width, slop=0)
+    leaked = materialize(report.where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "anti")
+
+
+def _postings(docs: DataFrame) -> DataFrame:
+    words = F.concat(raw_terms(F.col("text")), F.array(F.lit(_END)))
+    placed = docs.select("doc_id", F.posexplode_outer(words).alias("position", "word"))
+    return placed.select(fold_case(F.col("word")).alias("term"), "doc_id", "position")
+
+
+def _report(index: PositionalIndex, windows: DataFrame, slop: int) -> DataFrame:
     phrases = windows.select("phrase_id", "terms").distinct()
     matches = materialize(index.search(phrases, slop), "phrase-matches")
 
@@ -168,15 +204,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
-) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``find_contamination`` calls clean."""
-    report = find_contamination(docs, benchmark, width, slop=0)
-    leaked = materialize(report.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "anti")
-
-
 def _probes(starts: DataFrame, ranked_terms: DataFrame, slop: int) -> DataFrame:
     """The postings that would support each start."""
     shifts = F.explode(F.lit(list(range(-slop, slop + 1))))

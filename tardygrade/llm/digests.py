@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardygrade.llm.tasks import Rows, map_rows, python_column
@@ -54,8 +54,8 @@ def entropy_classes(text: bytes) -> np.ndarray:
 class Digester:
     """Makes digests under one ranking of the entropy classes, with 0 for the rarest.
 
-    Digests can be compared only if they were made with the same ``ranks``, so store these with
-    any digests that are kept.
+    Digests can be compared only if they were made with the same ``ranks``, so ``save`` these
+    with any digests that are kept.
     """
 
     ranks: np.ndarray
@@ -75,6 +75,15 @@ class Digester:
         by_rarity = sorted(range(ENTROPY_CLASSES), key=lambda kind: (totals.get(kind, 0), -kind))
         return cls(np.argsort(by_rarity))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the ranking as a table of one row into the new folder ``path``."""
+        spark.createDataFrame([(self.ranks.tolist(),)], "ranks array<bigint>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Digester:
+        """Read what ``save`` wrote."""
+        return cls(np.array(spark.read.parquet(path).select("ranks").first().ranks))
+
     def feature_starts(self, text: bytes) -> list[int]:
         """Where the features of a text begin. Any text but the empty one has a feature."""
         if len(text) <= WINDOW_BYTES:

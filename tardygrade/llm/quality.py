@@ -12,11 +12,11 @@ import operator
 import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardygrade.functions.isotonic import isotonic_curve
@@ -42,6 +42,11 @@ _KIND_OF_BYTE = np.array([[code in kind for code in range(256)] for kind in _BYT
 _STATISTICS = len(_BYTE_KINDS) + 9
 _CALIBRATION_BINS = 500
 _ROWS_AT_ONCE = 2048
+_STORED_MODEL = (
+    "centre array<double>, directions array<array<double>>, phases array<double>, "
+    "weights array<double>, curve_scores array<double>, curve_shares array<double>, "
+    "training_rows bigint"
+)
 
 
 def document_statistics(text: bytes) -> np.ndarray:
@@ -118,6 +123,19 @@ class QualityModel:
         """The rows that score well enough, with all columns. An untrained model rejects none."""
         return docs.where(self._score_column() >= accept_from) if self.training_rows else docs
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a table of one row into the new folder ``path``."""
+        arrays = (*astuple(self.features), self.weights, self.curve_scores, self.curve_shares)
+        row = (*(np.asarray(array, float).tolist() for array in arrays), self.training_rows)
+        spark.createDataFrame([row], _STORED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read what ``save`` wrote."""
+        *lists, training_rows = spark.read.parquet(path).first()
+        centre, directions, phases, *rest = map(np.array, lists)
+        return cls(FourierFeatures(centre, directions, phases), *rest, training_rows)
+
     def _score_column(self) -> Column:
         return python_column(self.probability, "double", utf8())
 
