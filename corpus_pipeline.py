@@ -7,6 +7,10 @@ their names. An empty table gives an empty table, and null counts as the empty t
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from tardygrade.llm.quality import fit_quality_model
 from tardygrade.llm.queries import standard_packing
 from tardygrade.llm.sanitisation import sanitise
 from tardygrade.llm.tasks import materialize
-from tardygrade.sources.tables import read_table
+from tardygrade.sources.tables import matching_paths, read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +73,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         rows = materialize(apply_stage(spark, rows, sf_dir), name)
     return rows
+
+
+def run_into(spark: SparkSession, folder: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep the results below ``output`` and return the path of each stage's.
+
+    Every attempt at a stage fills a new subfolder, and a stage that has a finished one is not run
+    again. So a job that was stopped goes on where it was, and other input needs another ``output``.
+    """
+    rows, paths = read_table(spark, folder, "documents"), {}
+    for name, apply_stage in STAGES:
+        if finished := matching_paths(spark, f"{output}/{name}/attempt-*/_SUCCESS"):
+            paths[name] = min(finished).removesuffix("/_SUCCESS")
+        else:
+            paths[name] = f"{output}/{name}/attempt-{uuid.uuid4().hex}"
+            writer = apply_stage(spark, rows, folder).write
+            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            marked.parquet(paths[name])
+        rows = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    for name, path in run_into(spark, args.input, args.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
