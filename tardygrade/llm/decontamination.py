@@ -3,7 +3,8 @@
 The index is a table of postings. A phrase is looked up from its rarest term: each posting of that
 term, moved back by the term's offset, is a possible start, and the postings of the other terms
 are intersected with these starts. Postings meet on (document, position), so neither a frequent
-term nor a passage that many documents share gathers in one task. No Python runs on executors.
+term nor a passage that many documents share gathers in one task. A sieve picks out the lists that
+a step needs, so even a large benchmark shuffles no others. No Python runs on executors.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardygrade.llm.tasks import broadcast_if_small, materialize
+from tardygrade.llm.sieve import possible_matches, without_matches
+from tardygrade.llm.tasks import broadcast_if_small, can_broadcast, materialize
 from tardygrade.llm.words import fold_case, raw_terms
 
 WINDOW_WORDS = 10
@@ -34,13 +36,15 @@ class PositionalIndex:
 
         Args:
             vocabulary: The column term with all terms that will be searched for. Without it,
-                every word is stored and the index serves any later benchmark.
+                every word is stored and the index serves any later benchmark. So it is with a
+                vocabulary too large to broadcast, which would leave out few postings anyway.
         """
         postings = _postings(docs)
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(_END).alias("term"))
             wanted = vocabulary.select("term").union(end).distinct()
-            postings = postings.join(broadcast_if_small(wanted, wanted.count()), "term", "semi")
+            if can_broadcast(docs.sparkSession, wanted.count()):
+                postings = postings.join(F.broadcast(wanted), "term", "semi")
         return cls(materialize(postings, "postings"))
 
     @classmethod
@@ -67,26 +71,22 @@ class PositionalIndex:
         """
         ranked = materialize(self._rank_terms(phrases), "ranked-terms")
         size = ranked.count()
-        rarest = broadcast_if_small(ranked.where(F.col("rank") == 0), size)
-        starts = self.postings.join(rarest, "term").select(
+        rarest = ranked.where(F.col("rank") == 0)
+        anchors = possible_matches(self.postings, rarest, "term")
+        starts = anchors.join(broadcast_if_small(rarest, size), "term").select(
             "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start")
         )
 
         # The second rarest term leaves few false starts, and its postings are still short.
         second = ranked.where(F.col("rank") == F.least(F.lit(1), F.col("length") - 1))
-        second = broadcast_if_small(second, size)
-        likely = _probes(starts, second, slop).join(
-            self.postings.join(second, "term", "semi"), ["doc_id", "position", "term"], "semi"
+        likely = _probes(starts, broadcast_if_small(second, size), slop).join(
+            possible_matches(self.postings, second, "term"), ["doc_id", "position", "term"], "semi"
         )
         likely = materialize(likely.select(*starts.columns).distinct(), "likely-starts")
 
         # The long lists of the other terms are needed in the remaining documents alone.
-        remaining = likely.select("doc_id").distinct()
-        nearby = self.postings.join(
-            broadcast_if_small(remaining, remaining.count()), "doc_id", "semi"
-        )
         found = _probes(likely, broadcast_if_small(ranked, size), slop).join(
-            nearby, ["doc_id", "position", "term"]
+            possible_matches(self.postings, likely, "doc_id"), ["doc_id", "position", "term"]
         )
         matches = found.groupBy("phrase_id", "doc_id", "start", "length").agg(
             F.size(F.collect_set("offset")).alias("terms"),
@@ -159,7 +159,7 @@ def drop_contaminated(
     """The rows of ``docs``, with all their columns, that ``find_contamination`` calls clean."""
     report = find_contamination(docs, benchmark, width, slop=0)
     leaked = materialize(report.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "anti")
+    return without_matches(docs, leaked, "doc_id")
 
 
 def _postings(docs: DataFrame) -> DataFrame:
