@@ -6,6 +6,9 @@ term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in an en
 all probabilities estimated from document counts over the whole corpus. A term that discloses too
 much is generalised to its first letters, or removed if even those disclose too much.
 
+Most entities stand in only one or two texts, too few to tell a telling term from one that is merely
+rare. For these, nearness is the evidence: only the words right beside the entity are weighed.
+
 Documents without an entity are counted, but never shuffled or changed.
 """
 
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade.llm.personal_data import KINDS, Span, blank_out, entity_name, find_entities
+from tardygrade.llm.sieve import possible_matches
 from tardygrade.llm.tasks import Rows, map_rows, materialize, python_column
 from tardygrade.llm.words import TERM, fold_case, raw_terms, spaced_terms, utf8
 
@@ -38,6 +42,8 @@ class DisclosurePolicy:
         threshold: The share of an entity's information from which a term is too revealing.
         min_texts: In how many different texts the two must meet. Copies are no new evidence.
         context_words: How many words from a mention a term may stand and still meet it.
+        close_words: The same for an entity with fewer than ``min_texts`` texts, in all of which
+            the term must then meet it. With 0, such an entity is only masked.
         stem_letters: How much of a term its generalisation keeps.
         protected: Words or phrases to protect besides the patterns, such as names or diagnoses.
     """
@@ -45,6 +51,7 @@ class DisclosurePolicy:
     threshold: float = 0.9
     min_texts: int = 3
     context_words: int = 25
+    close_words: int = 3
     stem_letters: int = 3
     protected: tuple[str, ...] = ()
 
@@ -105,7 +112,11 @@ def _free_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per distinct text and entity: key, copies, entity and the terms around it."""
+    """One row per distinct text and entity: key, copies, entity, terms and close_terms."""
+
+    def around(words: list[tuple], places: list[int], reach: int) -> list[str]:
+        near = (word for at in places for word, _, _ in words[max(at - reach, 0) : at + reach])
+        return list(policy.with_stems(near))
 
     def contexts(rows: Rows) -> Rows:
         for key, raw, copies in rows:
@@ -113,15 +124,16 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             spans = find_entities(text, policy.protected)
             words = list(_free_terms(text, spans))
             starts = [start for _, start, _ in words]
-            around = defaultdict(set)
+            places = defaultdict(list)
             for kind, start, end in spans:
-                at, reach = bisect_left(starts, start), policy.context_words
-                near = words[max(at - reach, 0) : at + reach]
-                around[entity_name(kind, text[start:end])].update(word for word, _, _ in near)
-            for entity, found in around.items():
-                yield key, copies, entity, list(policy.with_stems(found))
+                places[entity_name(kind, text[start:end])].append(bisect_left(starts, start))
+            for entity, found in places.items():
+                reaches = policy.context_words, policy.close_words
+                yield key, copies, entity, *(around(words, found, reach) for reach in reaches)
 
-    schema = "key binary, copies bigint, entity string, terms array<string>"
+    schema = (
+        "key binary, copies bigint, entity string, terms array<string>, close_terms array<string>"
+    )
     return map_rows(texts, contexts, schema)
 
 
@@ -143,14 +155,19 @@ def _term_counts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """entity, term and action for each term that discloses too much of an entity."""
-
-    def attested(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
-
-    entities = materialize(attested(mentions, ["entity"], "with_entity"), "entity-counts")
-    met = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
-    pairs = attested(met, ["entity", "with_entity", "term"], "with_both")
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.least(F.count("*"), F.lit(policy.min_texts)).alias("needed"),
+    )
+    is_rare = F.col("needed") < policy.min_texts
+    weighed = F.when(is_rare, F.col("close_terms")).otherwise(F.col("terms"))
+    pairs = (
+        mentions.join(materialize(entities, "entity-counts"), "entity")
+        .withColumn("term", F.explode(weighed))
+        .groupBy("entity", "with_entity", "needed", "term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where("texts >= needed")
+    )
 
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
@@ -178,10 +195,13 @@ def _verdicts(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> Da
     at_risk = mentions.select("key", "entity").join(revealed, "entity", "semi")
     words = F.explode(F.array_distinct(raw_terms(F.col("text").cast("string"))))
     strictest = F.when(F.bool_or(F.col("action") == REMOVED), REMOVED).otherwise(GENERALISED)
-    return (
+    held = (
         texts.join(at_risk, "key", "semi")
         .select("key", words.alias("word"))
         .select("key", fold_case(F.col("word")).alias("term"))
+    )
+    return (
+        possible_matches(held, revealing, "term")
         .join(revealing, "term")
         .join(at_risk, ["key", "entity"], "semi")
         .groupBy("key", "term")

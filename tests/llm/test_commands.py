@@ -68,7 +68,18 @@ def test_a_stored_index_serves_a_later_benchmark(spark, docs, out, tmp_path):
         ("licenses", [], "matches.label = array('mit')", 21),
         ("cut-repeats", [], "n_removed = n_words AND n_words > 0", 20),
         ("near-duplicates", ["--similarity", 0.9], "is_duplicate", 20),
-        ("mask", ["--protected", "Kim"], "text LIKE '%Ask [PROTECTED] at [EMAIL]'", 21),
+        (
+            "mask",
+            ["--protected", "Kim"],
+            "text LIKE '%[REMOVED] [PROTECTED] [REMOVED] [EMAIL]'",
+            21,
+        ),
+        (
+            "mask",
+            ["--protected", "Kim", "--close-words", 0],
+            "text LIKE '%Ask [PROTECTED] at [EMAIL]'",
+            21,
+        ),
     ],
 )
 def test_a_command_finds_its_one_case(spark, docs, out, command, options, condition, doc_id):

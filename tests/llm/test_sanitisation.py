@@ -74,12 +74,27 @@ def test_the_threshold_is_a_share_of_the_information(spark):
         assert result == [f"[PROTECTED] {expected} {n}" for n in range(4)] + texts[4:]
 
 
+def test_a_rare_entity_is_given_away_only_by_the_words_beside_it(spark):
+    once = ["Qwertyville is far, so write to Harbourmaster at kim@mail.example now"] * 5
+    twice = [f"ask Zyxtown {word} lee@mail.example" for word in ("gladly", "meekly")]
+    others = [f"{n}: it is far to the harvest, so write or ask at once now" for n in range(93)]
+    texts = [*once, *twice, *others]
+    assert sanitised(spark, texts) == [
+        *["Qwertyville is far, so write to Har* at [EMAIL] now"] * 5,
+        *(f"ask [REMOVED] {word} [EMAIL]" for word in ("gladly", "meekly")),
+        *others,
+    ]
+    masked = [re.sub(PATTERNS["email"], "[EMAIL]", text) for text in texts]
+    assert sanitised(spark, texts, DisclosurePolicy(close_words=0)) == masked
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + " " + "1" * 300_000 + " é😀 "
     cases = [
-        *[("copied x@y.example", "copied [EMAIL]")] * 5,
+        *[("copied x@y.example", "[REMOVED] [EMAIL]")] * 5,
         (None, None),
         ("", ""),
+        (long, long),
         (long + "+1 (555) 010-0199", long + "[PHONE]"),
         ("192.0.2.1 4111 1111 1111 1111", "[IP] [EXPOSED]"),
         ("192.0.2.1@y.example!", "[EMAIL]!"),
@@ -91,6 +106,7 @@ def test_odd_rows(spark):
 
 def test_the_report_on_the_sample_corpus(spark, medium_folder):
     rows = {row.doc_id: row for row in personal_data_spans(spark, medium_folder).collect()}
+    assert any("generalised:" in row.spans for row in rows.values())
     for doc_id, text in table_rows(medium_folder, "documents", "doc_id", "text"):
         spans = sorted(by_plain_patterns(text), key=lambda span: span[1])
         spelled = [":".join(map(str, span)) for span in spans]
