@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardygrade.llm.components import connected_components
+from tardygrade.llm.sieve import possible_matches, without_matches
 from tardygrade.llm.tasks import Rows, all_of, map_groups, map_rows, materialize, one_of
 from tardygrade.llm.words import run_starts, scramble, terms, utf8, window_hashes, word_hashes
 
@@ -153,15 +154,14 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     Of several rows with that id, one with the smallest text stays. Rows without a doc_id are
     reduced to one for each text.
     """
-    # The duplicates grow with the corpus; hashing them per partition saves sorting the texts.
-    duplicates = _class_roots(docs, method, BLOCK_SHINGLES).hint("shuffle_hash")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(duplicates, F.col("doc_id") == F.col("node"), "anti")
+    duplicates = _class_roots(docs, method, BLOCK_SHINGLES).withColumnRenamed("node", "doc_id")
+    kept = without_matches(docs, duplicates, "doc_id")
     if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
-        return kept.select("row.*")
+        return kept
+    rows = kept.select("doc_id", F.struct("*").alias("row"))
     anonymous = F.when(F.col("doc_id").isNull(), F.sha2(utf8("row.text"), 256))
     chosen = F.min_by("row", utf8("row.text"))
-    return kept.groupBy("doc_id", anonymous).agg(chosen.alias("row")).select("row.*")
+    return rows.groupBy("doc_id", anonymous).agg(chosen.alias("row")).select("row.*")
 
 
 def _class_roots(docs: DataFrame, method: OrderMinHash, block_shingles: int) -> DataFrame:
@@ -224,7 +224,7 @@ def _canopies(sketched: DataFrame, texts: DataFrame, block_shingles: int) -> Dat
     members = materialize(members, "canopy-members")
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
     sized = members.join(materialize(sizes, "canopy-sizes"), "pivot")
-    return materialize(sized.join(texts, "doc_id"), "canopies")
+    return materialize(sized.join(possible_matches(texts, members, "doc_id"), "doc_id"), "canopies")
 
 
 def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
