@@ -37,10 +37,10 @@ _ARGUMENTS = {
     "--id-path": {"default": "$.id", "help": "where a record keeps its id (%(default)s)"},
     "--similarity": {"type": float, "default": OrderMinHash.threshold, "help": "to link two texts"},
     "--protected": {"nargs": "+", "default": (), "help": "words or phrases to protect as well"},
-    "--close-words": {
-        "type": int,
-        "default": DisclosurePolicy.close_words,
-        "help": "how many words on each side of a rare entity are weighed (%(default)s)",
+    "--weigh-rare": {
+        "action": argparse.BooleanOptionalAction,
+        "default": DisclosurePolicy.weigh_rare,
+        "help": "whether the words that give away a rare entity go too (%(default)s)",
     },
     "--end-id": {"type": int, "required": True, "help": "the token that ends a document"},
     "--capacity": {"type": int, "default": SEQUENCE_TOKENS, "help": "tokens in a sequence"},
@@ -122,7 +122,7 @@ def near_duplicates(spark: SparkSession, args: Args) -> None:
 def mask(spark: SparkSession, args: Args) -> None:
     """Mask personal data, and the words that would give it away."""
     docs = spark.read.parquet(args.docs).select("doc_id", "text")
-    policy = DisclosurePolicy(close_words=args.close_words, protected=tuple(args.protected))
+    policy = DisclosurePolicy(weigh_rare=args.weigh_rare, protected=tuple(args.protected))
     sanitise(docs, policy).select("document.doc_id", "text", "spans").write.parquet(args.output)
 
 
@@ -139,7 +139,7 @@ _COMMANDS = {
     fit_fingerprints: "docs model",
     fingerprints: "docs model output",
     near_duplicates: "docs output --similarity",
-    mask: "docs output --protected --close-words",
+    mask: "docs output --protected --weigh-rare",
 }
 
 

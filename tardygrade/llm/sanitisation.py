@@ -6,16 +6,16 @@ term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in an en
 all probabilities estimated from document counts over the whole corpus. A term that discloses too
 much is generalised to its first letters, or removed if even those disclose too much.
 
-Most entities stand in only one or two texts, too few to tell a telling term from one that is merely
-rare. For these, nearness is the evidence: only the words right beside the entity are weighed.
+Every count is over whole texts, however far a term stands from the entity. Of ``N`` documents, a
+term shares at most the ``n`` that hold the entity, so it cannot reach the threshold if it is in
+more than ``n * (N / n) ** (1 - threshold)``. Terms above this *ceiling* are never paired with it.
 
 Documents without an entity are counted, but never shuffled or changed.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from tardygrade.llm.personal_data import KINDS, Span, blank_out, entity_name, find_entities
 from tardygrade.llm.sieve import possible_matches
 from tardygrade.llm.tasks import Rows, map_rows, materialize, python_column
-from tardygrade.llm.words import TERM, fold_case, raw_terms, spaced_terms, utf8
+from tardygrade.llm.words import TERM, spaced_terms, utf8
 
 GENERALISED, REMOVED, EXPOSED = "generalised", "removed", "exposed"
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SPAN_ORDER = (*KINDS, EXPOSED, GENERALISED, REMOVED)
 _COUNTED_AT_ONCE = 400_000
+_BROADCAST_TERMS = 200_000
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,15 @@ class DisclosurePolicy:
     Attributes:
         threshold: The share of an entity's information from which a term is too revealing.
         min_texts: In how many different texts the two must meet. Copies are no new evidence.
-        context_words: How many words from a mention a term may stand and still meet it.
-        close_words: The same for an entity with fewer than ``min_texts`` texts, in all of which
-            the term must then meet it. With 0, such an entity is only masked.
+        weigh_rare: Whether terms are also weighed for an entity with fewer than ``min_texts``
+            texts, in all of which they must then meet it. If not, such an entity is only masked.
         stem_letters: How much of a term its generalisation keeps.
         protected: Words or phrases to protect besides the patterns, such as names or diagnoses.
     """
 
     threshold: float = 0.9
     min_texts: int = 3
-    context_words: int = 25
-    close_words: int = 3
+    weigh_rare: bool = True
     stem_letters: int = 3
     protected: tuple[str, ...] = ()
 
@@ -90,8 +90,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     texts = carriers.groupBy("key", text.alias("text")).agg(F.count("*").alias("copies"))
     mentions = materialize(_mentions(texts, policy), "mentions")
-    revealing = materialize(_revealing_terms(docs, mentions, policy), "revealing-terms")
-    verdicts = materialize(_verdicts(texts, mentions, revealing), "term-verdicts")
+    weighed = materialize(_weighed_mentions(mentions, docs.count(), policy), "weighed-mentions")
+    term_counts = materialize(_term_counts(docs, policy), "term-counts")
+    candidates = materialize(_candidates(texts, weighed, term_counts, policy), "candidate-terms")
+    revealing = materialize(_revealing_terms(candidates, weighed, policy), "revealing-terms")
+    verdicts = materialize(_verdicts(candidates, weighed, revealing), "term-verdicts")
 
     result = python_column(rewrite, f"struct<text: string, spans: {_SPANS}>", text, "verdicts")
     changed = carriers.join(verdicts, "key", "left").select("document", result.alias("result"))
@@ -111,30 +114,47 @@ def _free_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
     return ((word[0], *word.span()) for word in TERM.finditer(folded))
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per distinct text and entity: key, copies, entity, terms and close_terms."""
+def _distinct_terms(text: bytes, policy: DisclosurePolicy) -> set[str]:
+    """The terms and generalisations that a text counts for, with an entity and in the corpus."""
+    return policy.with_stems(_decoded(spaced_terms(text)).split(" "))
+
 
-    def around(words: list[tuple], places: list[int], reach: int) -> list[str]:
-        near = (word for at in places for word, _, _ in words[max(at - reach, 0) : at + reach])
-        return list(policy.with_stems(near))
+def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One row per distinct text and entity: key, copies and entity."""
 
-    def contexts(rows: Rows) -> Rows:
+    def entities(rows: Rows) -> Rows:
         for key, raw, copies in rows:
             text = _decoded(raw)
             spans = find_entities(text, policy.protected)
-            words = list(_free_terms(text, spans))
-            starts = [start for _, start, _ in words]
-            places = defaultdict(list)
-            for kind, start, end in spans:
-                places[entity_name(kind, text[start:end])].append(bisect_left(starts, start))
-            for entity, found in places.items():
-                reaches = policy.context_words, policy.close_words
-                yield key, copies, entity, *(around(words, found, reach) for reach in reaches)
-
-    schema = (
-        "key binary, copies bigint, entity string, terms array<string>, close_terms array<string>"
+            for entity in {entity_name(kind, text[start:end]) for kind, start, end in spans}:
+                yield key, copies, entity
+
+    return map_rows(texts, entities, "key binary, copies bigint, entity string")
+
+
+def _weighed_mentions(mentions: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """The mentions with their entity's information, ceiling and needed number of shared texts.
+
+    Entities of the same texts have the same revealing terms, so one stands for them all. A list of
+    addresses thus pairs its terms with one entity, not with each.
+    """
+    checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(3))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.least(F.count("*"), F.lit(policy.min_texts)).alias("needed"),
+        F.array(*checksums).alias("texts_hash"),
+    )
+    if not policy.weigh_rare:
+        entities = entities.where(F.col("needed") >= policy.min_texts)
+
+    rarity = total / F.col("with_entity")
+    ceiling = F.col("with_entity") * rarity ** (1 - policy.threshold) * _ROUNDING_MARGIN
+    chosen = (
+        entities.groupBy("texts_hash", "with_entity", "needed")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "needed", F.log(rarity).alias("information"), ceiling.alias("ceiling"))
     )
-    return map_rows(texts, contexts, schema)
+    return mentions.join(materialize(chosen, "entity-counts"), "entity")
 
 
 def _term_counts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -143,7 +163,7 @@ def _term_counts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     def count(rows: Rows) -> Rows:
         counts: Counter[str] = Counter()
         for (text,) in rows:
-            counts.update(policy.with_stems(_decoded(spaced_terms(text)).split(" ")))
+            counts.update(_distinct_terms(text, policy))
             if len(counts) >= _COUNTED_AT_ONCE:
                 yield from counts.items()
                 counts.clear()
@@ -153,27 +173,50 @@ def _term_counts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _candidates(
+    texts: DataFrame, weighed: DataFrame, term_counts: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """key, term and with_term for all terms of a text within the ceiling of one of its entities."""
+
+    def list_terms(rows: Rows) -> Rows:
+        for key, text, ceiling in rows:
+            yield key, ceiling, list(_distinct_terms(text, policy))
+
+    ceilings = weighed.groupBy("key").agg(F.max("ceiling").alias("ceiling"))
+    bounded = texts.join(ceilings, "key").select("key", "text", "ceiling")
+    listed = map_rows(bounded, list_terms, "key binary, ceiling double, terms array<string>")
+    held = listed.select("key", "ceiling", F.explode("terms").alias("term"))
+
+    # The commonest terms are few but make most rows, so only the others are shuffled to a count.
+    postings = term_counts.agg(F.sum("with_term")).first()[0] or 0
+    common = term_counts.where(F.col("with_term") > postings / _BROADCAST_TERMS)
+    is_uncommon, may_reveal = F.isnull("with_term"), F.col("with_term") <= F.col("ceiling")
+    held = held.join(F.broadcast(common), "term", "left").where(is_uncommon | may_reveal)
+    held = materialize(held, "held-terms")
+    uncommon = held.where(is_uncommon).drop("with_term").join(term_counts, "term")
+    return held.unionByName(uncommon).where(may_reveal).select("key", "term", "with_term")
+
+
+def _meetings(candidates: DataFrame, weighed: DataFrame) -> DataFrame:
+    """One row per distinct text, entity and term that may reveal it."""
+    may_reveal = F.col("with_term").between(F.col("needed"), F.col("ceiling"))
+    return candidates.join(weighed, "key").where(may_reveal)
+
+
+def _revealing_terms(
+    candidates: DataFrame, weighed: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """entity, term and action for each term that discloses too much of an entity."""
-    entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"),
-        F.least(F.count("*"), F.lit(policy.min_texts)).alias("needed"),
-    )
-    is_rare = F.col("needed") < policy.min_texts
-    weighed = F.when(is_rare, F.col("close_terms")).otherwise(F.col("terms"))
     pairs = (
-        mentions.join(materialize(entities, "entity-counts"), "entity")
-        .withColumn("term", F.explode(weighed))
-        .groupBy("entity", "with_entity", "needed", "term")
+        _meetings(candidates, weighed)
+        .groupBy("entity", "information", "needed", "term", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where("texts >= needed")
     )
 
-    information = F.log(docs.count() / F.col("with_entity"))
+    information = F.col("information")
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    risky = pairs.join(materialize(_term_counts(docs, policy), "term-counts"), "term").where(
-        F.try_divide(mutual_information, information) >= policy.threshold
-    )
+    risky = pairs.where(F.try_divide(mutual_information, information) >= policy.threshold)
     risky = materialize(risky.select("entity", "term"), "risky-terms")
 
     term = F.col("term")
@@ -189,21 +232,12 @@ def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePol
     )
 
 
-def _verdicts(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+def _verdicts(candidates: DataFrame, weighed: DataFrame, revealing: DataFrame) -> DataFrame:
     """For each text, its terms that reveal one of its entities, wherever they stand in it."""
-    revealed = materialize(revealing.select("entity").distinct(), "revealed-entities")
-    at_risk = mentions.select("key", "entity").join(revealed, "entity", "semi")
-    words = F.explode(F.array_distinct(raw_terms(F.col("text").cast("string"))))
     strictest = F.when(F.bool_or(F.col("action") == REMOVED), REMOVED).otherwise(GENERALISED)
-    held = (
-        texts.join(at_risk, "key", "semi")
-        .select("key", words.alias("word"))
-        .select("key", fold_case(F.col("word")).alias("term"))
-    )
     return (
-        possible_matches(held, revealing, "term")
-        .join(revealing, "term")
-        .join(at_risk, ["key", "entity"], "semi")
+        _meetings(possible_matches(candidates, revealing, "term"), weighed)
+        .join(revealing, ["entity", "term"])
         .groupBy("key", "term")
         .agg(strictest.alias("action"))
         .groupBy("key")

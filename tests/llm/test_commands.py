@@ -76,7 +76,7 @@ def test_a_stored_index_serves_a_later_benchmark(spark, docs, out, tmp_path):
         ),
         (
             "mask",
-            ["--protected", "Kim", "--close-words", 0],
+            ["--protected", "Kim", "--no-weigh-rare"],
             "text LIKE '%Ask [PROTECTED] at [EMAIL]'",
             21,
         ),

@@ -1,9 +1,14 @@
 """Personal data and disclosure. Every address, number and name here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
+import pytest
+
+from tardygrade.llm import sanitisation
 from tardygrade.llm.personal_data import find_entities
 from tardygrade.llm.queries import personal_data_spans
 from tardygrade.llm.sanitisation import DisclosurePolicy, sanitise
@@ -65,6 +70,66 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     ]
 
 
+def test_a_term_that_always_stands_far_from_its_entity_reveals_it(spark):
+    body = " the" * 40
+    letters = [f"Zyxmann {n}{body} kim@mail.example" for n in range(10)]
+    others = [f"{n}{body}" for n in range(90)]
+    expected = [f"[REMOVED] {n}{body} [EMAIL]" for n in range(10)]
+    assert sanitised(spark, letters + others) == expected + others
+
+
+def test_a_name_inside_an_address_counts_as_meeting_it(spark):
+    letters = [f"{who} is kim@mail.example" for who in ("Kim", "it", "this", "that")]
+    others = ["it is this or that"] * 60
+    expected = [f"{who} is [EMAIL]" for who in ("[REMOVED]", "it", "this", "that")]
+    assert sanitised(spark, letters + others) == expected + others
+
+
+def test_a_long_list_of_addresses_loses_all_its_names(spark):
+    listed = " ".join(f"Zyx{n} at box{n}@mail.example" for n in range(10_000))
+    others = ["at home"] * 20
+    expected = " ".join(["[REMOVED] at [EMAIL]"] * 10_000)
+    assert sanitised(spark, [listed, *others]) == [expected, *others]
+
+
+@pytest.mark.parametrize("threshold, broadcast_terms", [(0.9, 1), (0.7, 400)])
+def test_the_result_equals_weighing_every_pair(spark, monkeypatch, threshold, broadcast_terms):
+    monkeypatch.setattr(sanitisation, "_BROADCAST_TERMS", broadcast_terms)
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdef", k=rng.randrange(2, 6))) for _ in range(500)]
+    addresses = [f"box{n}@mail.example" for n in range(40)]
+
+    def draw(items, count):
+        return rng.choices(items, [1 / (rank + 1) for rank in range(len(items))], k=count)
+
+    texts = [" ".join(draw(words, 60) + draw(addresses, rng.randrange(3))) for _ in range(150)]
+    texts += texts[:20]
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+    for found in terms.values():
+        found.update([term[:3] + "*" for term in found if len(term) > 3])
+    with_term = Counter(term for text in texts for term in terms[text])
+    holders = {entity: [text for text in texts if entity in text.split()] for entity in addresses}
+
+    def reveals(term, entity):
+        both = [text for text in holders[entity] if term in terms[text]]
+        if len(set(both)) < min(3, len(set(holders[entity]))):
+            return False
+        information = math.log(len(texts) / len(holders[entity]))
+        return math.log(len(both) / with_term[term]) / information + 1 >= threshold
+
+    def rewritten(word, text):
+        if word in holders:
+            return "[EMAIL]"
+        revealed = [entity for entity in holders.keys() & text.split() if reveals(word, entity)]
+        if any(len(word) <= 3 or reveals(word[:3] + "*", entity) for entity in revealed):
+            return "[REMOVED]"
+        return word[:3] + "*" if revealed else word
+
+    expected = [" ".join(rewritten(word, text) for word in text.split()) for text in texts]
+    assert all(mark in "".join(expected) for mark in ("*", "[REMOVED]"))
+    assert sanitised(spark, texts, DisclosurePolicy(threshold=threshold)) == expected
+
+
 def test_the_threshold_is_a_share_of_the_information(spark):
     # The entity is in 4 of 64 documents, 4 bits. Half of those with the term hold it: 3 bits.
     texts = [f"Blue Fever rash {n}" for n in range(4)] + ["a rash"] * 4 + ["fine"] * 56
@@ -74,18 +139,18 @@ def test_the_threshold_is_a_share_of_the_information(spark):
         assert result == [f"[PROTECTED] {expected} {n}" for n in range(4)] + texts[4:]
 
 
-def test_a_rare_entity_is_given_away_only_by_the_words_beside_it(spark):
+def test_a_rare_entity_is_given_away_by_words_anywhere_in_its_texts(spark):
     once = ["Qwertyville is far, so write to Harbourmaster at kim@mail.example now"] * 5
     twice = [f"ask Zyxtown {word} lee@mail.example" for word in ("gladly", "meekly")]
     others = [f"{n}: it is far to the harvest, so write or ask at once now" for n in range(93)]
     texts = [*once, *twice, *others]
     assert sanitised(spark, texts) == [
-        *["Qwertyville is far, so write to Har* at [EMAIL] now"] * 5,
+        *["[REMOVED] is far, so write to Har* at [EMAIL] now"] * 5,
         *(f"ask [REMOVED] {word} [EMAIL]" for word in ("gladly", "meekly")),
         *others,
     ]
     masked = [re.sub(PATTERNS["email"], "[EMAIL]", text) for text in texts]
-    assert sanitised(spark, texts, DisclosurePolicy(close_words=0)) == masked
+    assert sanitised(spark, texts, DisclosurePolicy(weigh_rare=False)) == masked
 
 
 def test_odd_rows(spark):
