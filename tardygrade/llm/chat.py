@@ -24,6 +24,8 @@ TRAINED_ROLE = "assistant"
 
 _TURNS = "array<struct<role:string,text:string>>"
 _CENSUS_DEPTH = 6
+# Spark reads JSON of up to 20 million characters a string and 128 MiB a value.
+_SAFE_RECORD_BYTES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -95,13 +97,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Convert ``records`` (conv_id, record as JSON) to conv_id, fingerprint, layout and turns.
 
     Every input row gives one row, whatever its id; other columns are ignored. Fields that no
-    layout reads do not enter the fingerprint. A record that is null, malformed, beyond Spark's
-    limits for JSON or of no known layout has a null layout and no turns. In a list of messages a
-    null role or text is empty; a fixed turn whose fields are all null is left out.
+    layout reads do not enter the fingerprint. A record that is null, unreadable as JSON or of no
+    known layout has a null layout and no turns. An unreadable one of over 20 MB raises an error
+    instead, as it may be valid but too large for Spark. In a list of messages a null role or text
+    is empty; a fixed turn whose fields are all null is left out.
     """
     known = set().union(*(layout.paths() for layout in layouts))
     depth = max(len(_with_parents({path})) for path in known)
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("value"))
+    parsed = records.select("conv_id", _parse("record").alias("value"))
     value, fingerprint = F.col("value"), F.col("fingerprint")
     present = F.array_intersect(_field_paths(value, depth), F.lit(sorted(known)))
 
@@ -119,7 +122,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def layout_census(records: DataFrame) -> DataFrame:
     """Count the records by all their field paths, to see which layouts a source needs."""
     paths = F.array_sort(_field_paths(F.col("value"), _CENSUS_DEPTH))
-    parsed = records.select(F.try_parse_json("record").alias("value"))
+    parsed = records.select(_parse("record").alias("value"))
     return parsed.select(paths.alias("paths")).groupBy("paths").agg(F.count("*").alias("records"))
 
 
@@ -173,6 +176,11 @@ def trained_text(segments: Column) -> Column:
     return F.array_join(F.transform(trained, lambda segment: unescape(segment["text"])), "")
 
 
+def _parse(record: str) -> Column:
+    may_be_too_large = F.octet_length(record) > _SAFE_RECORD_BYTES
+    return F.when(may_be_too_large, F.parse_json(record)).otherwise(F.try_parse_json(record))
+
+
 def _field_paths(value: Column, depth: int) -> Column:
     below = F.transform(_paths_below(value, depth), lambda path: F.ltrim(path, F.lit(".")))
     return F.array_distinct(below)

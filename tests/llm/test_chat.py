@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tardygrade.llm import chat
@@ -77,6 +78,13 @@ def test_any_turns_come_back_from_the_template(spark):
         assert row.text.count("<|") == 2 * len(turns)
 
 
+def test_a_record_too_large_to_read_is_an_error(spark):
+    record = F.to_json(F.expr("named_struct('prompt', 'Q', 'response', repeat('a', 21e6 + id))"))
+    rows = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        chat.format_chats(rows).select(F.length("text")).collect()
+
+
 def test_formatting_is_one_native_projection(spark):
     formatted = chat.format_chats(records(spark, [(1, {"prompt": "a<|b", "completion": "A"})]))
     expected = "<|im_start|>user\na<\\|b<|im_end|>\n<|im_start|>assistant\nA<|im_end|>\n"
