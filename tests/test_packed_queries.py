@@ -12,6 +12,7 @@ from tests.helpers import settings
 FITS = {
     "fold_auc": 5,
     "out_of_fold_policies": 5,
+    "out_of_fold_scores": 5,
 }
 
 
