@@ -13,6 +13,7 @@ FITS = {
     "fold_auc": 5,
     "out_of_fold_policies": 5,
     "out_of_fold_scores": 5,
+    "score_calibrated": 6,
 }
 
 
