@@ -14,6 +14,7 @@ FITS = {
     "out_of_fold_policies": 5,
     "out_of_fold_scores": 5,
     "score_calibrated": 6,
+    "score_cross_validated": 6,
 }
 
 
