@@ -15,6 +15,7 @@ FITS = {
     "out_of_fold_scores": 5,
     "score_calibrated": 6,
     "score_cross_validated": 6,
+    "rolling_backtest": 3,
 }
 
 
