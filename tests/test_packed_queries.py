@@ -16,6 +16,7 @@ FITS = {
     "score_calibrated": 6,
     "score_cross_validated": 6,
     "rolling_backtest": 3,
+    "score_calibration": 5,
 }
 
 
