@@ -17,6 +17,7 @@ FITS = {
     "score_cross_validated": 6,
     "rolling_backtest": 3,
     "score_calibration": 5,
+    "tune_parameters": 4,
 }
 
 
