@@ -18,6 +18,7 @@ FITS = {
     "rolling_backtest": 3,
     "score_calibration": 5,
     "tune_parameters": 4,
+    "compare_feature_sets": 2,
 }
 
 
