@@ -19,6 +19,7 @@ FITS = {
     "score_calibration": 5,
     "tune_parameters": 4,
     "compare_feature_sets": 2,
+    "score_temporal_holdout": 2,
 }
 
 
