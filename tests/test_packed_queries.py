@@ -20,6 +20,7 @@ FITS = {
     "tune_parameters": 4,
     "compare_feature_sets": 2,
     "score_temporal_holdout": 2,
+    "retrain_and_promote": 2,
 }
 
 
