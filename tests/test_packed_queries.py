@@ -21,6 +21,7 @@ FITS = {
     "compare_feature_sets": 2,
     "score_temporal_holdout": 2,
     "retrain_and_promote": 2,
+    "stream_score_new_charges": 1,
 }
 
 
