@@ -22,6 +22,7 @@ FITS = {
     "score_temporal_holdout": 2,
     "retrain_and_promote": 2,
     "stream_score_new_charges": 1,
+    "score_with_stored_model": 1,
 }
 
 
