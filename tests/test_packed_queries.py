@@ -23,6 +23,7 @@ FITS = {
     "retrain_and_promote": 2,
     "stream_score_new_charges": 1,
     "score_with_stored_model": 1,
+    "train_early_stopping": 1,
 }
 
 
