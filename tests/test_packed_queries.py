@@ -24,6 +24,7 @@ FITS = {
     "stream_score_new_charges": 1,
     "score_with_stored_model": 1,
     "train_early_stopping": 1,
+    "refit_final_model": 1,
 }
 
 
