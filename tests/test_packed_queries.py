@@ -25,6 +25,7 @@ FITS = {
     "score_with_stored_model": 1,
     "train_early_stopping": 1,
     "refit_final_model": 1,
+    "feature_importance": 1,
 }
 
 
