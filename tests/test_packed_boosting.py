@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.models import histograms
-from tardygrade.models.bins import learn_bins, pack
+from tardygrade.models.bins import Bins, Block, learn_bins, pack
 from tardygrade.models.boosting import (
     PARTITIONS_SETTING,
     UNPACKED_ROWS_SETTING,
@@ -21,6 +21,7 @@ from tardygrade.models.boosting import (
     BoostingSettings,
     lay_out,
 )
+from tardygrade.models.trees import Split, Tree
 from tardygrade.models.validation import CrossValidation
 from tardygrade.runtime import shared_folder
 from tests.helpers import settings
@@ -111,3 +112,14 @@ def test_a_packed_fit_can_be_stored_and_leaves_no_copy_of_its_rows(
     expected = BoostedTrees.fit(matrix, longer)
     assert_same_trees(loaded, expected, matrix)
     assert loaded.staged_log_loss(matrix) == pytest.approx(expected.staged_log_loss(matrix))
+
+
+def test_masks_send_the_other_codes_of_a_shared_lane_the_way_of_zero():
+    cuts = [np.array([-1.0, 1.0]), np.array([0.5])]
+    bins = Bins(cuts, starts=np.array([1, 4, 6]), zeros=np.array([2, 4]))
+    codes = np.array([[0, 1, 2, 3, 5, 5]], np.uint8)
+    block = Block(codes, np.array([0, 0]), np.array([0]), None, None, None)
+    tree = Tree(1.0, {}, {1: Split(0, 1, -1.0, 1.0), 3: Split(1, 4, 0.5, 1.0)})
+    leaves = histograms._leaves(bins, tree, block, np.arange(6) < 5)
+    found = {leaf: np.flatnonzero(reached).tolist() for leaf, reached in leaves}
+    assert found == {2: [1], 6: [0, 2, 3], 7: [4]}
