@@ -123,3 +123,16 @@ def test_masks_send_the_other_codes_of_a_shared_lane_the_way_of_zero():
     leaves = histograms._leaves(bins, tree, block, np.arange(6) < 5)
     found = {leaf: np.flatnonzero(reached).tolist() for leaf, reached in leaves}
     assert found == {2: [1], 6: [0, 2, 3], 7: [4]}
+
+
+def test_all_folds_are_scored_in_one_scan_each_by_its_own_trees(matrix, capsys):
+    validation = CrossValidation.run(matrix, replace(SMALL, rounds=2), 5, 2)
+    scores = validation.scores()
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Scan "), plan.count("Project ")) == (1, 1)
+    assert scores.columns == [S.ROW_ID, S.LABEL, S.FOLD, S.PROBABILITY]
+    found = scores.toPandas()
+    for fold, fit in validation.fits.items():
+        expected = probabilities(fit.trees, matrix.where(F.col(S.FOLD) == fold))
+        assert found[found[S.FOLD] == fold][S.PROBABILITY].tolist() == expected.tolist()
