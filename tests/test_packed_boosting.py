@@ -1,5 +1,6 @@
 """Boosting on packed blocks, against MLlib's own fit of the same made-up rows."""
 
+import threading
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -136,3 +137,19 @@ def test_all_folds_are_scored_in_one_scan_each_by_its_own_trees(matrix, capsys):
     for fold, fit in validation.fits.items():
         expected = probabilities(fit.trees, matrix.where(F.col(S.FOLD) == fold))
         assert found[found[S.FOLD] == fold][S.PROBABILITY].tolist() == expected.tolist()
+
+
+def test_fits_that_fill_the_cluster_take_turns(matrix, packed, monkeypatch):
+    growers, grow = [], histograms._grow
+
+    def recording(*arguments):
+        growers.append(threading.get_ident())
+        tree = grow(*arguments)
+        growers.append(threading.get_ident())
+        return tree
+
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(histograms, "_MAX_ROWS_PER_TASK", N_ROWS // (5 * cores))
+    monkeypatch.setattr(histograms, "_grow", recording)
+    packed(CrossValidation.run, matrix, replace(SMALL, rounds=2, max_depth=1), 5, 2)
+    assert growers == growers[:1] * 4 + growers[-1:] * 4
