@@ -62,6 +62,21 @@ def packed(spark, monkeypatch):
     return run
 
 
+@pytest.fixture
+def counted(matrix, monkeypatch):
+    """The size of each matrix that is scanned only to count its rows."""
+    sizes, count = [], type(matrix).count
+
+    def recording(rows):
+        size = count(rows)
+        if S.FEATURES in rows.columns:
+            sizes.append(size)
+        return size
+
+    monkeypatch.setattr(type(matrix), "count", recording)
+    return sizes
+
+
 def probabilities(trees, rows):
     return trees.score(rows).select(S.PROBABILITY).toArrow()[0].to_numpy()
 
@@ -153,3 +168,8 @@ def test_fits_that_fill_the_cluster_take_turns(matrix, packed, monkeypatch):
     monkeypatch.setattr(histograms, "_grow", recording)
     packed(CrossValidation.run, matrix, replace(SMALL, rounds=2, max_depth=1), 5, 2)
     assert growers == growers[:1] * 4 + growers[-1:] * 4
+
+
+def test_folds_are_not_counted_one_by_one(matrix, packed, counted):
+    validation = packed(CrossValidation.run, matrix, replace(SMALL, rounds=1, max_depth=1), 5, 2)
+    assert (list(validation.fits), counted) == ([1, 2], [])
