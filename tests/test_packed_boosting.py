@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tardygrade import schema as S
 from tardygrade.models import histograms
-from tardygrade.models.bins import Bins, Block, learn_bins, pack
+from tardygrade.models.bins import Bins, Block, bin_numbers, learn_bins, pack
 from tardygrade.models.boosting import (
     PARTITIONS_SETTING,
     UNPACKED_ROWS_SETTING,
@@ -173,3 +173,12 @@ def test_fits_that_fill_the_cluster_take_turns(matrix, packed, monkeypatch):
 def test_folds_are_not_counted_one_by_one(matrix, packed, counted):
     validation = packed(CrossValidation.run, matrix, replace(SMALL, rounds=1, max_depth=1), 5, 2)
     assert (list(validation.fits), counted) == ([1, 2], [])
+
+
+@pytest.mark.parametrize("centre, spread", [(0, 1), (1e9, 1e-3), (0, 1e300), (0, 1e-300), (-5, 2)])
+def test_looked_up_bins_are_those_of_a_binary_search(centre, spread):
+    values = np.random.default_rng(1).normal(centre, spread, 5000)
+    cuts = np.unique([*values[:253], -0.0])
+    edges = [cuts, np.nextafter(cuts, np.inf), np.nextafter(cuts, -np.inf), [0.0, -1e308, 1e308]]
+    values = np.concatenate([values, *edges])
+    assert (bin_numbers(cuts, values) == cuts.searchsorted(values)).all()
