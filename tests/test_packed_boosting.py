@@ -182,3 +182,10 @@ def test_looked_up_bins_are_those_of_a_binary_search(centre, spread):
     edges = [cuts, np.nextafter(cuts, np.inf), np.nextafter(cuts, -np.inf), [0.0, -1e308, 1e308]]
     values = np.concatenate([values, *edges])
     assert (bin_numbers(cuts, values) == cuts.searchsorted(values)).all()
+
+
+def test_merged_partitions_fill_their_blocks_and_keep_their_draws(matrix):
+    bins, draw = learn_bins(matrix, N_ROWS, 32, seed=1), F.rand(7) < 0.5
+    (block,) = pack(matrix, bins, [draw], 1).collect()
+    expected = [drawn for (drawn,) in matrix.select(draw).collect()]
+    assert np.unpackbits(block.draws[0], count=N_ROWS).tolist() == expected
