@@ -23,7 +23,7 @@ from tardygrade.models.boosting import (
     lay_out,
 )
 from tardygrade.models.trees import Split, Tree
-from tardygrade.models.validation import CrossValidation
+from tardygrade.models.validation import CrossValidation, tune
 from tardygrade.runtime import shared_folder
 from tests.helpers import settings
 
@@ -189,3 +189,10 @@ def test_merged_partitions_fill_their_blocks_and_keep_their_draws(matrix):
     (block,) = pack(matrix, bins, [draw], 1).collect()
     expected = [drawn for (drawn,) in matrix.select(draw).collect()]
     assert np.unpackbits(block.draws[0], count=N_ROWS).tolist() == expected
+
+
+def test_trials_share_one_count_of_their_rows(matrix, packed, counted):
+    train, valid = matrix.where("row_id >= 1000"), matrix.where("row_id < 1000")
+    report = packed(tune, train, valid, replace(SMALL, rounds=1), 2).collect()
+    assert [(row.n_valid, row.n_train) for row in report] == [(1000, N_ROWS - 1000)] * 2
+    assert sorted(counted) == [1000, N_ROWS - 1000]
