@@ -22,3 +22,8 @@ def sizes_known(monkeypatch):
 def test_the_holdout_job_counts_once_for_both_fits(spark, awkward_folder, sizes_known):
     assert all_queries()["score_temporal_holdout"](spark, awkward_folder, rounds=1).collect()
     assert sizes_known == [True, True]
+
+
+def test_retraining_fits_with_the_counts_that_it_reports(spark, awkward_folder, sizes_known):
+    assert all_queries()["retrain_and_promote"](spark, awkward_folder, rounds=1).collect()
+    assert sizes_known == [True, True]
