@@ -2,8 +2,12 @@
 
 import pytest
 
-from tardygrade.models.boosting import BoostedTrees
+from tardygrade.models.boosting import BoostedTrees, BoostingSettings
+from tardygrade.operators.standings import customer_standings
 from tardygrade.queries.catalog import all_queries
+from tardygrade.queries.inputs import past_portfolio
+from tardygrade.sources.tables import read_table, reads_from
+from tardygrade.streaming import scoring
 
 
 @pytest.fixture
@@ -27,3 +31,15 @@ def test_the_holdout_job_counts_once_for_both_fits(spark, awkward_folder, sizes_
 def test_retraining_fits_with_the_counts_that_it_reports(spark, awkward_folder, sizes_known):
     assert all_queries()["retrain_and_promote"](spark, awkward_folder, rounds=1).collect()
     assert sizes_known == [True, True]
+
+
+def test_standings_do_not_repeat_the_joins(spark, awkward_folder, tmp_path, monkeypatch):
+    def from_staged(labelled):
+        assert not reads_from(labelled, awkward_folder)
+        return customer_standings(labelled)
+
+    monkeypatch.setattr(scoring, "customer_standings", from_staged)
+    portfolio = past_portfolio(spark, awkward_folder)
+    scoring.prepare_scoring(portfolio, str(tmp_path), BoostingSettings(rounds=1, max_depth=1))
+    found = read_table(spark, str(tmp_path), "standings")
+    assert sorted(found.collect()) == sorted(customer_standings(portfolio.joined_past()).collect())
