@@ -196,3 +196,11 @@ def test_trials_share_one_count_of_their_rows(matrix, packed, counted):
     report = packed(tune, train, valid, replace(SMALL, rounds=1), 2).collect()
     assert [(row.n_valid, row.n_train) for row in report] == [(1000, N_ROWS - 1000)] * 2
     assert sorted(counted) == [1000, N_ROWS - 1000]
+
+
+def test_probabilities_are_read_without_converting_their_vector(matrix, capsys):
+    trees = BoostedTrees.fit(matrix, replace(SMALL, rounds=1))
+    trees.score(matrix).explain()
+    assert capsys.readouterr().out.count("UDF(") == 2
+    converted = trees.ensemble.transform(matrix).select(vector_to_array("_probabilities")[1])
+    assert probabilities(trees, matrix).tolist() == converted.toArrow()[0].to_pylist()
