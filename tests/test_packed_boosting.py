@@ -204,3 +204,10 @@ def test_probabilities_are_read_without_converting_their_vector(matrix, capsys):
     assert capsys.readouterr().out.count("UDF(") == 2
     converted = trees.ensemble.transform(matrix).select(vector_to_array("_probabilities")[1])
     assert probabilities(trees, matrix).tolist() == converted.toArrow()[0].to_pylist()
+
+
+def test_rows_are_merged_by_whole_leaf_numbers(matrix, capsys):
+    tallies = BoostedTrees.fit(matrix, replace(SMALL, rounds=1))._leaf_tallies(matrix)
+    tallies.explain()
+    assert "normalizenanandzero" not in capsys.readouterr().out
+    assert sum(row.defaults + row.on_time for row in tallies.collect()) == N_ROWS
