@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
-from tardygrade.models import histograms
+from tardygrade.models import boosting, histograms
 from tardygrade.models.bins import Bins, Block, bin_numbers, learn_bins, pack
 from tardygrade.models.boosting import (
     PARTITIONS_SETTING,
@@ -211,3 +211,15 @@ def test_rows_are_merged_by_whole_leaf_numbers(matrix, capsys):
     tallies.explain()
     assert "normalizenanandzero" not in capsys.readouterr().out
     assert sum(row.defaults + row.on_time for row in tallies.collect()) == N_ROWS
+
+
+def test_ids_are_shuffled_once_and_rows_land_as_they_do_with_folds(matrix, monkeypatch, capsys):
+    def places(rows):
+        return rows.select(S.ROW_ID, F.monotonically_increasing_id()).collect()
+
+    monkeypatch.setattr(boosting, "checkpoint", lambda rows: rows)
+    with settings(matrix.sparkSession, {PARTITIONS_SETTING: 3}):
+        plain = lay_out(matrix.drop(S.FOLD))
+    plain.explain()
+    assert "_ids" not in capsys.readouterr().out
+    assert places(plain) == places(matrix)
