@@ -223,3 +223,13 @@ def test_ids_are_shuffled_once_and_rows_land_as_they_do_with_folds(matrix, monke
     plain.explain()
     assert "_ids" not in capsys.readouterr().out
     assert places(plain) == places(matrix)
+
+
+def test_the_first_round_sums_no_squares_and_no_node_without_rows(monkeypatch):
+    bins = Bins([np.array([0.5])], starts=np.array([1, 3]), zeros=np.array([1]))
+    codes, signs = np.full((1, 3), 2, np.uint8), np.array([1, -1, 1], np.int8)
+    block = Block(codes, np.array([0]), np.array([0]), signs, np.zeros((0, 1)), np.zeros(3))
+    tree, calls, bincount = Tree(1.0, {}, {1: Split(0, 1, 0.5, 1.0)}), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arrays: calls.append(1) or bincount(*arrays))
+    ((left, right),) = histograms._histograms(bins, tree, 0, [2, 3], [block])
+    assert (left.any(), right.tolist(), len(calls)) == (False, [[3, 0, 3], [1, 0, 1], [3, 0, 3]], 2)
