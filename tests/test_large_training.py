@@ -17,6 +17,8 @@ from tardygrade.models.boosting import (
     lay_out,
 )
 from tardygrade.models.trees import Split, Tree
+from tardygrade.operators import medians
+from tardygrade.operators.encoding import list_features
 from tardygrade.plans.matrices import training_matrix
 from tardygrade.runtime import stage
 from tests.helpers import executed_plan, settings
@@ -83,3 +85,20 @@ def test_one_call_sums_a_lane_for_all_nodes_of_a_level(layouts, monkeypatch):
     (found,) = histograms._histograms(bins, tree, 0, [2, 3], [block])
     assert found[:, 0, 0].all() and found[:, 0, 0].sum() == N_ROWS
     assert len(calls) == 2 * len(block.codes)
+
+
+def test_indicators_are_named_after_rows_with_equal_texts_are_merged(featured):
+    listed = list_features(featured, numbers=[])
+    assert "HashAggregate(keys=[kind" in executed_plan(listed).rpartition("Generate ")[2]
+    names = sorted(row.feature_name for row in listed.collect())
+    assert names == ["kind_1", "kind_2", "kind_3", "kind_4", "kind_nan"]
+
+
+def test_medians_take_apart_only_rows_inside_a_bracket(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(medians, "checkpoint", lambda t: plans.append(executed_plan(t)) or t)
+    rows = spark.range(101).selectExpr("id AS spread", "id % 3 AS tied", "id div 51 AS ends")
+    found = medians.medians_within(rows, {"spread": (45, 55), "tied": (1, 1), "ends": (-0.0, 1)})
+    assert found == {"spread": (101, 50), "tied": (101, 1), "ends": (101, 0)}
+    (plan,) = plans
+    assert "posexplode(CASE WHEN" in plan
