@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardygrade import schema as S
-from tardygrade.models import histograms
+from tardygrade.models import boosting, histograms
 from tardygrade.models.bins import learn_bins, pack
 from tardygrade.models.boosting import (
     PARTITIONS_SETTING,
@@ -17,6 +17,7 @@ from tardygrade.models.boosting import (
     lay_out,
 )
 from tardygrade.models.trees import Split, Tree
+from tardygrade.models.validation import tune
 from tardygrade.operators import medians
 from tardygrade.operators.encoding import list_features
 from tardygrade.plans.matrices import training_matrix
@@ -102,3 +103,17 @@ def test_medians_take_apart_only_rows_inside_a_bracket(spark, monkeypatch):
     assert found == {"spread": (101, 50), "tied": (101, 1), "ends": (101, 0)}
     (plan,) = plans
     assert "posexplode(CASE WHEN" in plan
+
+
+def test_trials_learn_their_bins_once_and_keep_their_aucs(spark, layouts, monkeypatch):
+    def aucs(rows):
+        train, valid = rows.where("fold = 1"), rows.where("fold = 2")
+        return [row.valid_auc for row in tune(train, valid, replace(SMALL, rounds=1), 3).collect()]
+
+    calls = []
+    monkeypatch.setattr(boosting, "learn_bins", lambda *of: calls.append(1) or learn_bins(*of))
+    small, large = layouts
+    with settings(spark, AS_IF_LARGE):
+        found = aucs(large)
+    assert len(calls) == 1
+    assert found == pytest.approx(aucs(small), abs=1e-12)
