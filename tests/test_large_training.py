@@ -18,7 +18,8 @@ from tardygrade.models.boosting import (
 )
 from tardygrade.models.trees import Split, Tree
 from tardygrade.models.validation import tune
-from tardygrade.operators import medians
+from tardygrade.operators import fan_out, medians
+from tardygrade.operators.charges import join_customers
 from tardygrade.operators.encoding import list_features
 from tardygrade.plans.matrices import training_matrix
 from tardygrade.runtime import stage
@@ -117,3 +118,24 @@ def test_trials_learn_their_bins_once_and_keep_their_aucs(spark, layouts, monkey
         found = aucs(large)
     assert len(calls) == 1
     assert found == pytest.approx(aucs(small), abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "records, customer, join",
+    [
+        (400, "id", "ShuffledHashJoin"),
+        (4000, "id", "SortMergeJoin"),
+        (400, "least(id, 200)", "SortMergeJoin"),
+    ],
+)
+def test_charges_are_sorted_for_a_join_only_if_a_task_cannot_hold_its_lookup(
+    spark, monkeypatch, records, customer, join
+):
+    monkeypatch.setattr(fan_out, "_MAX_HASHED_ROWS", 100)
+    charges = spark.range(1000).selectExpr("id AS row_id", "id % 100 - 1 AS id_cliente")
+    master = spark.range(records).selectExpr("id AS row_id", f"{customer} AS id_cliente")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = join_customers(charges, master)
+        assert join in executed_plan(joined)
+        found = sorted(joined.select(S.ROW_ID, S.MASTER_ROW).collect())
+    assert found == [(n, n % 100 - 1 if n % 100 else None) for n in range(1000)]
