@@ -2,6 +2,7 @@
 
 import pytest
 
+from tardygrade import schema as S
 from tardygrade.models.boosting import BoostedTrees, BoostingSettings
 from tardygrade.operators.standings import customer_standings
 from tardygrade.queries.catalog import all_queries
@@ -43,3 +44,19 @@ def test_standings_do_not_repeat_the_joins(spark, awkward_folder, tmp_path, monk
     scoring.prepare_scoring(portfolio, str(tmp_path), BoostingSettings(rounds=1, max_depth=1))
     found = read_table(spark, str(tmp_path), "standings")
     assert sorted(found.collect()) == sorted(customer_standings(portfolio.joined_past()).collect())
+
+
+def test_early_stopping_counts_its_sides_without_reading_whole_rows(
+    spark, awkward_folder, monkeypatch
+):
+    frame, columnar = type(spark.range(0)), []
+    count = frame.count
+
+    def recording(rows):
+        if S.FEATURES in rows.columns:
+            columnar.append(bool(rows.inputFiles()))
+        return count(rows)
+
+    monkeypatch.setattr(frame, "count", recording)
+    assert all_queries()["train_early_stopping"](spark, awkward_folder, rounds=1).collect()
+    assert columnar == [True] * 3
